@@ -2,7 +2,8 @@
 
 Each package keeps them in its ``sql`` folder, one file per result. They are written for
 clarity rather than scale, and the tests compare the Spark queries with them. A file names
-the results that it builds on in a ``-- uses:`` line.
+the results that it builds on in a ``-- uses:`` line. ``{{name}}`` stands for a whole
+statement, which lets a file apply it to other inputs.
 """
 
 import re
@@ -10,6 +11,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_WHOLE_STATEMENT = re.compile(r"\{\{(\w+)\}\}")
 
 
 @cache
@@ -32,4 +34,5 @@ def has_sql(name: str) -> bool:
 def sql_for(name: str) -> str:
     """One self-contained statement for the named result, over views of the input tables."""
     steps = [f"{step} AS (\n{_statements()[step]})" for step in _in_dependency_order(name)]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    statement = "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    return _WHOLE_STATEMENT.sub(lambda match: sql_for(match[1]), statement)

@@ -14,10 +14,12 @@ LOCAL_ZONE = "America/Sao_Paulo"
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
+_WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def _read_as_utc(wall: str) -> Column:
     """The instant at which a UTC clock shows the wall time."""
-    since_epoch = f"`{wall}` - TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    since_epoch = f"`{wall}` - {_WALL_EPOCH}"
     return F.expr(f"timestamp_seconds(CAST({since_epoch} AS DECIMAL(18,6)))")
 
 
@@ -46,12 +48,18 @@ def clock_check(wall: str, zone: str) -> Column:
     )
 
 
-def date_in_zone(instant: str, zone: str = "UTC") -> Column:
+def date_in_zone(instant: Column | str, zone: str = "UTC") -> Column:
     """The date that the calendars of ``zone`` show at an instant."""
     shown = instant if zone == "UTC" else F.from_utc_timestamp(instant, zone)
     return F.date_from_unix_date(F.floor(F.unix_seconds(shown) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_text(instant: str) -> Column:
+    """What a UTC clock shows at an instant: yyyy-MM-dd HH:mm:ss, and a fraction if there is one."""
+    since_epoch = f"UNIX_MICROS(`{instant}`) * INTERVAL '0.000001' SECOND"
+    return F.expr(f"STRING({_WALL_EPOCH} + {since_epoch})")
+
+
 def month_of(day: Column | str) -> Column:
     """The month of a date or wall time, as yyyy-MM."""
     return F.substring_index(F.to_date(day).cast("string"), "-", 2)

@@ -33,6 +33,17 @@ class OrderFlow:
         """The flow over the Parquet tables of a folder."""
         return cls(Tables(spark, data_dir))
 
+    @classmethod
+    def of_cleaned(cls, tables: Tables, zone: str = LOCAL_ZONE) -> "OrderFlow":
+        """The flow over inputs that have been cleaned already."""
+        flow = cls(tables, zone)
+        flow.orders = tables["raw_orders"]
+        flow.items = tables["raw_order_items"]
+        flow.sellers = tables["raw_sellers"]
+        flow.customers = tables["raw_customers"]
+        flow.points = tables["raw_geolocation"]
+        return flow
+
     def restricted_to(self, orders: DataFrame) -> "OrderFlow":
         """The flow for some cleaned orders. Other orders' items leave before they are cleaned."""
         their_items = lookup_join(

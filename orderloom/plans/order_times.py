@@ -33,19 +33,20 @@ def checked_times(orders: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     )
 
 
-def in_utc(rows: DataFrame, zone: str = LOCAL_ZONE, day_zone: str = "UTC") -> DataFrame:
-    """Turn both wall times into instants, dropping the rows for which that is not definite.
+def with_instants(rows: DataFrame, zone: str = LOCAL_ZONE, day_zone: str = "UTC") -> DataFrame:
+    """Turn both wall times into instants, and add the days that the lookups use.
 
-    Adds ``purchase_date`` and ``weather_date``, the days of purchase and delivery in
-    ``day_zone``, on which the market close and the weather are looked up.
+    ``purchase_date`` and ``weather_date`` are the days of purchase and delivery in ``day_zone``.
     """
-    return (
-        rows.where(has_definite_times(zone))
-        .withColumns({name: to_instant(name, zone) for name in (PURCHASED, DELIVERED)})
-        .withColumns(
-            {
-                "purchase_date": date_in_zone(PURCHASED, day_zone),
-                "weather_date": date_in_zone(DELIVERED, day_zone),
-            }
-        )
+    instants = rows.withColumns({name: to_instant(name, zone) for name in (PURCHASED, DELIVERED)})
+    return instants.withColumns(
+        {
+            "purchase_date": date_in_zone(PURCHASED, day_zone),
+            "weather_date": date_in_zone(DELIVERED, day_zone),
+        }
     )
+
+
+def in_utc(rows: DataFrame, zone: str = LOCAL_ZONE, day_zone: str = "UTC") -> DataFrame:
+    """The rows whose times are definite, ``with_instants``."""
+    return with_instants(rows.where(has_definite_times(zone)), zone, day_zone)

@@ -11,6 +11,13 @@ from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP, ROW_NO
 ZIP_DIGITS = 5
 
 
+def positions_of(points: DataFrame) -> DataFrame:
+    """The ``row_no``, ``zip``, ``latitude`` and ``longitude`` of address points."""
+    return points.selectExpr(
+        ROW_NO, f"{POINT_ZIP} AS zip", "geolocation_lat AS latitude", "geolocation_lng AS longitude"
+    )
+
+
 def centroids_of(points: DataFrame) -> DataFrame:
     """Per zip: the mean position, first city, first known state and count of its valid points.
 

@@ -9,18 +9,14 @@ from orderloom.plans import csv_drop, market, order_times, places, weather
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.weather_replies import judge_requests
 from orderloom.schemas import (
-    DELIVERED,
     ENRICHED,
     LANDED_AT,
-    LATITUDE,
-    LONGITUDE,
+    LOCATED,
     ORDER_ITEMS,
     ORDERS,
-    PURCHASED,
     ROW_NO,
     SELLER_TOTALS,
     SELLERS,
-    VALUE,
     source_columns,
 )
 from orderloom.sources.tables import Tables
@@ -75,8 +71,7 @@ def seller_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller totals, placed at the centroid of the customer's zip."""
-    located = OrderFlow.read(spark, data_dir).located
-    return located.select("order_id", "seller_id", PURCHASED, DELIVERED, VALUE, LATITUDE, LONGITUDE)
+    return OrderFlow.read(spark, data_dir).located.select(*LOCATED)
 
 
 def order_times_utc(spark: SparkSession, data_dir: str) -> DataFrame:

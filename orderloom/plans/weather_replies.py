@@ -4,13 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import with_computed_once
+from orderloom.sources.weather_providers import PRECIPITATION_FIELD, TEMPERATURE_FIELD
 
 MAX_ATTEMPTS = 3
 
-# The provider's names for the daily mean temperature and the daily precipitation.
-TEMPERATURE_FIELD = "temperature_2m_mean"
-PRECIPITATION_FIELD = "precipitation_sum"
-
 REPLY_SCHEMA = (
     "STRUCT<daily: STRUCT<time: ARRAY<STRING>, "
     f"{TEMPERATURE_FIELD}: ARRAY<DOUBLE>, {PRECIPITATION_FIELD}: ARRAY<DOUBLE>>>"

@@ -108,6 +108,15 @@ SELLER_TOTALS: Schema = {
     DELIVERED: "timestamp_ntz",
     VALUE: MONEY,
 }
+LOCATED: Schema = {
+    "order_id": "string",
+    "seller_id": "string",
+    PURCHASED: "timestamp_ntz",
+    DELIVERED: "timestamp_ntz",
+    VALUE: MONEY,
+    LATITUDE: "double",
+    LONGITUDE: "double",
+}
 ENRICHED: Schema = {
     "order_id": "string",
     "seller_id": "string",
