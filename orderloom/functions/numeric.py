@@ -35,6 +35,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """A non-null value, moved to the nearer limit if it lies outside them."""
+    return F.greatest(F.least(value, F.lit(high)), F.lit(low))
+
+
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: the exact sum of the non-null amounts, 0 if there are none."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from orderloom.sources.scratch import stage
 
 
-def with_running_total(
-    rows: DataFrame, order: Sequence[Column | str], value: str, rank: str, running: str
-) -> DataFrame:
-    """Number all rows from 1 in a total ``order`` and sum ``value`` up to each of them."""
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], value: str) -> DataFrame:
+    """Add each row's ``rank`` in a total order, and ``running_total`` and ``grand_total``."""
     sliced = stage(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
     earlier_slices = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -26,14 +24,16 @@ def with_running_total(
             "_slice",
             F.coalesce(F.sum("_rows").over(earlier_slices), F.lit(0)).alias("_rows_before"),
             F.coalesce(F.sum("_sum").over(earlier_slices), F.lit(0)).alias("_sum_before"),
+            F.sum("_sum").over(Window.partitionBy()).alias("grand_total"),
         )
     )
     so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # There is one offset per shuffle partition, whatever the number of rows.
     return sliced.join(F.broadcast(offsets), "_slice").select(
         *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(so_far)).alias(rank),
-        (F.col("_sum_before") + F.sum(value).over(so_far)).alias(running),
+        (F.col("_rows_before") + F.row_number().over(so_far)).alias("rank"),
+        (F.col("_sum_before") + F.sum(value).over(so_far)).alias("running_total"),
+        "grand_total",
     )
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import coordinate_mean
 from orderloom.functions.text import fold_name
+from orderloom.operators.joins import lookup_join
 from orderloom.plans.cleaning import POINT_RULE
-from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP, ROW_NO
+from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP, ROW_NO, SELLER_ZIP
 
 ZIP_DIGITS = 5
 
@@ -38,6 +39,17 @@ def centroids_of(points: DataFrame) -> DataFrame:
     )
 
 
+def seller_places(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
+    """``seller_lat``, ``seller_lon`` and ``seller_state`` of each seller whose zip is known."""
+    addresses = sellers.withColumnRenamed(SELLER_ZIP, POINT_ZIP)
+    return lookup_join(addresses, centroids, POINT_ZIP).selectExpr(
+        "seller_id",
+        "geolocation_lat AS seller_lat",
+        "geolocation_lng AS seller_lon",
+        "geolocation_state AS seller_state",
+    )
+
+
 def _leading_digits(zip_code: Column) -> Column:
     return F.array(*[F.substring(zip_code, 1, length) for length in range(1, ZIP_DIGITS + 1)])
 
