@@ -4,6 +4,7 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,23 @@ PREVIEW_ROWS = 3
 log = logging.getLogger(__name__)
 
 
+class _Counted:
+    """``rows`` that are counted as an action reads them, which saves a pass over the files."""
+
+    def __init__(self, rows: DataFrame):
+        self._unobserved = rows
+        self._observation = Observation()
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"))
+
+    def count(self) -> int:
+        """The number of rows; to be asked after the action."""
+        try:
+            return self._observation.get["rows"]
+        except (Py4JJavaError, KeyError):
+            # Spark drops a branch of the plan, metrics and all, once its result must be empty.
+            return self._unobserved.count()
+
+
 @contextmanager
 def _logging_failure(job: str) -> Iterator[None]:
     try:
@@ -49,26 +67,24 @@ def export_from_csv(
         multiline: whether quoted input values may hold line breaks.
     """
     spark = archives.spark
-    counters = {name: (Observation(), Observation()) for name in RAW_INPUTS}
 
-    def read_and_clean(name: str) -> DataFrame:
+    def read_and_clean(name: str) -> tuple[_Counted, _Counted]:
         schema = source_columns(RAW_INPUTS[name])
-        rows = read_input_csv(spark, input_paths[name], schema, [PROMISED], multiline)
-        before, after = counters[name]
-        row_count = F.count("*").alias("rows")
-        return clean(rows.observe(before, row_count)).observe(after, row_count)
+        raw = _Counted(read_input_csv(spark, input_paths[name], schema, [PROMISED], multiline))
+        return raw, _Counted(clean(raw.rows))
 
     with _logging_failure("CSV export"), Scratch(spark, "export") as scratch:
-        cleaned = dict(zip(RAW_INPUTS, map_concurrently(spark, read_and_clean, RAW_INPUTS)))
+        inputs = dict(zip(RAW_INPUTS, map_concurrently(spark, read_and_clean, RAW_INPUTS)))
+        cleaned = {name: kept.rows for name, (_, kept) in inputs.items()}
         flow = OrderFlow.of_cleaned(archives.replacing(**cleaned))
         # No total depends on the sellers, so they are cleaned and counted on the side.
         deliveries, _ = map_concurrently(
             spark, scratch.stage, [_without_extras(flow.deliveries), flow.sellers]
         )
-        for name, (before, after) in counters.items():
-            log.info("%s: %s rows read, %s kept", name, _counted(before), _counted(after))
-        enriched = enrich(deliveries, archives["market_closes"], archives["weather_days"], with_close)
-        _write_export(enriched, output_path)
+        for name, (raw, kept) in inputs.items():
+            log.info("%s: %d rows read, %d kept", name, raw.count(), kept.count())
+        closes, weather = archives["market_closes"], archives["weather_days"]
+        _write_export(enrich(deliveries, closes, weather, with_close), output_path)
 
 
 def export_from_drop(
@@ -105,11 +121,6 @@ def _without_extras(deliveries: DataFrame) -> DataFrame:
     return deliveries.select(*exported, "purchase_date", "weather_date")
 
 
-def _counted(counter: Observation) -> int | str:
-    """Spark stops reading an input, and counting it, once its join partner proves empty."""
-    return counter.get.get("rows", "uncounted")
-
-
 def _write_export(enriched: DataFrame, path: str) -> None:
     write_csv(enriched.select(*ENRICHED).orderBy(*SERVING_KEY), path)
     log.info("wrote %s, starting with:\n%s", path, _first_lines(enriched.sparkSession, path))

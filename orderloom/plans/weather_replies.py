@@ -13,8 +13,10 @@ REPLY_SCHEMA = (
     f"{TEMPERATURE_FIELD}: ARRAY<DOUBLE>, {PRECIPITATION_FIELD}: ARRAY<DOUBLE>>>"
 )
 
-# Spark ignores whatever follows the first JSON value. Inside an envelope, it is an error.
-_ENVELOPE_SCHEMA = f"bodies ARRAY<{REPLY_SCHEMA}>, unreadable STRING"
+# Spark ignores whatever follows the first JSON value. In an envelope, such trailing text keeps
+# the parser from reaching the last member.
+_ENVELOPE = ('{"bodies":[', '],"sealed":true}')
+_ENVELOPE_SCHEMA = f"bodies ARRAY<{REPLY_SCHEMA}>, sealed BOOLEAN, unreadable STRING"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
     "allowSingleQuotes": "false",
@@ -35,7 +37,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     Where it is 'ok', ``dates`` holds real dates and ``temperatures`` and ``precipitations``
     are at least as long.
     """
-    wrapped = F.concat(F.lit('{"bodies":['), "reply_body", F.lit("]}"))
+    wrapped = F.concat(F.lit(_ENVELOPE[0]), "reply_body", F.lit(_ENVELOPE[1]))
     envelope = F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON)
     body = F.get("_envelope.bodies", 0)
     daily = body["daily"]
@@ -44,8 +46,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
     parsed = with_computed_once(parsed, "dates", F.transform(daily["time"], _strict_date))
 
-    is_object = (
-        F.isnull("_envelope.unreadable") & (F.size("_envelope.bodies") == 1) & F.isnotnull(body)
+    is_object = F.isnotnull(body) & F.expr(
+        "_envelope.sealed AND _envelope.unreadable IS NULL AND SIZE(_envelope.bodies) = 1"
     )
     is_whole = (
         F.forall("dates", F.isnotnull)

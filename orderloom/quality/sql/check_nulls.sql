@@ -1,33 +1,28 @@
-WITH cells AS (
-    SELECT 'raw_orders' AS table_name, *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL FROM raw_orders) ON COLUMNS(*))
+WITH filled AS (
+    UNPIVOT (SELECT 'raw_orders' AS table_name, count(*) AS n, count(COLUMNS(*)) FROM raw_orders)
+    ON COLUMNS(* EXCLUDE (table_name, n))
     UNION ALL
-    SELECT 'raw_order_items', *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL FROM raw_order_items) ON COLUMNS(*))
+    UNPIVOT (SELECT 'raw_order_items' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_order_items)
+    ON COLUMNS(* EXCLUDE (t, n))
     UNION ALL
-    SELECT 'raw_sellers', *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL FROM raw_sellers) ON COLUMNS(*))
+    UNPIVOT (SELECT 'raw_sellers' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_sellers)
+    ON COLUMNS(* EXCLUDE (t, n))
     UNION ALL
-    SELECT 'raw_customers', *
-    FROM (UNPIVOT (SELECT COLUMNS(*) IS NULL FROM raw_customers) ON COLUMNS(*))
+    UNPIVOT (SELECT 'raw_customers' AS t, count(*) AS n, count(COLUMNS(*)) FROM raw_customers)
+    ON COLUMNS(* EXCLUDE (t, n))
     UNION ALL
-    SELECT 'raw_geolocation', *
-    FROM (
-        UNPIVOT (
-            SELECT
-                COLUMNS('prefix|city|state') IS NULL,
-                coalesce(isnan(geolocation_lat), true) AS geolocation_lat,
-                coalesce(isnan(geolocation_lng), true) AS geolocation_lng
-            FROM raw_geolocation
-        ) ON COLUMNS(*)
+    UNPIVOT (
+        SELECT
+            'raw_geolocation' AS t,
+            count(*) AS n,
+            count(COLUMNS('prefix|city|state')),
+            count(*) FILTER (NOT isnan(geolocation_lat)) AS geolocation_lat,
+            count(*) FILTER (NOT isnan(geolocation_lng)) AS geolocation_lng
+        FROM raw_geolocation
     )
+    ON COLUMNS(* EXCLUDE (t, n))
 )
 SELECT
-    table_name,
-    name AS column_name,
-    count(*) AS row_count,
-    count(*) FILTER (value) AS missing_count,
-    NOT bool_or(value) AS passed
-FROM cells
+    table_name, name AS column_name, n AS row_count, n - value AS missing_count, n = value AS passed
+FROM filled
 WHERE name NOT IN ('row_no', 'landed_at')
-GROUP BY ALL

@@ -29,12 +29,19 @@ def seller_reach(orders: DataFrame, items: DataFrame) -> DataFrame:
 def value_quantiles(totals: DataFrame) -> DataFrame:
     """Approximate quantiles of the totals per local purchase month, and over 'all' of them."""
     estimates = F.percentile_approx(VALUE, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    summary = [
-        F.count("*").alias("row_count"),
-        *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],
-    ]
-    dated = totals.select(month_of(PURCHASED).alias("purchase_month"), VALUE)
-    return dated.rollup("purchase_month").agg(*summary).fillna("all", ["purchase_month"])
+    dated = totals.select(month_of(PURCHASED).alias("month"), VALUE)
+    # A row without a value counts nowhere, but makes 'all' appear even without totals.
+    blank = totals.sparkSession.range(1).select(F.lit(None), F.lit(None))
+    return (
+        dated.union(blank)
+        .select(F.explode(F.array("month", F.lit("all"))).alias("purchase_month"), VALUE)
+        .where(F.isnotnull("purchase_month"))
+        .groupBy("purchase_month")
+        .agg(
+            F.count(VALUE).alias("row_count"),
+            *[estimates[index].alias(name) for index, name in enumerate(_QUANTILES)],
+        )
+    )
 
 
 def weather_demand(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0, 0) if v is None else (1, round(v, 6) if type(v) is float else v) for v in row)
+    return tuple((0, 0) if v is None else (1, round(v, 9) if type(v) is float else v) for v in row)
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
