@@ -15,37 +15,35 @@ SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
 
 _WALL_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
-def _read_as_utc(wall: str) -> Column:
-    """The instant at which a UTC clock shows the wall time."""
-    since_epoch = f"`{wall}` - {_WALL_EPOCH}"
-    return F.expr(f"timestamp_seconds(CAST({since_epoch} AS DECIMAL(18,6)))")
-
-
-def _plus_days(instant: Column, days: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(instant) + days * MICROS_PER_DAY)
+def _wall_micros(wall: str) -> str:
+    return f"(`{wall}` - {_WALL_EPOCH}) DIV {_MICROSECOND}"
 
 
 def to_instant(wall: str, zone: str) -> Column:
-    """The instant of a wall time in ``zone``; meaningful where ``clock_check`` is 'ok'."""
-    return F.to_utc_timestamp(_read_as_utc(wall), zone)
+    """The instant of a wall time in ``zone``; meaningful where ``times_shown`` is 1."""
+    return F.to_utc_timestamp(F.expr(f"TIMESTAMP_MICROS({_wall_micros(wall)})"), zone)
 
 
-def clock_check(wall: str, zone: str) -> Column:
-    """'skipped' if the zone's clocks never showed the time, 'repeated' if twice, else 'ok'.
+def times_shown(wall: str, zone: str) -> Column:
+    """How often the zone's clocks showed a wall time: 0 if it was skipped, 2 if repeated.
 
-    Spark resolves a repeated time to its earlier instant. The later one, if it exists, has
-    the offset in force a day afterwards, so shifts of any size are recognised.
+    The time is read with the offsets in force a day earlier and a day later. They differ only
+    around a clock change, of whatever size, and then each reading is tested by converting back.
     """
-    shown = _read_as_utc(wall)
-    earlier = F.to_utc_timestamp(shown, zone)
-    later = _plus_days(F.to_utc_timestamp(_plus_days(shown, 1), zone), -1)
-    return (
-        F.when(F.from_utc_timestamp(earlier, zone) != shown, "skipped")
-        .when((later != earlier) & (F.from_utc_timestamp(later, zone) == shown), "repeated")
-        .otherwise("ok")
-    )
+    shown = _wall_micros(wall)
+
+    def converted(function: str, micros: str) -> str:
+        return f"UNIX_MICROS({function}(TIMESTAMP_MICROS({micros}), {zone!r}))"
+
+    readings = [
+        f"{converted('TO_UTC_TIMESTAMP', f'{shown} + {shift}')} - {shift}"
+        for shift in (-MICROS_PER_DAY, MICROS_PER_DAY)
+    ]
+    holding = [f"INT({converted('FROM_UTC_TIMESTAMP', micros)} = {shown})" for micros in readings]
+    return F.expr(f"IF({' = '.join(readings)}, 1, {' + '.join(holding)})")
 
 
 def date_in_zone(instant: Column | str, zone: str = "UTC") -> Column:
@@ -56,8 +54,7 @@ def date_in_zone(instant: Column | str, zone: str = "UTC") -> Column:
 
 def utc_text(instant: str) -> Column:
     """What a UTC clock shows at an instant: yyyy-MM-dd HH:mm:ss, and a fraction if there is one."""
-    since_epoch = f"UNIX_MICROS(`{instant}`) * INTERVAL '0.000001' SECOND"
-    return F.expr(f"STRING({_WALL_EPOCH} + {since_epoch})")
+    return F.expr(f"STRING({_WALL_EPOCH} + UNIX_MICROS(`{instant}`) * {_MICROSECOND})")
 
 
 def month_of(day: Column | str) -> Column:

@@ -34,11 +34,12 @@ def geometric_medians(positions: DataFrame) -> DataFrame:
     def start(axis: str) -> str:
         return f"IF(MIN({axis}) = MAX({axis}), MIN({axis}), AVG({axis}))"
 
-    estimates = positions.groupBy("zip").agg(
+    scratch = Scratch(positions.sparkSession, "medians")
+    means = positions.groupBy("zip").agg(
         F.expr(f"{start('latitude')} AS median_lat"), F.expr(f"{start('longitude')} AS median_lng")
     )
+    estimates = scratch.stage(means)
     is_settled = F.col("total_distance") <= (1 + TOLERANCE) * F.col("move.lower_bound")
-    scratch = Scratch(positions.sparkSession, "medians")
     settled = []
     for _ in range(_MAX_PASSES):
         assessed = scratch.stage(_assess(positions, estimates))

@@ -8,6 +8,7 @@ from orderloom.operators.joins import lookup_join
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.places import seller_places
 from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP
+from orderloom.sources.scratch import stage
 
 
 def with_distance(rows: DataFrame, flow: OrderFlow) -> DataFrame:
@@ -15,16 +16,17 @@ def with_distance(rows: DataFrame, flow: OrderFlow) -> DataFrame:
 
     No row is lost or repeated: a customer with several zips stands at their mean position.
     """
+    centroids = stage(flow.centroids)
     addresses = flow.customers.withColumnRenamed(CUSTOMER_ZIP, POINT_ZIP)
     homes = (
-        lookup_join(addresses, flow.centroids, POINT_ZIP)
+        lookup_join(addresses, centroids, POINT_ZIP)
         .groupBy("customer_id")
         .agg(F.avg("geolocation_lat").alias("home_lat"), F.avg("geolocation_lng").alias("home_lon"))
     )
     km = great_circle_km("seller_lat", "seller_lon", "home_lat", "home_lon")
     return (
         lookup_join(rows, homes, "customer_id", "left")
-        .transform(lookup_join, seller_places(flow.sellers, flow.centroids), "seller_id", "left")
+        .transform(lookup_join, seller_places(flow.sellers, centroids), "seller_id", "left")
         .withColumn("km", km)
         .selectExpr(*rows.columns, "COALESCE(km, 0) AS km", "INT(km IS NULL) AS km_unknown")
     )

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, which may have a hot key, to a table grouped or deduplicated by that key.
+    """An equi-join in which one key may hold a large share of ``rows``.
 
-    Spark would run such a join in the stage that finishes the grouping, where adaptive
-    execution can neither see the lookup's final size nor split a skewed partition. Joining on
-    a computed copy of the key gives the lookup an exchange of its own. It is then broadcast
-    if its measured size is under the session's threshold; otherwise the hot partitions of
-    ``rows`` are split.
+    Adaptive execution broadcasts a lookup whose measured size is under the session's threshold,
+    and otherwise splits the hot partitions. It can do neither if the join shares its shuffle
+    with a grouping on the same key, before or after it. Comparing computed copies of the keys
+    keeps the planner from that saving.
     """
     names = [keys] if isinstance(keys, str) else list(keys)
-    copied = lookup.withColumns({name: F.greatest(name, name) for name in names})
-    return rows.join(copied, names, how)
+    theirs = {name: f"_lookup_{name}" for name in names}
+    matches = [f"GREATEST({a}, {a}) = GREATEST({b}, {b})" for a, b in theirs.items()]
+    condition = F.expr(" AND ".join(matches + [f"{name} IS NOT NULL" for name in names]))
+    return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -1,7 +1,8 @@
 """A drop of CSV files with mixed layouts, as rows of ``row_no``, ``file_name``, ``line_text``.
 
 Headers are found by aggregation and joined back to the lines, so no file, however large,
-has to pass through one task.
+has to pass through one task. They are staged first: once Spark knows that they are small
+enough to broadcast, it does not shuffle the lines at all.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from orderloom.operators.frames import with_computed_once
 from orderloom.operators.joins import lookup_join
 from orderloom.plans.cleaning import ORDER_RULE, RULES, CleaningRule
 from orderloom.schemas import DELIVERED, PROMISED, PURCHASED, ROW_NO, source_columns
+from orderloom.sources.scratch import stage
 
 UNKNOWN_ROLE = "other"
 
@@ -63,7 +65,7 @@ def parse_lines(
         f"STRUCT({positions}) AS position",
     )
     texts = (
-        lookup_join(_records(lines), layouts, "file_name")
+        lookup_join(_records(lines), stage(layouts), "file_name")
         .transform(with_computed_once, "fields", split_record(F.col("line_text")))
         .withColumn("fits", F.expr("COALESCE(ARRAY_SIZE(fields) <= width, false)"))
         .withColumns({c: F.expr(f"IF(fits, GET(fields, position.{c}), NULL)") for c in types})

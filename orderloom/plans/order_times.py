@@ -3,34 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import LOCAL_ZONE, clock_check, date_in_zone, to_instant
+from orderloom.functions.clock import LOCAL_ZONE, date_in_zone, times_shown, to_instant
 from orderloom.schemas import DELIVERED, PURCHASED
 
 
 def has_definite_times(zone: str = LOCAL_ZONE) -> Column:
     """True if no clock change skipped or repeated the purchase or the delivery time."""
-    return (clock_check(PURCHASED, zone) == "ok") & (clock_check(DELIVERED, zone) == "ok")
+    return (times_shown(PURCHASED, zone) == 1) & (times_shown(DELIVERED, zone) == 1)
 
 
 def checked_times(orders: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Both times of every order as instants, or null with the reason why there is none."""
-    checked = orders.withColumns(
-        {
-            "purchase_check": clock_check(PURCHASED, zone),
-            "delivered_check": clock_check(DELIVERED, zone),
-        }
-    )
-
-    def instant(wall: str, check: str) -> Column:
-        return F.when(F.col(check) == "ok", to_instant(wall, zone))
-
-    return checked.select(
-        "order_id",
-        instant(PURCHASED, "purchase_check").alias("purchase_utc"),
-        instant(DELIVERED, "delivered_check").alias("delivered_utc"),
-        "purchase_check",
-        "delivered_check",
-    )
+    walls = {"purchase": PURCHASED, "delivered": DELIVERED}
+    verdicts = F.lit(["skipped", "ok", "repeated"])
+    checks = {
+        f"{name}_check": F.get(verdicts, times_shown(wall, zone)) for name, wall in walls.items()
+    }
+    instants = [
+        F.when(F.col(f"{name}_check") == "ok", to_instant(wall, zone)).alias(f"{name}_utc")
+        for name, wall in walls.items()
+    ]
+    return orders.withColumns(checks).select("order_id", *instants, *checks)
 
 
 def with_instants(rows: DataFrame, zone: str = LOCAL_ZONE, day_zone: str = "UTC") -> DataFrame:

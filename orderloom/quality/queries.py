@@ -15,6 +15,7 @@ from orderloom.schemas import (
     SELLER_ZIP,
     source_columns,
 )
+from orderloom.session import map_concurrently
 from orderloom.sources.scratch import stage
 from orderloom.sources.tables import Tables
 
@@ -84,7 +85,8 @@ def check_weather_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's row counts from stage to stage, flagging silent loss and multiplication."""
     flow = OrderFlow.read(spark, data_dir)
-    flow.totals = stage(flow.totals.select(*SELLER_TOTALS))
+    used_twice = [flow.totals.select(*SELLER_TOTALS), flow.centroids]
+    flow.totals, flow.centroids = map_concurrently(spark, stage, used_twice)
     return volumes.reconcile_stages(flow.orders, flow.totals, flow.located, flow.enriched)
 
 

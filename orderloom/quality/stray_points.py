@@ -8,6 +8,7 @@ from orderloom.operators.joins import lookup_join
 from orderloom.operators.ordered import aggregate_with_quantiles
 from orderloom.plans.places import positions_of
 from orderloom.schemas import ROW_NO
+from orderloom.sources.scratch import stage
 
 
 def stray_points(points: DataFrame, max_km: float = 50) -> DataFrame:
@@ -26,7 +27,7 @@ def stray_points(points: DataFrame, max_km: float = 50) -> DataFrame:
     )
     distance = great_circle_km("latitude", "longitude", "middle_lat", "middle_lon")
     return (
-        lookup_join(positions, middles, "zip")
+        lookup_join(positions, stage(middles), "zip")
         .select(ROW_NO, "zip", "latitude", "longitude", distance.alias("distance_km"))
         .where(F.col("distance_km") > max_km)
     )
