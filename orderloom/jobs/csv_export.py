@@ -1,7 +1,7 @@
 """The whole flow from CSV inputs to the enriched CSV."""
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from orderloom.plans import csv_drop
 from orderloom.plans.cleaning import clean
-from orderloom.plans.enrichment import CloseRule, enrich
+from orderloom.plans.enrichment import DELIVERY_COLUMNS, CloseRule
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.market import with_carried_close
 from orderloom.schemas import ENRICHED, PROMISED, RAW_INPUTS, ROW_NO, SERVING_KEY, source_columns
 from orderloom.session import map_concurrently
+from orderloom.sources import files
 from orderloom.sources.csv_files import read_input_csv, write_csv
 from orderloom.sources.scratch import Scratch
 from orderloom.sources.tables import Tables
@@ -51,22 +52,22 @@ def _logging_failure(job: str) -> Iterator[None]:
 
 
 def export_from_csv(
+    spark: SparkSession,
     input_paths: Mapping[str, str],
-    archives: Tables,
     output_path: str,
+    enrich: Callable[..., DataFrame],
     with_close: CloseRule = with_carried_close,
     multiline: bool = True,
 ) -> None:
-    """Clean five CSV inputs and write their enriched orders as CSV.
+    """Clean five CSV inputs and write their enriched orders as CSV, sorted by order and seller.
 
     Args:
         input_paths: a file or folder for each name in ``RAW_INPUTS``.
-        archives: holds ``market_closes`` and ``weather_days``.
         output_path: the folder to write; an earlier export there is replaced.
+        enrich: ``enrich_from_archives`` or ``enrich_from_providers``, with its sources bound.
         with_close: the rule for purchase dates without trading.
         multiline: whether quoted input values may hold line breaks.
     """
-    spark = archives.spark
 
     def read_and_clean(name: str) -> tuple[_Counted, _Counted]:
         schema = source_columns(RAW_INPUTS[name])
@@ -76,15 +77,14 @@ def export_from_csv(
     with _logging_failure("CSV export"), Scratch(spark, "export") as scratch:
         inputs = dict(zip(RAW_INPUTS, map_concurrently(spark, read_and_clean, RAW_INPUTS)))
         cleaned = {name: kept.rows for name, (_, kept) in inputs.items()}
-        flow = OrderFlow.of_cleaned(archives.replacing(**cleaned))
+        flow = OrderFlow.of_cleaned(Tables(spark, overrides=cleaned))
         # No total depends on the sellers, so they are cleaned and counted on the side.
         deliveries, _ = map_concurrently(
-            spark, scratch.stage, [_without_extras(flow.deliveries), flow.sellers]
+            spark, scratch.stage, [flow.deliveries.select(*DELIVERY_COLUMNS), flow.sellers]
         )
         for name, (raw, kept) in inputs.items():
             log.info("%s: %d rows read, %d kept", name, raw.count(), kept.count())
-        closes, weather = archives["market_closes"], archives["weather_days"]
-        _write_export(enrich(deliveries, closes, weather, with_close), output_path)
+        _write_export(enrich(deliveries, with_close=with_close), output_path)
 
 
 def export_from_drop(
@@ -116,11 +116,6 @@ def write_input_csvs(tables: Tables, folder: str) -> dict[str, str]:
     return paths
 
 
-def _without_extras(deliveries: DataFrame) -> DataFrame:
-    exported = [name for name in ENRICHED if name in deliveries.columns]
-    return deliveries.select(*exported, "purchase_date", "weather_date")
-
-
 def _write_export(enriched: DataFrame, path: str) -> None:
     write_csv(enriched.select(*ENRICHED).orderBy(*SERVING_KEY), path)
     log.info("wrote %s, starting with:\n%s", path, _first_lines(enriched.sparkSession, path))
@@ -129,7 +124,8 @@ def _write_export(enriched: DataFrame, path: str) -> None:
 def _first_lines(spark: SparkSession, path: str) -> str:
     """The header and first rows of a sorted export, without reading the rest of it."""
     lines: list[str] = []
-    for part in sorted(spark.read.text(path).inputFiles()):
+    parts = [f"{path}/{name}" for name in files.children(spark, path) if name.startswith("part-")]
+    for part in parts:
         header, *rows = [line for (line,) in spark.read.text(part).take(1 + PREVIEW_ROWS)]
         lines = (lines or [header]) + rows
         if len(lines) > PREVIEW_ROWS:

@@ -6,28 +6,29 @@ from pyspark.sql import DataFrame
 
 from orderloom.jobs.market_fetch import land_series
 from orderloom.jobs.weather_fetch import WeatherFetcher, refresh_cache, weather_cache
-from orderloom.plans.enrichment import enrich
-from orderloom.plans.flow import OrderFlow
-from orderloom.plans.market import LOOK_BACK_DAYS
+from orderloom.plans.enrichment import CloseRule, enrich
+from orderloom.plans.market import LOOK_BACK_DAYS, with_latest_close
 from orderloom.plans.weather import wanted_days
 from orderloom.quality import QualityError
-from orderloom.schemas import ENRICHED, LOCATED
 from orderloom.sources.market_providers import MarketProvider
-from orderloom.sources.scratch import stage
 
 
 def enrich_from_providers(
-    flow: OrderFlow, market: MarketProvider, weather: WeatherFetcher, folder: str
+    deliveries: DataFrame,
+    market: MarketProvider,
+    weather: WeatherFetcher,
+    folder: str,
+    with_close: CloseRule = with_latest_close,
 ) -> DataFrame:
-    """The enriched orders, with one market request and at most one weather request per zip.
+    """Enrich with one market request and at most one weather request per zip.
 
-    What was fetched is kept in ``folder``, so a later run asks only for the weather it lacks.
-    An empty market series would drop every row, so it fails the run instead.
+    ``deliveries`` are read several times, so pass a stored table. What is fetched stays in
+    ``folder``, and a later run asks only for the weather it lacks. An empty market series
+    would drop every row, so it fails the run instead.
     """
-    deliveries = stage(flow.deliveries.select(*LOCATED, "zip", "purchase_date", "weather_date"))
     closes = land_series(deliveries, market, f"{folder}/market_closes", LOOK_BACK_DAYS)
     if closes.isEmpty() and not deliveries.isEmpty():
         raise QualityError("the market provider returned no closes for the purchase dates")
-    cache = weather_cache(flow.tables.spark, f"{folder}/weather_cache")
+    cache = weather_cache(deliveries.sparkSession, f"{folder}/weather_cache")
     refresh_cache(cache, wanted_days(deliveries), weather, f"{folder}/weather_log/{uuid4().hex}")
-    return enrich(deliveries, closes, cache.read(), weather_place=["zip"]).select(*ENRICHED)
+    return enrich(deliveries, closes, cache.read(), with_close, weather_place=["zip"])

@@ -7,6 +7,7 @@ survive, and returns what the job stored.
 import json
 from contextlib import suppress
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from orderloom.jobs.serving_table import (
 )
 from orderloom.jobs.staged_run import StagedRun
 from orderloom.jobs.warehouse_load import LoadConfig, load_warehouse, split_by_conformance
+from orderloom.plans.enrichment import DELIVERY_COLUMNS, enrich_from_archives
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.order_times import in_utc
 from orderloom.plans.weather import MEASURES, wanted_days
@@ -58,7 +60,8 @@ def export_enriched_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five CSV inputs in, the enriched CSV out, with closes carried in export order."""
     tables, scratch = Tables(spark, data_dir), Scratch(spark, "export")
     input_paths = csv_export.write_input_csvs(tables, scratch.path("inputs"))
-    csv_export.export_from_csv(input_paths, tables, scratch.path("enriched"))
+    enrich = partial(enrich_from_archives, archives=tables)
+    csv_export.export_from_csv(spark, input_paths, scratch.path("enriched"), enrich)
     return read_written_csv(spark, scratch.path("enriched"), ENRICHED)
 
 
@@ -112,7 +115,8 @@ def conform_serving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     accepted, rejected = split_by_conformance(
         OrderFlow.read(spark, data_dir).enriched, scratch.path("accepted"), scratch.path("rejected")
     )
-    return accepted.unionByName(rejected.select(*SERVING, "reject_reason"), allowMissingColumns=True)
+    both = accepted.unionByName(rejected, allowMissingColumns=True)
+    return both.select(*SERVING, "reject_reason")
 
 
 def overwrite_month_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,6 +163,22 @@ def archive_old_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return kept.union(archive.read().selectExpr(*SERVING, "'archive' AS stored_in"))
 
 
+def find_stale_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how far a table loaded in July 2018 is from what all input gives."""
+    tables = Tables(spark, data_dir)
+    table = _loaded_table(tables.landed_before(date(2018, 7, 1)))
+    return upkeep.drift_by_partition(table, OrderFlow(tables).serving)
+
+
+def compact_serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table loaded in July 2018 and topped up since, after its small files were merged."""
+    tables = Tables(spark, data_dir)
+    table = _loaded_table(tables.landed_before(date(2018, 7, 1)))
+    table.insert_missing(OrderFlow(tables).serving, SERVING_KEY)
+    table.compact()
+    return table.read().select(*SERVING)
+
+
 def bulk_load_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of an in-process database after the serving rows were loaded into it twice."""
     rows = stage(OrderFlow.read(spark, data_dir).serving)
@@ -229,7 +249,8 @@ def unnest_weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request and day in the logged replies, with malformed ones set aside."""
     log = Tables(spark, data_dir)["weather_replies"]
     days = weather_fetch.extract_logged_days(log, Scratch(spark, "replies").path("rejects"))
-    return days.select("request_id", "day_index", "latitude", "longitude", "weather_date", *MEASURES)
+    place = ("latitude", "longitude")
+    return days.select("request_id", "day_index", *place, "weather_date", *MEASURES)
 
 
 def live_provider_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +260,9 @@ def live_provider_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     market, weather = ArchiveMarket(tables["market_closes"]), _archive_fetcher(tables)
-    return enrich_from_providers(OrderFlow(tables), market, weather, Scratch(spark, "live").folder)
+    deliveries = stage(OrderFlow(tables).deliveries.select(*DELIVERY_COLUMNS))
+    enriched = enrich_from_providers(deliveries, market, weather, Scratch(spark, "live").folder)
+    return enriched.select(*ENRICHED)
 
 
 def linked_test_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ WITH days AS (
     GROUP BY purchase_date
 ),
 sourced AS (
-    SELECT purchase_date, last_value(trade_date IGNORE NULLS) OVER (ORDER BY first_order_id) AS source
+    SELECT
+        purchase_date,
+        last_value(trade_date IGNORE NULLS) OVER (ORDER BY first_order_id) AS source
     FROM days
     LEFT JOIN market_closes ON trade_date = purchase_date
 )

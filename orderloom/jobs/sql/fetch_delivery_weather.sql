@@ -2,7 +2,8 @@
 SELECT
     zip,
     weather_date,
-    CASE WHEN covered IS NULL THEN 'failed' WHEN known IS NULL THEN 'no_day' ELSE 'ok' END AS status,
+    CASE WHEN covered IS NULL THEN 'failed' WHEN known IS NULL THEN 'no_day' ELSE 'ok' END
+        AS status,
     if(covered, 1, 3) AS attempts,
     if(isnan(mean_temp), NULL, mean_temp) AS mean_temp,
     if(isnan(precipitation), NULL, precipitation) AS precipitation

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import to_instant, utc_midnight
-from orderloom.jobs.serving_table import purchased_within
+from orderloom.jobs.serving_table import purchased_before, purchased_within
 from orderloom.operators.frames import empty_frame
 from orderloom.plans.flow import OrderFlow
 from orderloom.quality.keys import require_unique_keys
@@ -36,6 +36,27 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
     return judged.select(*key, "merge_action")
 
 
+def drift_by_partition(table: PartitionedTable, fresh: DataFrame) -> DataFrame:
+    """Per partition, the stored rows that ``fresh`` ones confirm, change, add to or drop.
+
+    This tells which periods late rows have made worth a backfill.
+    """
+    key = [table.layout.column, *SERVING_KEY]
+    values = F.struct(*[name for name in table.schema if name not in key])
+    stored = table.read().select(*key, values.alias("stored"))
+    return (
+        stored.join(table.placed(fresh).select(*key, values.alias("fresh")), key, "full")
+        .groupBy(table.layout.column)
+        .agg(
+            F.expr("COUNT_IF(stored = fresh) AS current_rows"),
+            F.expr("COUNT_IF(stored != fresh) AS changed_rows"),
+            F.expr("COUNT_IF(stored IS NULL) AS missing_rows"),
+            F.expr("COUNT_IF(fresh IS NULL) AS obsolete_rows"),
+            F.expr("NOT BOOL_AND(stored <=> fresh) AS is_stale"),
+        )
+    )
+
+
 def backfill(flow: OrderFlow, table: PartitionedTable, first: date, last: date) -> None:
     """Recompute the rows purchased on the UTC dates ``first`` through ``last``.
 
@@ -66,6 +87,6 @@ def archive_expired(
     The archive is completed first, and by key. A stop between the two steps leaves rows in
     both tables, and the next run finishes the move without repeating any.
     """
-    expired = purchased_within(main.layout, None, utc_midnight(retention_cutoff(as_of, years)))
+    expired = purchased_before(main.layout, utc_midnight(retention_cutoff(as_of, years)))
     archive.upsert(main.read().where(expired), SERVING_KEY, may_move=True)
     main.replace_where(expired, empty_frame(main.spark, main.schema))

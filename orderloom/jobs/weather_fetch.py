@@ -11,7 +11,7 @@ from orderloom.operators.frames import union_all
 from orderloom.plans.weather import plan_requests
 from orderloom.plans.weather_replies import (
     MAX_ATTEMPTS,
-    judge_requests,
+    decide_requests,
     parse_replies,
     succeeded,
     unnest_days,
@@ -120,7 +120,7 @@ def extract_logged_days(log: DataFrame, rejects_path: str) -> DataFrame:
     """The days in each logged request's deciding reply; malformed replies go to the rejects."""
     is_malformed = F.col("outcome") == "malformed"
     body_if_malformed = F.when(is_malformed, F.col("reply_body"))
-    requests = stage(judge_requests(log).withColumn("reply_body", body_if_malformed))
+    requests = stage(decide_requests(log).withColumn("reply_body", body_if_malformed))
     location = ("request_id", "latitude", "longitude")
     store(requests.where(is_malformed).select(*location, "reply_body"), rejects_path)
     return unnest_days(requests, *location)

@@ -47,7 +47,7 @@ def estimate_freight(flow: OrderFlow, cutoff: datetime) -> DataFrame:
     training = items.where("is_known AND freight_value > 0")
     log_freight = F.log1p("freight_value")
     estimate = linear_estimate(training, list(_FEATURES), log_freight)
+    others, residual = items.where("NOT is_known"), log_freight - estimate
+    corrected = with_key_effect(others, training, "product_id", residual, _PRODUCT_PRIOR_ROWS)
     predicted = F.expm1(clamp(estimate + F.col("effect"), 0.0, _LARGEST_LOG_FREIGHT))
-    return with_key_effect(
-        items.where("NOT is_known"), training, "product_id", log_freight - estimate, _PRODUCT_PRIOR_ROWS
-    ).select(*line, predicted.alias("predicted_freight"))
+    return corrected.select(*line, predicted.alias("predicted_freight"))

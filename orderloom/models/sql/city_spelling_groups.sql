@@ -10,7 +10,9 @@ shortened AS (
     FROM (SELECT *, unnest(generate_series(1, length(city))) AS place FROM names)
 ),
 links AS (
-    SELECT state, a.city, b.city AS partner FROM shortened a JOIN shortened b USING (state, place, rest)
+    SELECT state, a.city, b.city AS partner
+    FROM shortened a
+    JOIN shortened b USING (state, place, rest)
     UNION
     SELECT state, unnest([city, rest]), unnest([rest, city])
     FROM shortened
@@ -19,7 +21,9 @@ links AS (
 reached (state, city, other) AS (
     SELECT state, city, city FROM names
     UNION
-    SELECT r.state, r.city, partner FROM reached r JOIN links l ON l.state = r.state AND l.city = other
+    SELECT r.state, r.city, partner
+    FROM reached r
+    JOIN links l ON l.state = r.state AND l.city = other
 )
 SELECT
     n.state AS geolocation_state,

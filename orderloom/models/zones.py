@@ -1,5 +1,6 @@
 """Regions of the map: k-means zones of address points, and hotspots of deliveries."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,18 @@ _SQUARES_PER_ROW = 400 * _SQUARES_PER_DEGREE
 
 
 def _nearest_zone(centres: list[tuple[float, float]]) -> Column:
-    """The number, from 1, of the first centre at the least squared distance."""
-    distances = ", ".join(
-        f"(latitude - {lat!r}D) * (latitude - {lat!r}D)"
-        f" + (longitude - {lon!r}D) * (longitude - {lon!r}D)"
-        for lat, lon in centres
-    )
-    return F.expr(f"ARRAY_POSITION(ARRAY({distances}), ARRAY_MIN(ARRAY({distances})))")
+    """The number, from 1, of the first centre at the least squared distance.
+
+    As a SQL expression this would compile to a method too long for the JVM to optimise.
+    """
+    centre_lats, centre_lons = np.array(centres).T
+
+    def nearest(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
+        north = np.subtract.outer(latitudes.to_numpy(), centre_lats)
+        east = np.subtract.outer(longitudes.to_numpy(), centre_lons)
+        return pa.array((north**2 + east**2).argmin(axis=1) + 1)
+
+    return F.arrow_udf(nearest, "bigint")("latitude", "longitude")
 
 
 def k_means_zones(positions: DataFrame, zones: int = 24, iterations: int = 10) -> DataFrame:

@@ -42,7 +42,9 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     per_column = [
         F.struct(
             F.lit(c).alias("column_name"),
-            F.expr(f"APPROX_TOP_K_ESTIMATE(APPROX_TOP_K_COMBINE({c}, {tracked}), {reportable}) top"),
+            F.expr(
+                f"APPROX_TOP_K_ESTIMATE(APPROX_TOP_K_COMBINE({c}, {tracked}), {reportable}) AS top"
+            ),
             F.sum(f"{c}_rows").alias("total_rows"),
         )
         for c in columns

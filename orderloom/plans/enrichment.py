@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.geo import CELL, weather_cell
 from orderloom.plans.market import with_latest_close
-from orderloom.plans.weather import MEASURES, complete_readings
-from orderloom.schemas import CLOSE, LATITUDE, LONGITUDE, RAIN, TEMPERATURE
+from orderloom.plans.weather import complete_readings
+from orderloom.schemas import CLOSE, LATITUDE, LOCATED, LONGITUDE, RAIN, TEMPERATURE
+from orderloom.sources.tables import Tables
 
 CloseRule = Callable[[DataFrame, DataFrame], DataFrame]
 
+# What enrichment needs of a delivery.
+DELIVERY_COLUMNS = (*LOCATED, "zip", "purchase_date", "weather_date")
+
 
 def enrich(
     deliveries: DataFrame,
@@ -30,11 +34,17 @@ def enrich(
         with_close: the rule for days without trading.
         weather_place: the columns that name a place in ``weather``: the cell, or ``zip``.
     """
-    place_day = [*weather_place, "weather_date"]
     return (
         with_close(deliveries, closes)
         .where(F.isnotnull("close_price"))
         .withColumns(weather_cell(LATITUDE, LONGITUDE))
-        .join(complete_readings(weather).select(*place_day, *MEASURES), place_day)
+        .join(complete_readings(weather), [*weather_place, "weather_date"])
         .withColumnsRenamed({"close_price": CLOSE, "mean_temp": TEMPERATURE, "precipitation": RAIN})
     )
+
+
+def enrich_from_archives(
+    deliveries: DataFrame, archives: Tables, with_close: CloseRule = with_latest_close
+) -> DataFrame:
+    """Enrich from the stored ``market_closes`` and ``weather_days``."""
+    return enrich(deliveries, archives["market_closes"], archives["weather_days"], with_close)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.clock import LOCAL_ZONE
 from orderloom.operators.joins import lookup_join
 from orderloom.plans.cleaning import clean
-from orderloom.plans.enrichment import enrich
+from orderloom.plans.enrichment import enrich_from_archives
 from orderloom.plans.order_times import in_utc
 from orderloom.plans.places import centroids_of
 from orderloom.plans.serving import serving_rows
@@ -103,7 +103,7 @@ class OrderFlow:
     @cached_property
     def enriched(self) -> DataFrame:
         """The deliveries that have a market close and weather."""
-        return enrich(self.deliveries, self.tables["market_closes"], self.tables["weather_days"])
+        return enrich_from_archives(self.deliveries, self.tables)
 
     @cached_property
     def serving(self) -> DataFrame:

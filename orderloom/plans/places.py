@@ -1,15 +1,13 @@
-"""The zip dimension, and estimates for the zips that it lacks."""
+"""The zip dimension: where each zip, and so each customer and seller, lies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import coordinate_mean
 from orderloom.functions.text import fold_name
 from orderloom.operators.joins import lookup_join
 from orderloom.plans.cleaning import POINT_RULE
-from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP, ROW_NO, SELLER_ZIP
-
-ZIP_DIGITS = 5
+from orderloom.schemas import POINT_ZIP, ROW_NO, SELLER_ZIP
 
 
 def positions_of(points: DataFrame) -> DataFrame:
@@ -48,46 +46,3 @@ def seller_places(sellers: DataFrame, centroids: DataFrame) -> DataFrame:
         "geolocation_lng AS seller_lon",
         "geolocation_state AS seller_state",
     )
-
-
-def _leading_digits(zip_code: Column) -> Column:
-    return F.array(*[F.substring(zip_code, 1, length) for length in range(1, ZIP_DIGITS + 1)])
-
-
-def estimate_missing_centroids(customers: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Place each customer zip without a centroid among the zips that start most like it.
-
-    Zips with the same leading digits lie near each other. A short zip is taken to have lost
-    leading zeros. One that is not made of digits, or shares none, gets no position.
-    """
-    neighbourhoods = (
-        centroids.where(F.col(POINT_ZIP).rlike(rf"\A[0-9]{{{ZIP_DIGITS}}}\z"))
-        .withColumn("digits", F.explode(_leading_digits(F.col(POINT_ZIP))))
-        .groupBy("digits")
-        .agg(
-            F.length("digits").alias("shared_digits"),
-            F.count("*").alias("donor_zips"),
-            coordinate_mean("geolocation_lat").alias("latitude"),
-            coordinate_mean("geolocation_lng").alias("longitude"),
-        )
-    )
-    unplaced = (
-        customers.groupBy(F.col(CUSTOMER_ZIP).alias("zip"))
-        .agg(F.count("*").alias("customer_rows"))
-        .join(centroids.select(F.col(POINT_ZIP).alias("zip")), "zip", "left_anti")
-    )
-    is_numeric = F.col("zip").rlike(rf"\A[0-9]{{1,{ZIP_DIGITS}}}\z")
-    searched = F.when(is_numeric, _leading_digits(F.lpad("zip", ZIP_DIGITS, "0")))
-    return (
-        unplaced.withColumn("digits", F.explode_outer(searched))
-        # There are only 111,110 strings of one to five digits.
-        .join(F.broadcast(neighbourhoods), "digits", "left")
-        .groupBy("zip", "customer_rows")
-        .agg(
-            *[
-                F.max_by(name, "shared_digits").alias(name)
-                for name in ("shared_digits", "donor_zips", "latitude", "longitude")
-            ]
-        )
-        .fillna(0, ["shared_digits", "donor_zips"])
-    )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import LOCAL_ZONE
 from orderloom.functions.text import fold_name
-from orderloom.plans import csv_drop, market, order_times, places, weather
+from orderloom.plans import csv_drop, imputation, market, order_times, weather
 from orderloom.plans.flow import OrderFlow
-from orderloom.plans.weather_replies import judge_requests
+from orderloom.plans.weather_replies import decide_requests
 from orderloom.schemas import (
     ENRICHED,
     LANDED_AT,
@@ -103,6 +103,16 @@ def enriched_orders_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return OrderFlow(Tables(spark, data_dir), day_zone=LOCAL_ZONE).enriched.select(*ENRICHED)
 
 
+def enriched_orders_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched orders, with those kept that an estimated place or weather can save."""
+    return imputation.enrich_with_estimates(OrderFlow.read(spark, data_dir))
+
+
+def preview_enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three enriched rows by order and seller, found without sorting the rest."""
+    return enriched_orders(spark, data_dir).orderBy(*ENRICHED).limit(3)
+
+
 def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One weather request per delivery zip, spanning all dates wanted there."""
     return weather.plan_requests(weather.wanted_days(OrderFlow.read(spark, data_dir).deliveries))
@@ -110,21 +120,21 @@ def weather_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each logged weather request under the three-attempt rule."""
-    requests = judge_requests(Tables(spark, data_dir)["weather_replies"])
+    requests = decide_requests(Tables(spark, data_dir)["weather_replies"])
     return requests.select("request_id", "attempts", "last_status", "outcome", "day_count")
 
 
 def impute_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A position for each customer zip without a centroid, from its neighbouring zips."""
     flow = OrderFlow.read(spark, data_dir)
-    return places.estimate_missing_centroids(flow.customers, flow.centroids)
+    return imputation.estimate_missing_centroids(flow.customers, flow.centroids)
 
 
 def impute_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather for the delivery days that the archive lacks, from the nearest cell."""
     flow = OrderFlow.read(spark, data_dir)
     wanted = weather.wanted_days(flow.deliveries)
-    return weather.borrow_missing_weather(wanted, flow.tables["weather_days"])
+    return imputation.borrow_missing_weather(wanted, flow.tables["weather_days"])
 
 
 def read_order_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
--- uses: judged_replies
+-- uses: parsed_replies
 SELECT *
-FROM judged_replies
+FROM parsed_replies
 WHERE attempt BETWEEN 1 AND 3
 QUALIFY attempt <= min(if(http_status < 400, attempt, 3)) OVER (PARTITION BY request_id)

@@ -1,9 +1,8 @@
-"""Delivery weather: what to ask for, what the archive has, and how to fill its gaps."""
+"""Delivery weather: which days are wanted where, and which readings can serve them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.geo import CELL, weather_cell
 from orderloom.functions.numeric import all_of, is_present
 from orderloom.schemas import LATITUDE, LONGITUDE
 
@@ -36,32 +35,3 @@ def plan_requests(wanted: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("weather_date")).alias("wanted_dates"),
         F.sum("lookups").alias("lookups"),
     )
-
-
-def borrow_missing_weather(wanted: DataFrame, archive: DataFrame, reach: int = 2) -> DataFrame:
-    """For each wanted day that its own cell lacks, the reading of the nearest cell that day.
-
-    Donors lie at most ``reach`` cells away on each axis; ties go to the lowest latitude, then
-    longitude. A day without a donor stays, with nulls.
-    """
-    readings = complete_readings(archive)
-    cell_day = [*CELL, "weather_date"]
-    gaps = wanted.withColumns(weather_cell("latitude", "longitude")).join(
-        readings, cell_day, "left_anti"
-    )
-    steps = range(-reach, reach + 1)
-    nearest_first = sorted((north**2 + east**2, north, east) for north in steps for east in steps)
-    neighbours = ", ".join(
-        f"STRUCT(cell_lat + {north} AS cell_lat, cell_lon + {east} AS cell_lon, {rank} AS rank)"
-        for rank, (_, north, east) in enumerate(nearest_first)
-    )
-    donor_rank = F.when(F.isnotnull("mean_temp"), F.col("rank"))
-    return (
-        gaps.selectExpr("zip", "weather_date", f"INLINE(ARRAY({neighbours}))")
-        .join(readings, cell_day, "left")
-        .groupBy("zip", "weather_date")
-        .agg(
-            *[F.min_by(name, donor_rank).alias(f"donor_{name}") for name in CELL],
-            *[F.min_by(name, donor_rank).alias(name) for name in MEASURES],
-        )
-    )

@@ -22,7 +22,7 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
-_DATE_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DATE_LIST = r"\A(?:[0-9]{4}-[0-9]{2}-[0-9]{2},?)*+\z"
 
 
 def succeeded() -> Column:
@@ -42,15 +42,18 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     body = F.get("_envelope.bodies", 0)
     daily = body["daily"]
     parsed = with_computed_once(replies, "_envelope", envelope).withColumns(
-        {"temperatures": daily[TEMPERATURE_FIELD], "precipitations": daily[PRECIPITATION_FIELD]}
+        {
+            "dates": daily["time"].try_cast("array<date>"),
+            "temperatures": daily[TEMPERATURE_FIELD],
+            "precipitations": daily[PRECIPITATION_FIELD],
+        }
     )
-    parsed = with_computed_once(parsed, "dates", F.transform(daily["time"], _strict_date))
-
     is_object = F.isnotnull(body) & F.expr(
         "_envelope.sealed AND _envelope.unreadable IS NULL AND SIZE(_envelope.bodies) = 1"
     )
     is_whole = (
-        F.forall("dates", F.isnotnull)
+        F.array_join(daily["time"], ",").rlike(_DATE_LIST)
+        & F.forall("dates", F.isnotnull)
         & (F.array_size("temperatures") >= F.array_size("dates"))
         & (F.array_size("precipitations") >= F.array_size("dates"))
     )
@@ -62,11 +65,7 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return parsed.withColumn("verdict", verdict).drop("_envelope")
 
 
-def _strict_date(text: Column) -> Column:
-    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
-
-
-def judge_requests(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def decide_requests(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """One row per request: its counted ``attempts``, ``outcome`` and parsed deciding reply.
 
     Attempts 1 to ``max_attempts`` count up to the first success. Each gets a slot in one

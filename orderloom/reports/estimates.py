@@ -1,6 +1,6 @@
 """Approximate counts and quantiles, for sizing and for setting checks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import month_of
@@ -59,13 +59,14 @@ def weather_demand(orders: DataFrame, customers: DataFrame) -> DataFrame:
             distinct_sketch(CUSTOMER_ZIP, "day").alias("zip_days"),
         )
     )
-    to_date = Window.orderBy("purchase_month")
+
+    def to_date(sketch: str) -> Column:
+        return F.hll_sketch_estimate(F.hll_union_agg(sketch).over(Window.orderBy("purchase_month")))
+
     return months.select(
         "purchase_month",
         "lookups",
         F.hll_sketch_estimate("zip_days").alias("approx_zip_days"),
-        *[
-            F.hll_sketch_estimate(F.hll_union_agg(name).over(to_date)).alias(f"approx_{name}_to_date")
-            for name in ("zips", "zip_days")
-        ],
+        to_date("zips").alias("approx_zips_to_date"),
+        to_date("zip_days").alias("approx_zip_days_to_date"),
     )

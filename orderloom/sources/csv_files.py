@@ -18,7 +18,9 @@ _DIALECT = {
 }
 
 # Ascends through the files by name and through each file by position, also across splits.
-_FILE_ORDER = "STRUCT(_metadata.file_path, _metadata.file_block_start, MONOTONICALLY_INCREASING_ID())"
+_FILE_ORDER = (
+    "STRUCT(_metadata.file_path, _metadata.file_block_start, MONOTONICALLY_INCREASING_ID() AS line)"
+)
 
 
 def read_input_csv(

@@ -63,27 +63,33 @@ class PartitionedTable:
 
     def read(self) -> DataFrame:
         """All rows; none before the first write. An interrupted rewrite counts as done."""
-        if not files.exists(self.spark, self.path):
-            return empty_frame(self.spark, self._stored_schema)
-        rows = self._read_folder(self.path)
+        if self._stored_partitions():
+            rows = self._read_folder(self.path)
+        else:
+            rows = empty_frame(self.spark, self._stored_schema)
         for folder, partitions in self._interrupted_rewrites():
             rewritten = self._read_folder(f"{folder}/rows")
             rows = rows.where(~self._lies_in(partitions)).unionByName(rewritten)
         return rows
 
+    def placed(self, rows: DataFrame) -> DataFrame:
+        """The ``schema`` columns of rows, with the partition that each belongs in."""
+        partition = self.layout.partition_of(F.col(self.layout.source))
+        return rows.select(*self.schema, partition.alias(self.layout.column))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files."""
-        self._finish_interrupted_rewrites()
+        self._prepare_for_writing()
         self._arranged(rows).write.mode("append").partitionBy(self.layout.column).parquet(self.path)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace exactly the partitions in which ``rows`` lie. After a stop, run it again."""
-        self._finish_interrupted_rewrites()
+        self._prepare_for_writing()
         self._overwrite_partitions(self._arranged(rows))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key their partition does not hold yet, rewriting no file."""
-        with persisted(self._placed(rows)) as new:
+        with persisted(self.placed(rows)) as new:
             if touched := self._partitions_of(new):
                 stored = self.read().where(self._lies_in(touched))
                 self.append(new.join(stored, list(keys), "left_anti"))
@@ -120,13 +126,30 @@ class PartitionedTable:
         is_empty = not self._stored_partitions()
         stored = self.read()
         if is_empty:
-            self.replace_partitions(combine(stored, self._placed(rows)))
+            self.replace_partitions(combine(stored, self.placed(rows)))
             return
-        with persisted(self._placed(rows)) as new:
+        with persisted(self.placed(rows)) as new:
             affected = new.unionByName(leaving(stored, new)) if leaving else new
             if touched := self._partitions_of(affected):
                 self.rewrite(touched, combine(stored.where(self._lies_in(touched)), new))
 
+    def compact(self, small_file_bytes: int = 8 << 20) -> list[str]:
+        """Rewrite, and return, the partitions with several files of small average size."""
+        self._prepare_for_writing()
+        if not self._stored_partitions():
+            return []
+        stored = self.read()
+        fragmented = self._partitions_of(
+            stored.select(self.layout.column, "_metadata.file_name", "_metadata.file_size")
+            .distinct()
+            .groupBy(self.layout.column)
+            .agg(F.expr(f"COUNT(*) > 1 AND AVG(file_size) < {small_file_bytes} AS is_fragmented"))
+            .where("is_fragmented")
+        )
+        if fragmented:
+            self.rewrite(fragmented, stored.where(self._lies_in(fragmented)))
+        return sorted(fragmented)
+
     def rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Make ``rows``, which may derive from this table, the whole content of ``partitions``.
 
@@ -134,7 +157,7 @@ class PartitionedTable:
         a stop had lost. So the new content is staged and marked ready first. From then on
         readers use the staged copy, and the next write finishes publishing it.
         """
-        self._finish_interrupted_rewrites()
+        self._prepare_for_writing()
         folder = f"{self.path}/{_STAGING}/{uuid4().hex}"
         self._arranged(rows).write.parquet(f"{folder}/rows")
         files.write_text(self.spark, f"{folder}/{_READY}", json.dumps(list(partitions)))
@@ -156,19 +179,17 @@ class PartitionedTable:
         return [name for (name,) in placed.select(self.layout.column).distinct().collect()]
 
     def _stored_partitions(self) -> list[str]:
-        prefix = f"{self.layout.column}="
-        return [name for name in files.children(self.spark, self.path) if name.startswith(prefix)]
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        partition = self.layout.partition_of(F.col(self.layout.source))
-        return rows.select(*self.schema, partition.alias(self.layout.column))
+        folders = [name for name in files.children(self.spark, self.path) if "=" in name]
+        if not all(name.startswith(f"{self.layout.column}=") for name in folders):
+            raise ValueError(f"{self.path} is not partitioned by {self.layout.column}")
+        return folders
 
     def _sorted(self, placed: DataFrame) -> DataFrame:
         return placed.sortWithinPartitions(self.layout.column, *self.layout.sort_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one among tasks."""
-        return self._sorted(self._placed(rows).hint("rebalance", self.layout.column))
+        return self._sorted(self.placed(rows).hint("rebalance", self.layout.column))
 
     def _overwrite_partitions(self, placed: DataFrame) -> None:
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -191,6 +212,8 @@ class PartitionedTable:
             if files.exists(self.spark, f"{folder}/{_READY}"):
                 yield folder, json.loads(files.read_text(self.spark, f"{folder}/{_READY}"))
 
-    def _finish_interrupted_rewrites(self) -> None:
+    def _prepare_for_writing(self) -> None:
+        """Check the layout, and finish what a stopped writer left ready."""
+        self._stored_partitions()
         for folder, partitions in self._interrupted_rewrites():
             self._publish(folder, partitions)

@@ -13,17 +13,17 @@ from orderloom.schemas import LANDED_AT, TABLES, ddl
 
 @dataclass(frozen=True)
 class Tables:
-    """Tables by name, each read on demand from ``<folder>/<name>.parquet``.
+    """Tables by name, each given as a DataFrame or read from ``<folder>/<name>.parquet``.
 
     Reads use the declared schema, so extra columns are ignored and nothing is inferred.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | None = None
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.overrides:
+        if name in self.overrides or self.folder is None:
             return self.overrides[name]
         return self.spark.read.schema(ddl(TABLES[name])).parquet(f"{self.folder}/{name}.parquet")
 

@@ -46,7 +46,8 @@ class ArchiveWeather:
     def __call__(self, requests: DataFrame, timeout: float) -> DataFrame:
         located = requests.withColumns(weather_cell("latitude", "longitude"))
         reading = F.struct(
-            F.col("weather_date").alias("time"),
+            "weather_date",
+            F.col("weather_date").cast("string").alias("time"),
             nan_to_null("mean_temp").alias(TEMPERATURE_FIELD),
             nan_to_null("precipitation").alias(PRECIPITATION_FIELD),
         )
@@ -56,7 +57,7 @@ class ArchiveWeather:
             .groupBy(*CELL)
             .agg(F.sort_array(F.collect_list(reading)).alias("history"))
         )
-        days = F.expr("FILTER(history, day -> day.time BETWEEN start_date AND end_date)")
+        days = F.expr("FILTER(history, day -> day.weather_date BETWEEN start_date AND end_date)")
         fields = ("time", TEMPERATURE_FIELD, PRECIPITATION_FIELD)
         daily = F.struct(*[F.col(f"days.{name}").alias(name) for name in fields])
         # JSON has no infinity, but a number beyond the range of doubles reads back as one.

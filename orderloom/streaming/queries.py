@@ -31,7 +31,8 @@ def _after_replay(
     replays = map_concurrently(
         spark, lambda rows: Replay(rows, order, Scratch(spark, "feed").folder), feeds
     )
-    table = play(replays, partial(job, path=scratch.path("table"), checkpoint=scratch.path("state")))
+    run = partial(job, path=scratch.path("table"), checkpoint=scratch.path("state"))
+    table = play(replays, run)
     return table.read().select(*table.schema)
 
 

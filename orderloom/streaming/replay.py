@@ -43,7 +43,7 @@ def _batch_number(rows: DataFrame, order: Sequence[str], batches: int) -> Column
     """The number of cuts that a row lies beyond; later columns split ties in earlier ones."""
     shares = F.lit([cut / batches for cut in range(1, batches)]).cast("array<double>")
     types = dict(rows.dtypes)
-    numbers = [F.unix_micros(c) if types[c] == "timestamp" else F.col(c).cast("long") for c in order]
+    numbers = [F.unix_micros(c) if types[c] == "timestamp" else F.col(c) for c in order]
     quantiles = rows.select(*[F.percentile_approx(n, shares, 100) for n in numbers]).first()
     cuts = zip(*[values or [] for values in quantiles])
     beyond = [F.array(*numbers) > F.lit(list(cut)).cast("array<long>") for cut in cuts]

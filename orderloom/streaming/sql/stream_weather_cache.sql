@@ -1,4 +1,4 @@
--- uses: judged_replies
+-- uses: parsed_replies
 SELECT
     latitude,
     longitude,
@@ -8,7 +8,7 @@ SELECT
     request_id
 FROM (
     SELECT *, generate_subscripts(dates, 1) AS place
-    FROM judged_replies
+    FROM parsed_replies
     WHERE http_status < 400 AND verdict = 'ok'
 )
 QUALIFY 1 = row_number() OVER (

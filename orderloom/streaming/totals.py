@@ -86,7 +86,8 @@ def keep_daily_revenue(items: DataFrame, path: str, checkpoint: str) -> Partitio
         )
 
     def update(new_lines: DataFrame, batch_no: int) -> None:
-        additions = new_lines.groupBy("seller_id", date_in_zone(LANDED_AT).alias("landed_date")).agg(
+        dated = new_lines.withColumn("landed_date", date_in_zone(LANDED_AT))
+        additions = dated.groupBy(*day).agg(
             F.count("*").alias("item_count"),
             money_sum(line_value()).alias("revenue"),
             F.lit(batch_no).cast("bigint").alias("last_batch"),

@@ -9,15 +9,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from orderloom.schemas import ROW_NO, TABLES
-from tests.helpers import arrow_table
+from tests.helpers import arrow_table, write_tables
 
 EARLY, LATE = "2018-03-05 00:00:00", "2018-12-01 00:00:00"
 
-STRANGE_IDS = ["", "\t", " padded ", "NA", 'say "hi", twice', "two\nlines", "cr\r\nlf", "back\\", "#1"]
-STRANGE_IDS += ["\N{PACKAGE}", "Ａ", "é" * 50, "x" * 51]
+STRANGE_IDS = ["", "\t", " padded ", "NA", 'say "hi", twice', "two\nlines", "cr\r\nlf"]
+STRANGE_IDS += ["back\\", "#1", "\N{PACKAGE}", "Ａ", "é" * 50, "x" * 51]
 
 
-def order(order_id, customer="near", bought="2018-03-01 10:00", delivered="2018-03-04 10:00", **rest):
+def order(
+    order_id, customer="near", bought="2018-03-01 10:00", delivered="2018-03-04 10:00", **rest
+):
     """A delivered order row."""
     return {
         "order_id": order_id,
@@ -116,6 +118,7 @@ ITEMS = [
     *[item("wide 2", 10 + n, f"stall {n}") for n in range(40, 90)],
     *[item("two homes", 10 + n, f"stall {n}") for n in (1, 2, 45, 46, 80)],
 ]
+SELLERS = [(-2, "shop", "pole", None), (-1, "", "A", " Ç "), (0, "shop", "B", "later")]
 CUSTOMERS = [
     ("near", "A"),
     ("near", "A"),
@@ -153,6 +156,7 @@ WEATHER = [
 BOUNDS = [(1, -71, math.nan, 25.0, None), (2, -71, 0.0, 10.0, math.nan)]
 
 GOOD_BODY = daily(["2018-01-01", "2018-01-01"], [1, None, 7], [0.5, 2e1])
+BAD_DAYS = ("2018-02-30", "2018-1-1", "2018-01-01T00:00", "2018-01-01,2018-01-02", "", None, 1)
 BODIES = {
     "ok": [GOOD_BODY, f" \n{GOOD_BODY}\t", daily([], [], [])],
     "no_daily": ["{}", '{"daily": null}', '{"Daily": {}}'],
@@ -160,7 +164,7 @@ BODIES = {
         *[None, "", " ", "null", "7", '"text"', "[]", f"[{GOOD_BODY}]", "{'daily': null}"],
         *[GOOD_BODY[:-1], f"{GOOD_BODY} trailing", f"{GOOD_BODY},{GOOD_BODY}", GOOD_BODY + "]}"],
         *['{"daily": 5}', '{"daily": ""}', '{"daily": []}', '{"daily": {}}'],
-        *[daily([day], [1], [1]) for day in ("2018-02-30", "2018-1-1", "2018-01-01T00:00", None, 1)],
+        *[daily([day], [1], [1]) for day in BAD_DAYS],
         *[daily(["2018-01-01"], values, [1]) for values in ([], ["1"], ["NaN"], [True], [[1]], 1)],
     ],
 }
@@ -176,6 +180,7 @@ REPLIES = [
 ]
 
 TIMES = "order_purchase_timestamp,order_delivered_customer_date"
+PRICES = ("1.", ".5", "+1", "1e2", "1.234", "12345678901", "-0.1")
 FILES = {
     "repeated name": [
         None,
@@ -195,7 +200,7 @@ FILES = {
     ],
     "numbers": [
         "price,freight_value,order_item_id,order_id,product_id,seller_id",
-        *[f"{price},,1,o,p,s" for price in ("1.", ".5", "+1", "1e2", "1.234", "12345678901", "-0.1")],
+        *[f"{price},,1,o,p,s" for price in PRICES],
         *[f"1,2,{line},o,p,s" for line in ("01", "-1", "1.0", 2**63 - 1, 2**63, "١")],
     ],
     "coordinates": [
@@ -210,13 +215,26 @@ FILES = {
 LINES = [{"file_name": name, "line_text": text} for name in FILES for text in FILES[name]]
 
 
+def write_shop(folder: Path, orders: list[dict] = (), items: list[dict] = ()) -> str:
+    """A data folder in which the default ``order`` has an address, a close and weather."""
+    return write_tables(
+        folder,
+        raw_orders=numbered(orders),
+        raw_order_items=numbered(items),
+        raw_customers=[("near", "A")],
+        raw_geolocation=numbered([point("A", 1.5, -70.5)]),
+        market_closes=[("2018-02-01", 2000.0), ("2018-03-02", 2100.0), ("2018-03-05", 2110.0)],
+        weather_days=WEATHER,
+    )
+
+
 def write_awkward_copy(source_dir: str, folder: Path) -> str:
     """Copy a data folder with the edge cases added to its tables."""
     far_beyond = 2**62
     additions = {
         "raw_orders": numbered(ORDERS, far_beyond),
         "raw_order_items": numbered(ITEMS, far_beyond),
-        "raw_sellers": [(-2, "shop", "pole", None), (-1, "", "A", " Ç "), (0, "shop", "B", "later")],
+        "raw_sellers": SELLERS,
         "raw_customers": CUSTOMERS,
         "raw_geolocation": numbered(POINTS, far_beyond),
         "csv_lines": numbered(LINES, far_beyond),

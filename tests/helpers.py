@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.schemas import TABLES, Schema
+from orderloom.schemas import TABLES, Schema, ddl
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -50,7 +50,7 @@ def arrow_table(schema: Schema, rows: Iterable[tuple | Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[tuple | Mapping]) -> DataFrame:
     """A DataFrame of rows as ``arrow_table`` takes them."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def write_tables(folder: Path, **tables: Iterable[tuple | Mapping]) -> str:
@@ -112,3 +112,12 @@ def final_plan(result: DataFrame) -> str:
 def data_files(folder: Path | str) -> set[Path]:
     """The Parquet files under a folder. Spark never reuses a name, so a rewrite shows."""
     return set(Path(folder).rglob("part-*.parquet"))
+
+
+def connected_sets(nodes: Iterable, edges: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of a small graph."""
+    component = {node: frozenset([node]) for node in nodes}
+    for a, b in edges:
+        merged = component[a] | component[b]
+        component.update(dict.fromkeys(merged, merged))
+    return set(component.values())
