@@ -26,7 +26,7 @@ from orderloom.sources.csv_files import read_drop_lines
 from orderloom.sources.database import Database
 from orderloom.sources.market_providers import LiveMarket
 from orderloom.sources.partitioned import PartitionedTable
-from orderloom.sources.scratch import stage, store
+from orderloom.sources.scratch import stage
 from orderloom.sources.tables import Tables
 from orderloom.sources.weather_providers import LiveWeather
 from orderloom.streaming.orders import load_new_orders
@@ -36,7 +36,7 @@ _CLOSE_RULES = {"carried": with_carried_close, "latest": with_latest_close}
 _PATHS = {
     "data-dir": "folder of input tables, each <name>.parquet",
     "archives": "folder with market_closes.parquet and weather_days.parquet",
-    "output": "folder to write; an earlier result there is replaced",
+    "output": "folder to write; only the exports replace an earlier result",
     "table": "the serving table",
     "archive": "the table of expired rows",
     "drop": "folder of CSV files of any kind and layout",
@@ -62,7 +62,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query, and show its result or write it as Parquet."""
     result = QUERIES[args.name](spark, args.data_dir)
     if args.output:
-        store(result, args.output)
+        result.write.parquet(args.output)
     else:
         result.show(truncate=40)
 
@@ -87,7 +87,7 @@ def _export_drop(spark: SparkSession, args: Namespace) -> None:
 def _enrich_live(spark: SparkSession, args: Namespace) -> None:
     """Enrich the input tables from the live market and weather services."""
     deliveries = stage(OrderFlow.read(spark, args.data_dir).deliveries.select(*DELIVERY_COLUMNS))
-    store(_live_enricher(spark, args)(deliveries).select(*ENRICHED), args.output)
+    _live_enricher(spark, args)(deliveries).select(*ENRICHED).write.parquet(args.output)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:

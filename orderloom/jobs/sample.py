@@ -30,7 +30,7 @@ def write_sample(tables: Tables, folder: str, share: float = 0.05, seed: int = 0
     """Write the raw rows of the chosen orders, dirt included, as a new data folder."""
 
     def write(name: str, rows: DataFrame) -> None:
-        rows.select(*RAW_INPUTS[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+        rows.select(*RAW_INPUTS[name]).write.parquet(f"{folder}/{name}.parquet")
 
     def write_chain(previous: str) -> None:
         write(previous, tables[previous].where(is_chosen(share, seed)))

@@ -34,7 +34,7 @@ def seller_totals(orders: DataFrame, items: DataFrame, *item_aggregates: Column)
     with_customer = orders.where(F.isnotnull("customer_id")).select(
         "order_id", "customer_id", PURCHASED, DELIVERED, PROMISED
     )
-    return shares.join(with_customer, "order_id")
+    return lookup_join(shares, with_customer, "order_id")
 
 
 def locate(rows: DataFrame, customers: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -50,4 +50,4 @@ def locate(rows: DataFrame, customers: DataFrame, centroids: DataFrame) -> DataF
         "geolocation_city AS delivery_city",
         "geolocation_state AS delivery_state",
     )
-    return lookup_join(rows.join(addresses, "customer_id"), places, "zip")
+    return lookup_join(lookup_join(rows, addresses, "customer_id"), places, "zip")

@@ -13,6 +13,7 @@ from orderloom.schemas import ROW_NO, Schema, ddl
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -71,7 +71,8 @@ def matched_rows(items: DataFrame, orders: DataFrame, hot: HotOrders = HotOrders
         f" AND o.{LANDED_AT} <= i.{LANDED_AT} + INTERVAL {DAYS_AFTER_ITEM + 1} DAYS"
     )
     # Interval arithmetic follows the session's clock changes, so the limits above leave a day
-    # of slack and the exact ones are applied to elapsed time.
+    # of slack. The exact ones apply to elapsed time, as an equality so that Spark does not try
+    # to derive watermarks from them.
     waited_days = elapsed_days(f"i.{LANDED_AT}", f"o.{LANDED_AT}")
     return (
         in_lanes(item_rows, hot.in_items, hot.in_orders)

@@ -3,6 +3,7 @@
 import csv
 import logging
 import math
+import random
 from pathlib import Path
 
 import pytest
@@ -11,10 +12,10 @@ from orderloom.catalog import QUERIES
 from orderloom.cli import main
 from orderloom.jobs.sample import is_chosen, rows_per_order, write_sample
 from orderloom.jobs.staged_run import StagedRun
-from orderloom.sources.csv_files import read_input_csv
+from orderloom.sources.csv_files import read_input_csv, write_csv
 from orderloom.sources.tables import Tables
 from tests.awkward import item, order, write_shop
-from tests.helpers import assert_same_rows, data_files, rows_of, run_sql
+from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql
 
 # Made-up exports. Order b is bought on a Saturday, and follows a Monday in id order.
 INPUTS = {
@@ -89,6 +90,15 @@ def test_a_drop_of_real_files_quarantines_its_bad_lines(spark, tmp_path, drop):
     assert rows_of(bad_lines) == [("layout", '"open'), ("value", "first,a")]
 
 
+def test_any_text_survives_the_trip_through_csv(spark, tmp_path):
+    generator = random.Random(10)
+    characters = "a\"',\n\r\\ \t#\0\ufeff\u2028é"
+    texts = ["".join(generator.choices(characters, k=generator.randint(1, 4))) for _ in range(8000)]
+    schema, rows = {"a": "string", "b": "string"}, list(zip(texts[::2], texts[1::2]))
+    write_csv(frame(spark, schema, rows), str(tmp_path))
+    assert_same_rows(read_input_csv(spark, str(tmp_path), schema).select(*schema), rows)
+
+
 def test_file_order_holds_across_files_and_splits(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
     for name, numbers in {"a.csv": range(100), "b.csv": range(100, 3000)}.items():

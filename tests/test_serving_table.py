@@ -167,6 +167,7 @@ def test_a_database_load_upserts_and_absorbs_retried_tasks(spark, monkeypatch):
     changed = [row("at midnight", value=11), row("at midnight", seller="second")]
     with embedded_database(spark) as database:
         assert database_load.load_table(database, frame(spark, SERVING, STORED)) == 4
+        assert database_load.load_table(database, frame(spark, SERVING, STORED)) == 0
         assert database_load.load_table(database, frame(spark, SERVING, changed)) == 2
         expected = frame(spark, SERVING, [*STORED[:2], *changed, STORED[3]])
         assert_same_rows(database_load.read_table(database), expected)
