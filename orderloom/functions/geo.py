@@ -10,7 +10,7 @@ CELL = ("cell_lat", "cell_lon")
 
 def valid_coordinates(latitude: str, longitude: str) -> Column:
     """True for a point on the globe, edges included. NaN and infinity fail."""
-    return F.col(latitude).between(-90, 90) & F.col(longitude).between(-180, 180)
+    return F.expr(f"`{latitude}` BETWEEN -90 AND 90 AND `{longitude}` BETWEEN -180 AND 180")
 
 
 def weather_cell(latitude: str, longitude: str) -> dict[str, Column]:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.schemas import MONEY
+from orderloom.schemas import MONEY, Schema
 
 _FRACTION_BITS = 55
 _PART_BITS = 21
@@ -23,11 +23,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 
 
-def is_present(name: str, sql_type: str) -> Column:
-    """True unless the column is null or, for floating point, NaN."""
-    if sql_type in ("double", "float"):
-        return F.isnotnull(name) & ~F.isnan(name)
-    return F.isnotnull(name)
+def are_present(schema: Schema, *names: str) -> Column:
+    """True unless one of the named columns is null or, for floating point, NaN."""
+    floats = [name for name in names if schema[name] in ("double", "float")]
+    tests = [f"`{name}` IS NOT NULL" for name in names] + [f"NOT ISNAN(`{c}`)" for c in floats]
+    return F.expr(" AND ".join(tests))
 
 
 def nan_to_null(value: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.geo import valid_coordinates
-from orderloom.functions.numeric import all_of, is_present
+from orderloom.functions.numeric import are_present
 from orderloom.functions.text import fold_name
 from orderloom.operators.dedup import keep_first
 from orderloom.schemas import (
@@ -57,7 +57,7 @@ class CleaningRule:
 
     def is_complete(self) -> Column:
         """True for a row that has all required values."""
-        return all_of(is_present(name, self.schema[name]) for name in self.required)
+        return are_present(self.schema, *self.required)
 
     def is_usable(self) -> Column:
         """True for a complete and valid row; false or null for any other."""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numeric import is_present, nan_to_null
+from orderloom.functions.numeric import are_present, nan_to_null
 from orderloom.operators.joins import asof_join
+from orderloom.schemas import MARKET_CLOSES
 
 LOOK_BACK_DAYS = 90
 
@@ -13,7 +14,7 @@ def with_latest_close(
     rows: DataFrame, closes: DataFrame, look_back_days: int = LOOK_BACK_DAYS
 ) -> DataFrame:
     """Add ``trade_date`` and ``close_price`` of the last close known on ``purchase_date``."""
-    known = closes.where(is_present("close_price", "double")).select("trade_date", "close_price")
+    known = closes.select(*MARKET_CLOSES).where(are_present(MARKET_CLOSES, "close_price"))
     return asof_join(rows, "purchase_date", known, "trade_date", look_back_days)
 
 

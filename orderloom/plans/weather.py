@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numeric import all_of, is_present
-from orderloom.schemas import LATITUDE, LONGITUDE
+from orderloom.functions.numeric import are_present
+from orderloom.schemas import LATITUDE, LONGITUDE, WEATHER_DAYS
 
 MEASURES = ("mean_temp", "precipitation")
 LOCATION = ("zip", "latitude", "longitude")
@@ -12,7 +12,7 @@ LOCATION = ("zip", "latitude", "longitude")
 
 def complete_readings(weather: DataFrame) -> DataFrame:
     """The weather rows that have both measures."""
-    return weather.where(all_of(is_present(name, "double") for name in MEASURES))
+    return weather.where(are_present(WEATHER_DAYS, *MEASURES))
 
 
 def wanted_days(deliveries: DataFrame) -> DataFrame:

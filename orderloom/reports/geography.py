@@ -22,9 +22,7 @@ def revenue_rollup(located: DataFrame) -> DataFrame:
     )
     place = ("delivery_state", "delivery_city", "zip")
     return (
-        located.select(*place, "order_id", "seller_id", VALUE)
-        .toDF(*place, "order_id", "seller_id", VALUE)
-        .rollup(*place)
+        located.rollup(*place)
         .agg(
             level.alias("place_level"),
             money_sum(VALUE).alias("revenue"),

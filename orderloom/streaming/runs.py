@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.schemas import Schema, ddl
-from orderloom.session import default_settings
+from orderloom.session import temporary_settings
 from orderloom.sources.scratch import Scratch
 
 # State grows with the number of orders, so it is kept on disk and not on the executors' heaps.
@@ -27,11 +27,12 @@ def read_inbox(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what has arrived since the progress saved in ``checkpoint``, then return."""
-    settings = dict(_STREAM_DEFAULTS)
+    settings = {name: spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
     if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and the default number suits only a cluster.
+        # State partitions are never coalesced, and one machine gains nothing from more than
+        # one per core.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, settings):
+    with temporary_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 

@@ -1,11 +1,12 @@
 """The shared session and data folders."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from orderloom.session import build_session
+from orderloom.session import build_session, temporary_settings
 from tests.awkward import write_awkward_copy
 
 
@@ -29,19 +30,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""
-    changed = []
-
-    def change(values: dict[str, str]) -> None:
-        changed.extend((name, spark.conf.get(name, None)) for name in values)
-        for name, value in values.items():
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in reversed(changed):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as stack:
+        yield lambda values: stack.enter_context(temporary_settings(spark, values))
 
 
 @pytest.fixture(scope="session")
