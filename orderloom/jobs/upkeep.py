@@ -12,7 +12,7 @@ from orderloom.plans.flow import OrderFlow
 from orderloom.quality.keys import require_unique_keys
 from orderloom.schemas import PURCHASED, SERVING_KEY
 from orderloom.sources.partitioned import PartitionedTable
-from orderloom.sources.scratch import stage
+from orderloom.sources.scratch import Scratch, stage
 
 
 def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
@@ -29,11 +29,11 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     stored = table.read().select(*key, values.alias("stored"))
-    judged = updates.join(stored, key, "left").select(*table.schema, action.alias("merge_action"))
-    judged = stage(judged)
-    require_unique_keys(judged, key)
-    table.upsert(judged.where("merge_action != 'unchanged'"), key, may_move=True)
-    return judged.select(*key, "merge_action")
+    compared = updates.join(stored, key, "left")
+    changes = stage(compared.select(*table.schema, action.alias("merge_action")))
+    require_unique_keys(changes, key)
+    table.upsert(changes.where("merge_action != 'unchanged'"), key, may_move=True)
+    return changes.select(*key, "merge_action")
 
 
 def drift_by_partition(table: PartitionedTable, fresh: DataFrame) -> DataFrame:
@@ -67,8 +67,9 @@ def backfill(flow: OrderFlow, table: PartitionedTable, first: date, last: date)
     start, end = utc_midnight(first), utc_midnight(last + timedelta(days=1))
     purchased = to_instant(PURCHASED, flow.zone)
     orders = flow.orders.where((purchased >= start) & (purchased < end))
-    in_range = purchased_within(table.layout, start, end)
-    table.replace_where(in_range, flow.restricted_to(stage(orders)).serving)
+    with Scratch(table.spark, "backfill") as scratch:
+        recomputed = scratch.stage(flow.restricted_to(scratch.stage(orders)).serving)
+        table.replace_where(purchased_within(table.layout, start, end), recomputed)
 
 
 def retention_cutoff(as_of: date, years: int) -> date:

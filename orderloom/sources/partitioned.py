@@ -6,7 +6,6 @@ writer at a time.
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -43,18 +42,13 @@ class Layout:
     sort_by: tuple[str, ...] = ()
 
 
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the several actions of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table at ``path``. Writes take the ``schema`` columns; reads add the partition column."""
+    """A table at ``path``. Writes take the ``schema`` columns; reads add the partition column.
+
+    The methods that merge read their ``rows`` once to find the partitions and again to write
+    them, so stage rows that are costly to compute.
+    """
 
     spark: SparkSession
     path: str
@@ -89,10 +83,9 @@ class PartitionedTable:
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key their partition does not hold yet, rewriting no file."""
-        with persisted(self.placed(rows)) as new:
-            if touched := self._partitions_of(new):
-                stored = self.read().where(self._lies_in(touched))
-                self.append(new.join(stored, list(keys), "left_anti"))
+        if touched := self._partitions_of(self.placed(rows)):
+            stored = self.read().where(self._lies_in(touched))
+            self.append(rows.join(stored, list(keys), "left_anti"))
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], may_move: bool = False) -> None:
         """Let each row replace the stored row with its key, or insert it.
@@ -123,15 +116,13 @@ class PartitionedTable:
 
         ``leaving(stored, rows)`` picks stored rows whose partitions are rewritten as well.
         """
-        is_empty = not self._stored_partitions()
-        stored = self.read()
-        if is_empty:
-            self.replace_partitions(combine(stored, self.placed(rows)))
+        stored, new = self.read(), self.placed(rows)
+        if not self._stored_partitions():
+            self.replace_partitions(combine(stored, new))
             return
-        with persisted(self.placed(rows)) as new:
-            affected = new.unionByName(leaving(stored, new)) if leaving else new
-            if touched := self._partitions_of(affected):
-                self.rewrite(touched, combine(stored.where(self._lies_in(touched)), new))
+        affected = new.unionByName(leaving(stored, new)) if leaving else new
+        if touched := self._partitions_of(affected):
+            self.rewrite(touched, combine(stored.where(self._lies_in(touched)), new))
 
     def compact(self, small_file_bytes: int = 8 << 20) -> list[str]:
         """Rewrite, and return, the partitions with several files of small average size."""

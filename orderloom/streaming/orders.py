@@ -9,6 +9,7 @@ from orderloom.plans.cleaning import ORDER_RULE, is_delivered
 from orderloom.plans.flow import OrderFlow
 from orderloom.schemas import DELIVERED, LANDED_AT, PROMISED, PURCHASED, ROW_NO, SERVING_KEY
 from orderloom.sources.partitioned import Layout, PartitionedTable
+from orderloom.sources.scratch import Scratch
 from orderloom.streaming.arrivals import clean_stream
 from orderloom.streaming.runs import for_each_batch
 from orderloom.streaming.sinks import BatchLog, keep_appended, keep_upserted
@@ -29,7 +30,8 @@ def load_new_orders(
     table = serving_table(orders.sparkSession, path)
 
     def load(new_orders: DataFrame, _batch_no: int) -> None:
-        table.insert_missing(flow.restricted_to(new_orders).serving, SERVING_KEY)
+        with Scratch(table.spark, "load") as scratch:
+            table.insert_missing(scratch.stage(flow.restricted_to(new_orders).serving), SERVING_KEY)
 
     for_each_batch(clean_stream(orders, ORDER_RULE, *_ORDER_VALUES, PROMISED), checkpoint, load)
     return table

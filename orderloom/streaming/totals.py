@@ -19,6 +19,7 @@ from orderloom.schemas import (
     SERVING_KEY,
 )
 from orderloom.sources.partitioned import Layout, PartitionedTable
+from orderloom.sources.scratch import Scratch
 from orderloom.streaming.arrivals import clean_stream, first_arrivals
 from orderloom.streaming.runs import for_each_batch
 from orderloom.streaming.sinks import BatchLog
@@ -57,7 +58,9 @@ def keep_seller_totals(
         changed = new_rows.select("order_id").distinct()
         known = lookup_join(history.read(), changed, "order_id", "left_semi")
         is_order = F.isnull("order_item_id")
-        table.upsert(seller_totals(known.where(is_order), known.where(~is_order)), SERVING_KEY)
+        with Scratch(spark, "totals") as scratch:
+            totals = seller_totals(known.where(is_order), known.where(~is_order))
+            table.upsert(scratch.stage(totals), SERVING_KEY)
 
     for_each_batch(first_arrivals(both, ITEM_RULE.key), f"{checkpoint}/stream", update)
     return table

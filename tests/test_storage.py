@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_files_are_sorted_by_the_layout_also_after_a_rewrite(spark, tmp_path):
+    layout = Layout("month", "day", month_of, sort_by=("value",))
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, layout)
+    rows = spark.range(500).selectExpr("STRING(id) key", "DATE '2020-01-01' day", "HASH(id) value")
+    for write in (table.append, lambda changed: table.upsert(changed, ["key"])):
+        write(rows)
+        (path,) = data_files(tmp_path)
+        values = pq.read_table(path)["value"].to_pylist()
+        assert len(values) == 500 and values == sorted(values)
+
+
 def test_replacing_partitions_leaves_the_others_untouched(spark, table):
     january = data_files(f"{table.path}/month=2020-01")
     table.replace_partitions(frame(spark, SCHEMA, [("d", "2020-02-01", 4)]))
