@@ -20,7 +20,7 @@ from orderloom.jobs.weather_fetch import WeatherFetcher
 from orderloom.plans.enrichment import DELIVERY_COLUMNS, enrich_from_archives
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.market import with_carried_close, with_latest_close
-from orderloom.schemas import ENRICHED, ORDERS, RAW_INPUTS
+from orderloom.schemas import ENRICHED, ORDERS, RAW_INPUTS, TABLES
 from orderloom.session import build_session
 from orderloom.sources.csv_files import read_drop_lines
 from orderloom.sources.database import Database
@@ -29,10 +29,20 @@ from orderloom.sources.partitioned import PartitionedTable
 from orderloom.sources.scratch import stage
 from orderloom.sources.tables import Tables
 from orderloom.sources.weather_providers import LiveWeather
-from orderloom.streaming.orders import load_new_orders
+from orderloom.streaming import dimensions, matches, orders, totals
 from orderloom.streaming.runs import read_inbox
 
 _CLOSE_RULES = {"carried": with_carried_close, "latest": with_latest_close}
+_FOLLOWED = {
+    "delivered-orders": (orders.emit_delivered_orders, ["raw_orders"]),
+    "order-status": (orders.track_statuses, ["raw_orders"]),
+    "feed-quality": (orders.monitor_feed, ["raw_orders"]),
+    "seller-totals": (totals.keep_seller_totals, ["raw_orders", "raw_order_items"]),
+    "daily-revenue": (totals.keep_daily_revenue, ["raw_order_items"]),
+    "item-matches": (matches.emit_matches, ["raw_order_items", "raw_orders"]),
+    "zip-centroids": (dimensions.keep_centroids, ["raw_geolocation"]),
+    "weather-cache": (dimensions.keep_weather_cache, ["weather_replies"]),
+}
 _PATHS = {
     "data-dir": "folder of input tables, each <name>.parquet",
     "archives": "folder with market_closes.parquet and weather_days.parquet",
@@ -44,6 +54,7 @@ _PATHS = {
     "config": "JSON file with the settings of the load",
     "folder": "where the job keeps its work between runs",
     "inbox": "folder in which Parquet files of orders arrive",
+    "inboxes": "folder with an inbox of Parquet files per input table, named after it",
     "checkpoint": "where the stream saves its progress",
 }
 
@@ -98,7 +109,21 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _load_new_orders(spark: SparkSession, args: Namespace) -> None:
     """Add the orders that have arrived since the last run to the serving table."""
     flow = OrderFlow.read(spark, args.data_dir)
-    load_new_orders(read_inbox(spark, args.inbox, ORDERS), flow, args.table, args.checkpoint)
+    orders.load_new_orders(read_inbox(spark, args.inbox, ORDERS), flow, args.table, args.checkpoint)
+
+
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Bring an incrementally kept table up to date with its inboxes."""
+    job, feeds = _FOLLOWED[args.job]
+    streams = [read_inbox(spark, f"{args.inboxes}/{name}", TABLES[name]) for name in feeds]
+    job(*streams, args.output, args.checkpoint)
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Upsert the serving rows of the input tables into the serving table."""
+    updates = OrderFlow.read(spark, args.data_dir).serving
+    actions = upkeep.merge_updates(_table(spark, args.table, args), updates)
+    actions.groupBy("merge_action").count().show()
 
 
 def _staged_run(spark: SparkSession, args: Namespace) -> None:
@@ -169,6 +194,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load", _load, "config")
     command("load-new-orders", _load_new_orders, "inbox", "data-dir", "table", "checkpoint")
+    follow = command("follow", _follow, "inboxes", "output", "checkpoint")
+    follow.add_argument("job", choices=_FOLLOWED)
     command("staged-run", _staged_run, "data-dir", "folder")
 
     backfill = command("backfill", _backfill, "data-dir", "table")
@@ -181,7 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--url", required=True, help="JDBC URL")
     database.add_argument("--name", default=database_load.DEFAULT_TABLE, help="table to fill")
     database.add_argument("--batch-size", type=int, default=Database.batch_size)
-    for options in (backfill, archive, database, command("compact", _compact, "table")):
+    merge = command("merge", _merge, "data-dir", "table")
+    compact = command("compact", _compact, "table")
+    for options in (backfill, archive, database, merge, compact):
         options.add_argument("--grain", choices=GRAINS, default="month")
 
     sample = command("sample", _sample, "data-dir", "output")

@@ -1,124 +1,123 @@
 """Groups of sellers tied together by shared orders.
 
-Two sellers are linked if both have items in at least two of the same orders. Sellers are
-paired only within narrow orders, which costs a bounded number of pairs per row. The sellers
-of wide orders are instead gathered into cohorts that take part in the very same wide orders,
-and links are established between whole cohorts. Both ways are exact.
+Two sellers are linked if both have items in at least two of the same orders. Pairing the
+sellers of a huge order would be quadratic, so links are found between cohorts, level by level.
+At first each seller is a cohort of its own. A level pairs cohorts only within the narrow
+orders, those with few cohorts, and is then done with these orders. Cohorts that attend the very
+same remaining orders merge, which makes those orders narrow in turn: the sellers of a few huge
+orders end up as a few cohorts. No link is lost or counted twice.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import with_components
-from orderloom.operators.dedup import keep_first
+from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup_join, with_group_summary
-from orderloom.sources.scratch import stage
+from orderloom.sources.scratch import Scratch
 
-NARROW_ORDER_SELLERS = 32
+# The most cohorts that a narrow order has at the first level, and how that grows per level.
+NARROW_ORDER = 32
+_WIDENING = 4
 
 
-def group_sellers(items: DataFrame, narrow_sellers: int = NARROW_ORDER_SELLERS) -> DataFrame:
+def group_sellers(items: DataFrame, narrow: int = NARROW_ORDER) -> DataFrame:
     """Each seller with its group's ``group_id`` and ``group_size``, and its ``linked_sellers``."""
-    members = stage(items.select("order_id", "seller_id").distinct())
-    widths = members.groupBy("order_id").agg(F.count("*").alias("width")).where("width > 1")
-    shared = stage(lookup_join(members, widths, "order_id"))
-    is_narrow = F.col("width") <= narrow_sellers
-    pairs = _pairs_in_orders(shared.where(is_narrow), "seller_id").where("low != high")
-    meetings = pairs.groupBy("low", "high").agg(F.count("*").alias("narrow_orders"))
-
-    wide = shared.where(~is_narrow)
-    if wide.isEmpty():
-        edges = stage(meetings.where("narrow_orders >= 2").select("low", "high"))
-        partners = _partners_in(edges)
-    else:
-        edges, partners = _link_through_cohorts(meetings, wide)
-
-    sellers = (
-        members.select("seller_id", F.lit(0).alias("partners"))
-        .unionByName(partners)
-        .groupBy("seller_id")
-        .agg(F.sum("partners").alias("linked_sellers"))
+    with Scratch(items.sparkSession, "sellers") as scratch:
+        members = scratch.stage(items.select("order_id", "seller_id").distinct())
+        # A cohort is named after its smallest seller.
+        cohort_of = members.selectExpr("seller_id", "seller_id AS cohort").distinct()
+        attendance = members.selectExpr("order_id", "seller_id AS cohort", "1L AS size")
+        edges, partners = [], [cohort_of.selectExpr("seller_id", "0 AS partners")]
+        while True:
+            attendance = scratch.stage(_with_width(attendance))
+            meetings = _meetings(attendance.where(F.col("width") <= narrow))
+            wide = attendance.where(F.col("width") > narrow)
+            is_last_level = wide.isEmpty()
+            if is_last_level:
+                links = scratch.stage(meetings.where("narrow_orders >= 2"))
+            else:
+                mergers = scratch.stage(_mergers(wide))
+                attendance = _merged_attendance(wide, mergers)
+                links = scratch.stage(_links_of_this_level(meetings, mergers, attendance))
+
+            linked = lookup_join(cohort_of, _partners_per_cohort(links), "cohort")
+            partners.append(linked.select("seller_id", "partners"))
+            edges += [links.select("a", "b"), linked.selectExpr("seller_id AS a", "cohort AS b")]
+            if is_last_level:
+                break
+            moved = lookup_join(cohort_of, mergers, "cohort")
+            cohort_of = moved.selectExpr("seller_id", "merged AS cohort")
+            narrow *= _WIDENING
+
+        sellers = union_all(partners).groupBy("seller_id").agg(F.sum("partners").alias("partners"))
+        grouped = with_components(sellers, "seller_id", union_all(edges).where("a != b"))
+    summary = F.min("seller_id").alias("group_id"), F.count("*").alias("group_size")
+    return with_group_summary(grouped, ["component"], *summary).selectExpr(
+        "seller_id", "group_id", "group_size", "partners AS linked_sellers"
     )
-    return with_group_summary(
-        with_components(sellers, "seller_id", edges),
-        ["component"],
-        F.min("seller_id").alias("group_id"),
-        F.count("*").alias("group_size"),
-    ).select("seller_id", "group_id", "group_size", "linked_sellers")
 
 
-def _pairs_in_orders(members: DataFrame, member: str) -> DataFrame:
-    low, high = (members.select("order_id", F.col(member).alias(end)) for end in ("low", "high"))
-    return low.join(high, "order_id").where("low <= high").select("low", "high")
-
+def _with_width(attendance: DataFrame) -> DataFrame:
+    """Add each order's number of cohorts, leaving out the orders of a single seller."""
+    orders = attendance.groupBy("order_id").agg(
+        F.count("*").alias("width"), F.sum("size").alias("sellers")
+    )
+    return lookup_join(attendance, orders.where("sellers > 1").drop("sellers"), "order_id")
 
-def _partners_in(links: DataFrame) -> DataFrame:
-    return links.selectExpr("EXPLODE(ARRAY(low, high)) AS seller_id", "1 AS partners")
 
+def _meetings(narrow: DataFrame) -> DataFrame:
+    """How many narrow orders cohorts ``a`` and ``b`` share. One of several sellers meets itself."""
+    a, b = (narrow.selectExpr("order_id", f"cohort AS {x}", f"size AS {x}_size") for x in "ab")
+    return (
+        a.join(b, "order_id")
+        .where("a < b OR (a = b AND a_size > 1)")
+        .groupBy("a", "a_size", "b", "b_size")
+        .agg(F.count("*").alias("narrow_orders"))
+    )
 
-def _cohorts(wide: DataFrame) -> DataFrame:
-    """Each seller's ``cohort``, told by a 128-bit hash of its set of wide orders.
 
-    Cohorts sort by their number of orders, so the lower of two is the cheaper one to walk.
-    """
-    order_sets = wide.groupBy("seller_id").agg(
+def _mergers(wide: DataFrame) -> DataFrame:
+    """The ``merged`` cohort of each cohort, told by a 128-bit hash of its set of wide orders."""
+    order_sets = wide.groupBy("cohort", "size").agg(
         F.count("*").alias("orders"),
         *[F.bit_xor(F.xxhash64(F.lit(seed), "order_id")).alias(f"hash_{seed}") for seed in (1, 2)],
     )
-    cohort = F.expr("STRUCT(orders, MIN(seller_id) AS leader, COUNT(*) AS size) AS cohort")
-    grouped = with_group_summary(order_sets, ["orders", "hash_1", "hash_2"], cohort)
-    return grouped.select("seller_id", "cohort")
-
-
-def _wide_orders_shared(attendance: DataFrame, also_for: DataFrame) -> DataFrame:
-    """The ``wide_orders`` in common for all cohort pairs with two or more, and for ``also_for``.
-
-    Of two shared orders, the narrower one is the widest of neither cohort. So no pair is
-    formed within a cohort's widest order, and a single huge order forms none at all.
-    """
-    widest = keep_first(attendance, ["cohort"], F.desc("width"), "order_id")
-    lesser = attendance.join(widest, ["cohort", "order_id"], "left_anti")
-    return (
-        _pairs_in_orders(lesser, "cohort")
-        .union(also_for)
+    merged = F.min("cohort").alias("merged"), F.sum("size").alias("merged_size")
+    alike = with_group_summary(order_sets, ["orders", "hash_1", "hash_2"], *merged)
+    return alike.select("cohort", "orders", "merged", "merged_size")
+
+
+def _merged_attendance(wide: DataFrame, mergers: DataFrame) -> DataFrame:
+    namesakes = lookup_join(wide, mergers.where("cohort = merged"), "cohort")
+    return namesakes.selectExpr("order_id", "cohort", "merged_size AS size")
+
+
+def _links_of_this_level(meetings: DataFrame, mergers: DataFrame, rest: DataFrame) -> DataFrame:
+    """The meetings that make a link, except where the remaining orders make it on their own."""
+    for end in "ab":
+        merged = mergers.selectExpr(f"cohort AS {end}", f"STRUCT(orders, merged) AS {end}_merged")
+        meetings = lookup_join(meetings, merged, end, "left")
+    # The orders of the cohort that has fewer are looked up among those of the other.
+    ends = F.sort_array(F.array("a_merged", "b_merged"))
+    meetings = meetings.withColumns({"fewer": ends[0]["merged"], "more": ends[1]["merged"]})
+    pair = ["fewer", "more"]
+    overlaps = (
+        meetings.select(*pair)
         .distinct()
-        .join(attendance.selectExpr("cohort AS low", "order_id"), "low")
-        .join(attendance.selectExpr("cohort AS high", "order_id"), ["high", "order_id"])
-        .groupBy("low", "high")
+        .join(rest.selectExpr("cohort AS fewer", "order_id"), "fewer")
+        .join(rest.selectExpr("cohort AS more", "order_id"), ["more", "order_id"])
+        .groupBy(*pair)
         .agg(F.count("*").alias("wide_orders"))
     )
-
-
-def _link_through_cohorts(meetings: DataFrame, wide: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges that connect all linked sellers, and counts that sum to each seller's partners."""
-    cohorts = stage(_cohorts(wide))
-    attendance = wide.join(cohorts.where("seller_id = cohort.leader"), "seller_id")
-    meetings = stage(
-        meetings.toDF("a", "b", "narrow_orders")
-        .join(cohorts.toDF("a", "cohort_a"), "a", "left")
-        .join(cohorts.toDF("b", "cohort_b"), "b", "left")
-        .withColumn("ends", F.sort_array(F.array("cohort_a", "cohort_b")))
-        .selectExpr("a", "b", "narrow_orders", "ends[0] AS low", "ends[1] AS high")
-    )
-    overlaps = stage(_wide_orders_shared(attendance, meetings.select("low", "high")))
-
-    seller_links = (
-        meetings.join(overlaps, ["low", "high"], "left")
+    return (
+        lookup_join(meetings, overlaps, pair, "left")
         .fillna(0, ["wide_orders"])
         .where("wide_orders < 2 AND wide_orders + narrow_orders >= 2")
-        .selectExpr("a AS low", "b AS high")
     )
-    cohort_links = overlaps.where("wide_orders >= 2")
-    # A cohort that is linked to itself gives each of its sellers all the others.
-    reach = (
-        cohort_links.selectExpr(
-            "STACK(2, low, high.size, high, IF(low = high, -1, low.size)) AS (cohort, partners)"
-        )
-        .groupBy("cohort")
-        .agg(F.sum("partners").alias("partners"))
-    )
-    reaching = lookup_join(cohorts, reach, "cohort")
-    edges = seller_links.union(cohort_links.select("low.leader", "high.leader")).union(
-        reaching.select("seller_id", "cohort.leader")
-    )
-    return edges, _partners_in(seller_links).union(reaching.select("seller_id", "partners"))
+
+
+def _partners_per_cohort(links: DataFrame) -> DataFrame:
+    """How many sellers the links give each seller of a cohort; a link to itself, all others."""
+    both_ways = "STACK(2, a, b_size, b, IF(a = b, -1, a_size)) AS (cohort, partners)"
+    return links.selectExpr(both_ways).groupBy("cohort").agg(F.sum("partners").alias("partners"))

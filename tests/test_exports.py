@@ -134,17 +134,20 @@ def test_a_run_stopped_in_every_stage_never_redoes_a_finished_one(spark, tmp_pat
     assert run.final_table().count() == 2
 
 
-def test_the_serving_table_commands(spark, tmp_path):
+def test_the_table_commands(spark, tmp_path):
     shop = write_shop(tmp_path / "data", [order("a")], [item("a")])
-    inbox = tmp_path / "inbox"
+    inbox = tmp_path / "raw_orders"
     Tables(spark, shop)["raw_orders"].write.parquet(str(inbox))
     data, table = f"--data-dir={shop}", f"--table={tmp_path}/table"
     main(["load-new-orders", data, table, f"--inbox={inbox}", f"--checkpoint={tmp_path}/state"])
     main(["backfill", data, table, "--first=2018-03-01", "--last=2018-03-31"])
+    main(["merge", data, table])
     main(["compact", table])
     main(["archive", table, f"--archive={tmp_path}/old", "--as-of=2020-01-01", "--years=1"])
-    counts = [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("table", "old")]
-    assert counts == [0, 1]
+    followed = [f"--output={tmp_path}/status", f"--checkpoint={tmp_path}/status state"]
+    main(["follow", "order-status", f"--inboxes={tmp_path}", *followed])
+    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("table", "old", "status")]
+    assert [rows.count() for rows in stored] == [0, 1, 1]
 
 
 def test_listing_and_running_named_queries(spark, tiny_dir, tmp_path, capsys):

@@ -91,6 +91,14 @@ def test_seller_groups_are_exact_wherever_wide_orders_begin(spark, narrow_seller
     )
 
 
+def test_huge_orders_link_their_sellers_without_pairing_them(spark):
+    sellers = spark.range(60_000).selectExpr("id", "LPAD(id, 5, '0') AS seller_id")
+    orders = "EXPLODE(ARRAY('huge', 'as huge', 'row ' || id DIV 40)) AS order_id"
+    groups = group_sellers(sellers.selectExpr("seller_id", orders))
+    alike = groups.groupBy("group_id", "group_size", "linked_sellers").count()
+    assert rows_of(alike) == [("00000", 60_000, 59_999, 60_000)]
+
+
 def test_spelling_groups_agree_with_comparing_all_names(spark):
     def one_edit_apart(short: str, long: str) -> bool:
         if len(short) == len(long):
