@@ -112,8 +112,9 @@ def resume_stopped_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_serving_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched rows in the serving types, with the reason why any cannot be loaded."""
     scratch = Scratch(spark, "conform")
+    enriched = OrderFlow.read(spark, data_dir).without_repeats().enriched
     accepted, rejected = split_by_conformance(
-        OrderFlow.read(spark, data_dir).enriched, scratch.path("accepted"), scratch.path("rejected")
+        enriched, scratch.path("accepted"), scratch.path("rejected")
     )
     both = accepted.unionByName(rejected, allowMissingColumns=True)
     return both.select(*SERVING, "reject_reason")

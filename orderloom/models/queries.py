@@ -32,7 +32,7 @@ def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map squares with many deliveries, joined into contiguous hotspots."""
-    return zones.hotspots(OrderFlow.read(spark, data_dir).located)
+    return zones.hotspots(OrderFlow.read(spark, data_dir).without_repeats().located)
 
 
 def seller_groups(spark: SparkSession, data_dir: str) -> DataFrame:

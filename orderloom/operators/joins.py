@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_LANES = 1000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "inner"
@@ -23,6 +25,35 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, lane_rows: int = 1000, max_keys: int = 1000
+) -> DataFrame:
+    """An inner ``lookup_join`` in which the lookup, too, may repeat one key very often.
+
+    Copies of a row compress so well that adaptive execution, which goes by bytes, overlooks
+    them. So the rows of the lookup's most frequent keys are dealt to lanes, and their partners
+    go to every lane. Only ``max_keys`` keys are salted, which bounds the broadcast; any other
+    key holds under 1 / ``max_keys`` of the lookup and is joined whole in a single lane.
+    """
+    hot = F.broadcast(
+        lookup.groupBy(key)
+        .count()
+        .where(f"count > {lane_rows}")
+        .orderBy(F.desc("count"), key)
+        .limit(max_keys)
+        .selectExpr(key, f"INT(LEAST(CEIL(count / {lane_rows}), {_MAX_LANES})) AS _lanes")
+    )
+    # Sorting makes a repeated task deal its rows as the lost one did.
+    ordered = lookup.sortWithinPartitions(*lookup.columns)
+    dealt = ordered.withColumn("_salt", F.monotonically_increasing_id()).join(hot, key, "left")
+    sent = rows.join(hot, key, "left")
+    return lookup_join(
+        sent.selectExpr(*rows.columns, "EXPLODE(SEQUENCE(1, COALESCE(_lanes, 1))) AS _lane"),
+        dealt.selectExpr(*lookup.columns, "1 + PMOD(_salt, COALESCE(_lanes, 1)) AS _lane"),
+        [key, "_lane"],
+    ).drop("_lane")
+
+
 def with_group_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add aggregates of each row's group, without gathering the group as a window would."""
     return lookup_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)

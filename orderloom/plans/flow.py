@@ -55,6 +55,12 @@ class OrderFlow:
         restricted.centroids = self.centroids
         return restricted
 
+    def without_repeats(self) -> "OrderFlow":
+        """The flow with each customer address once, for results in which repeats collapse."""
+        once = OrderFlow(self.tables, self.zone, self.day_zone)
+        once.located = locate(self.totals, self.customers, self.centroids, repeats=False)
+        return once
+
     @cached_property
     def orders(self) -> DataFrame:
         """The first complete delivered row of each order."""
@@ -107,5 +113,5 @@ class OrderFlow:
 
     @cached_property
     def serving(self) -> DataFrame:
-        """The enriched rows that fit the serving table, in its types."""
-        return serving_rows(self.enriched)
+        """The enriched rows that fit the serving table, in its types, built from ``totals``."""
+        return serving_rows(self.without_repeats().enriched)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import money_sum
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, salted_join
 from orderloom.schemas import (
     CUSTOMER_ZIP,
     DELIVERED,
@@ -37,10 +37,13 @@ def seller_totals(orders: DataFrame, items: DataFrame, *item_aggregates: Column)
     return lookup_join(shares, with_customer, "order_id")
 
 
-def locate(rows: DataFrame, customers: DataFrame, centroids: DataFrame) -> DataFrame:
+def locate(
+    rows: DataFrame, customers: DataFrame, centroids: DataFrame, repeats: bool = True
+) -> DataFrame:
     """Place rows at their customer's zip, once per customer row whose zip has a centroid.
 
-    Adds ``zip``, the delivery coordinates, ``delivery_city`` and ``delivery_state``.
+    Adds ``zip``, the delivery coordinates, ``delivery_city`` and ``delivery_state``. Without
+    ``repeats``, copies of a customer row count once.
     """
     addresses = customers.selectExpr("customer_id", f"{CUSTOMER_ZIP} AS zip")
     places = centroids.selectExpr(
@@ -50,4 +53,8 @@ def locate(rows: DataFrame, customers: DataFrame, centroids: DataFrame) -> DataF
         "geolocation_city AS delivery_city",
         "geolocation_state AS delivery_state",
     )
-    return lookup_join(lookup_join(rows, addresses, "customer_id"), places, "zip")
+    if repeats:
+        addressed = salted_join(rows, addresses, "customer_id")
+    else:
+        addressed = lookup_join(rows, addresses.distinct(), "customer_id")
+    return lookup_join(addressed, places, "zip")

@@ -50,11 +50,11 @@ def weather_demand(orders: DataFrame, customers: DataFrame) -> DataFrame:
     The running figures merge the monthly sketches, in a window over one row per month.
     """
     months = (
-        orders.join(customers, "customer_id")
+        lookup_join(orders, customers.groupBy("customer_id", CUSTOMER_ZIP).count(), "customer_id")
         .withColumn("day", F.to_date(DELIVERED))
         .groupBy(month_of(PURCHASED).alias("purchase_month"))
         .agg(
-            F.count("*").alias("lookups"),
+            F.sum("count").alias("lookups"),
             distinct_sketch(CUSTOMER_ZIP).alias("zips"),
             distinct_sketch(CUSTOMER_ZIP, "day").alias("zip_days"),
         )

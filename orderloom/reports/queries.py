@@ -60,7 +60,7 @@ def delivery_time_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def transit_rain_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rain at each order's destination over its whole time in transit."""
     flow = OrderFlow.read(spark, data_dir)
-    return weather.rain_in_transit(flow.located, flow.tables["weather_days"])
+    return weather.rain_in_transit(flow.without_repeats().located, flow.tables["weather_days"])
 
 
 def approx_seller_reach(spark: SparkSession, data_dir: str) -> DataFrame:

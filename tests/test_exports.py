@@ -68,6 +68,7 @@ def test_the_export_under_both_close_rules(tmp_path, export_command, caplog):
     assert exported_lines(tmp_path / "the export") == expected_export(saturday_close=2110.0)
     assert "raw_orders: 4 rows read, 2 kept" in caplog.text
     assert "raw_sellers: 2 rows read, 1 kept" in caplog.text
+    assert "raw_customers: 1 rows read, 1 kept" in caplog.text
     assert expected_export(2110.0)[1] in caplog.text
 
     main([*export_command, "--close-rule=latest"])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import with_components
-from orderloom.operators.joins import asof_join, lookup_join
+from orderloom.operators.joins import asof_join, lookup_join, salted_join
 from orderloom.operators.least_squares import fit_per_group
 from orderloom.operators.ordered import aggregate_with_quantiles, with_running_total
 from orderloom.operators.sketches import distinct_sketch, frequent_values
@@ -26,6 +26,14 @@ def test_lookup_join_equals_a_plain_join(spark, how):
     assert_same_rows(lookup_join(rows, lookup, "k", how), rows.join(lookup, "k", how))
 
 
+@pytest.mark.parametrize(("lane_rows", "max_keys"), [(1, 10), (3, 1), (1000, 10)])
+def test_a_salted_join_equals_a_plain_join(spark, lane_rows, max_keys):
+    rows = frame(spark, {"k": "string", "n": "int"}, zip(["a", "a", "b", None, "x"], range(5)))
+    copies = [("a", 7)] * 7 + [("a", None)] * 3 + [("b", 8)] * 6 + [(None, 9)] * 5
+    lookup = frame(spark, {"k": "string", "v": "int"}, copies)
+    assert_same_rows(salted_join(rows, lookup, "k", lane_rows, max_keys), rows.join(lookup, "k"))
+
+
 def test_asof_join_looks_back_and_no_further_than_allowed(spark):
     days = [date(2020, 1, 1) + timedelta(n) for n in range(130)]
     series = {days[3]: 1.0, days[4]: 2.0, days[120]: 3.0}

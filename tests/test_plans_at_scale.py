@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.joins import lookup_join, salted_join
 from orderloom.plans.places import centroids_of
 from orderloom.plans.totals import locate
 from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP
@@ -49,6 +49,14 @@ def test_a_hot_customer_and_its_zip_are_split(spark, settings, hot_rows):
     assert final_plan(locate(hot_rows, customers, centroids_of(points))).count("skew=true") == 2
 
 
+def test_many_copies_of_a_lookup_row_are_joined_in_many_tasks(spark, settings):
+    settings({**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    copies = spark.range(100_000).selectExpr("id DIV 100000 AS id")
+    joined = salted_join(spark.range(5), copies, "id")
+    per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 25_000
+
+
 def test_a_lookup_is_broadcast_once_it_is_measured_to_be_small(settings, hot_rows):
     settings({**AS_IF_LARGE, "spark.sql.adaptive.autoBroadcastJoinThreshold": "100k"})
     few = hot_rows.groupBy("customer_id").agg(F.min("payload").alias("least")).where("least < '01'")
