@@ -223,8 +223,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Cluster settings come from ``spark-submit`` or ``spark-defaults.conf``."""
     args = _parser().parse_args(argv)
     if args.run is None:
-        for name, query in QUERIES.items():
-            print(f"{name:30} {query.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:30} {QUERIES[name].__doc__.splitlines()[0]}" for name in QUERIES))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
