@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import lookup_join
-from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP, RAW_INPUTS
+from orderloom.operators.joins import lookup_join, salted_join
+from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP, RAW_INPUTS, ROW_NO
 from orderloom.session import map_concurrently
 from orderloom.sources.tables import Tables
 
@@ -26,6 +26,13 @@ def is_chosen(share: float, seed: int) -> Column:
     return F.isnotnull("order_id") & (uniform <= share)
 
 
+def _rows_with(table: DataFrame, distinct_keys: DataFrame, key: str) -> DataFrame:
+    """Only a table without row numbers can hold exact copies, which need salting."""
+    if ROW_NO in table.columns:
+        return lookup_join(table, distinct_keys, key, "left_semi")
+    return salted_join(distinct_keys, table, key)
+
+
 def write_sample(tables: Tables, folder: str, share: float = 0.05, seed: int = 0) -> Tables:
     """Write the raw rows of the chosen orders, dirt included, as a new data folder."""
 
@@ -36,7 +43,7 @@ def write_sample(tables: Tables, folder: str, share: float = 0.05, seed: int = 0
         write(previous, tables[previous].where(is_chosen(share, seed)))
         for name, key, mention in _CHAINS[previous]:
             mentioned = sample[previous].select(F.col(mention).alias(key)).distinct()
-            write(name, lookup_join(tables[name], mentioned, key, "left_semi"))
+            write(name, _rows_with(tables[name], mentioned, key))
             previous = name
 
     sample = Tables(tables.spark, folder)

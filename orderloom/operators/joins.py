@@ -1,4 +1,4 @@
-"""Joins against derived tables: lookups, group summaries and as-of matches."""
+"""Joins that hold up under hot keys: lookups, group summaries and as-of matches."""
 
 from collections.abc import Sequence
 
