@@ -5,22 +5,15 @@ removes a constant share of the nodes whatever the graph's shape, so even a long
 a logarithmic number of steps, each on a smaller table than the last.
 """
 
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import Scratch, stage
 
-# A contracted graph of at most this many edges, a few megabytes, is finished in one task.
-REMAINDER_EDGES = 200_000
 
-
-def with_components(
-    nodes: DataFrame, node: str, edges: DataFrame, remainder_edges: int = REMAINDER_EDGES
-) -> DataFrame:
+def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, equal for the nodes that a chain of two-column ``edges`` connects."""
     with Scratch(nodes.sparkSession, "components") as scratch:
         edges = scratch.stage(edges.toDF("a", "b"))
@@ -28,11 +21,8 @@ def with_components(
         for seed in count():
             steps.append(scratch.stage(_choose_labels(edges, seed)))
             edges = scratch.stage(_contract(edges, steps[-1]))
-            remaining = edges.count()
-            if remaining <= remainder_edges:
+            if edges.isEmpty():
                 break
-        if remaining:
-            steps.append(edges.coalesce(1).mapInArrow(_label_remainder, steps[-1].schema))
         labels = steps.pop()
         for earlier in reversed(steps):
             labels = _relabel(earlier, "label", labels)
@@ -60,19 +50,3 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     moved = _relabel(_relabel(edges, "a", labels), "b", labels)
     return moved.where("a != b").selectExpr("LEAST(a, b) AS a", "GREATEST(a, b) AS b").distinct()
-
-
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
-
-    def root_of(node):
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    edges = pa.Table.from_batches(batches)
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        parents[root_of(a)] = root_of(b)
-    columns = {"node": list(parents), "label": [root_of(node) for node in parents]}
-    yield pa.record_batch({name: pa.array(ids, edges["a"].type) for name, ids in columns.items()})

@@ -82,14 +82,12 @@ def test_quantiles_are_exact_for_groups_that_span_slices(spark, settings):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("remainder_edges", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_random_edges(spark, remainder_edges):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     generator = random.Random(5)
     edges = [(n, n + 1) for n in range(150)] + [(200, n) for n in range(200, 260)] * 2
     edges += [tuple(generator.sample(range(300, 400), 2)) for _ in range(55)]
-    labelled = with_components(
-        spark.range(420), "id", frame(spark, {"x": "bigint", "y": "bigint"}, edges), remainder_edges
-    )
+    links = frame(spark, {"x": "bigint", "y": "bigint"}, edges)
+    labelled = with_components(spark.range(420), "id", links)
     found = labelled.groupBy("component").agg(F.sort_array(F.collect_list("id"))).drop("component")
     assert_same_rows(found, [(sorted(nodes),) for nodes in connected_sets(range(420), edges)])
 
