@@ -46,9 +46,9 @@ class BatchEncoder:
         data = np.frombuffer(b"".join(each_text), np.uint8)
         text_edges = np.cumsum([0, *map(len, each_text)])
         is_cut = np.zeros(len(data) + 1, bool)
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[gaps[self._starts_word[data[gaps + 1]]]] = True
         is_cut[text_edges] = True
+        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        is_cut[gaps[self._starts_word[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
