@@ -1,7 +1,7 @@
 """A logistic classifier for the faults of a text, such as junk or abuse.
 
 It sees the *shape* of the whole text (which characters, how long and how repetitive its words and
-lines are) and how often it uses *marker* words: words that the labelled texts tie to a fault.
+lines are) and how often it uses *markers*: word stems that the labelled texts tie to a fault.
 Every measure is cut into steps at its quantiles, so that a fault may lie at either extreme.
 """
 
@@ -23,7 +23,7 @@ _SYMBOLS = b"!#$%&*+/<=>@[\\]^_`{|}~"
 _BYTE_CLASSES = [_LETTERS, _LETTERS.upper(), _DIGITS, _PUNCTUATION, _SYMBOLS, b"\n"]
 
 _MAX_MARKERS = 2000
-_LONGEST_MARKER = 40
+_STEM_BYTES = 5
 _MARKER_DEVIATIONS = 2.0
 _STEPS = 12
 _RIDGE = 1.0
@@ -70,7 +70,7 @@ class FaultModel:
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """One model and one set of marker words per fault."""
+    """One model and one set of markers per fault."""
 
     markers: dict[str, frozenset[bytes]]
     models: dict[str, FaultModel]
@@ -84,7 +84,7 @@ class TextClassifier:
 def train_text_classifier(examples: DataFrame, faults: Sequence[str]) -> TextClassifier:
     """Fit to a bounded table of binary ``text`` and ``labels``: per fault true, false or null.
 
-    Words are counted on the cluster; about a dozen numbers per example and fault are collected.
+    Stems are counted on the cluster; about a dozen numbers per example and fault are collected.
     """
     markers = [_find_markers(examples, number) for number in range(len(faults))]
 
@@ -122,25 +122,25 @@ def measure(text: bytes, markers: Sequence[frozenset[bytes]]) -> np.ndarray:
         sum(map(eq, words, words[1:])) / n_words,
         sum(map(len, set(lines))) / n_bytes,
     ]
-    used = [[counts[word] for word in counts.keys() & own] for own in markers]
+    used = [[n for word, n in counts.items() if word[:_STEM_BYTES] in own] for own in markers]
     return np.array([[*shape, len(found), sum(found), sum(found) / n_words] for found in used])
 
 
 def _find_markers(examples: DataFrame, fault: int) -> frozenset[bytes]:
-    """The words whose texts have the fault more often than not, beyond chance."""
+    """The stems whose words stand in a faulty text more often than not, beyond chance."""
 
-    def words_of(rows: Iterator[tuple]) -> Iterator[tuple]:
+    def stems_of(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text, label in rows:
-            yield [word for word in set(_bare_words(text)) if len(word) <= _LONGEST_MARKER], label
+            yield [word[:_STEM_BYTES] for word in set(_bare_words(text))], label
 
     labelled = examples.select("text", F.col("labels")[fault].alias("label")).dropna()
     found = (
-        map_rows(labelled, words_of, "words array<binary>, label boolean")
-        .select(F.explode("words").alias("word"), "label")
-        .groupBy("word")
+        map_rows(labelled, stems_of, "stems array<binary>, label boolean")
+        .select(F.explode("stems").alias("stem"), "label")
+        .groupBy("stem")
         .agg(F.expr("(2 * COUNT_IF(label) - COUNT(*)) / SQRT(COUNT(*)) AS deviations"))
         .where(F.col("deviations") >= _MARKER_DEVIATIONS)
-        .orderBy(F.desc("deviations"), "word")
+        .orderBy(F.desc("deviations"), "stem")
         .limit(_MAX_MARKERS)
     )
-    return frozenset(bytes(row.word) for row in found.collect())
+    return frozenset(bytes(row.stem) for row in found.collect())
