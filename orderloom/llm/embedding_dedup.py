@@ -86,8 +86,12 @@ def link_near_vectors(
         )
         linked = stage(linked)
     left_out = vectors.where(group.isNull() | F.col("vec_id").isNull() | ~is_usable())
-    alone = left_out.selectExpr("BIGINT(vec_id)", "0L", "BIGINT(vec_id)")
-    return linked.union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
+    alone = left_out.selectExpr("BIGINT(vec_id) AS vec_id", "0L AS n_links")
+    return (
+        linked.unionByName(alone, allowMissingColumns=True)
+        .withColumn("component_id", F.coalesce("component_id", "vec_id"))
+        .withColumn("kept", F.expr("vec_id <=> component_id"))
+    )
 
 
 def _with_codes(nodes: DataFrame, settings: LinkSettings) -> DataFrame:
