@@ -24,6 +24,7 @@ from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import accumulate, chain, groupby
 from operator import itemgetter
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -268,14 +269,19 @@ def _hashes(keys: list[Key]) -> np.ndarray:
     return np.array([[_hash(key, seed) for key in keys] for seed in seeds], np.uint64)
 
 
-def _open_file(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_input_file(path)
+def _locate(path: str) -> tuple[FileSystem, str]:
+    """Spark takes the characters of a path literally, where PyArrow expects a quoted URI."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, safe=":/@"))
 
 
-def _create_file(uri: str) -> pa.NativeFile:
-    file_system, path = FileSystem.from_uri(uri)
-    return file_system.open_output_stream(path)
+def _open_file(path: str) -> pa.NativeFile:
+    file_system, location = _locate(path)
+    return file_system.open_input_file(location)
+
+
+def _create_file(path: str) -> pa.NativeFile:
+    file_system, location = _locate(path)
+    return file_system.open_output_stream(location)
 
 
 def _read_array(
