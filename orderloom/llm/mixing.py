@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import document_key, repeat_documents, word_count
-from orderloom.llm.execution import workspace
+from orderloom.llm.execution import partitions_for, workspace
 from orderloom.operators.joins import lookup_join, with_group_summary
 from orderloom.operators.ordered import with_running_total
-from orderloom.sources.scratch import Scratch, stage
+from orderloom.sources.scratch import stage
 
 # Adds a ``weight`` to a table with one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -28,6 +28,7 @@ Weighting = Callable[[DataFrame], DataFrame]
 _MAX_NEWTON_STEPS = 100
 _RELATIVE_TOLERANCE = 1e-6
 _PARTS_OF_A_COPY = 1 << 20
+_SUMMARY_ROWS_PER_TASK = 1_000_000
 
 
 def named_weights(weights: Mapping[str, float], otherwise: float = 0.0) -> Weighting:
@@ -95,12 +96,17 @@ def _plan(docs: DataFrame, weighting: Weighting, share: float, max_copies: int)
                 word_count().alias("size"),
             )
         )
-        histogram = scratch.stage(sizes.groupBy("origin", "size").agg(F.sum("size").alias("words")))
+        tasks = partitions_for(docs.sparkSession, sizes.count(), _SUMMARY_ROWS_PER_TASK)
+
+        def keep(summary: DataFrame) -> DataFrame:
+            return scratch.stage(summary.coalesce(tasks))
+
+        histogram = keep(sizes.groupBy("origin", "size").agg(F.sum("size").alias("words")))
         sources = histogram.groupBy("origin").agg(
             F.sum("words").alias("source_size"), F.min(F.nullifzero("size")).alias("shortest")
         )
-        sources = scratch.stage(weighting(sources.withColumn("source", F.col("origin.source"))))
-        tilts = _solve_dual(histogram, _with_targets(sources, share, max_copies), max_copies, scratch)
+        sources = keep(weighting(sources.withColumn("source", F.col("origin.source"))))
+        tilts = _solve_dual(histogram, _with_targets(sources, share, max_copies), max_copies, keep)
         rated = lookup_join(sizes, tilts, "origin").withColumn("rate", _rate(max_copies))
         rated = scratch.stage(rated.select(*sizes.columns, "source_size", "target", "rate"))
         return stage(_with_copies(rated))
@@ -133,7 +139,10 @@ def _rate(max_copies: int) -> Column:
 
 
 def _solve_dual(
-    histogram: DataFrame, sources: DataFrame, max_copies: int, scratch: Scratch
+    histogram: DataFrame,
+    sources: DataFrame,
+    max_copies: int,
+    keep: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Each source's ``tilt``, by Newton steps that are kept inside a shrinking bracket."""
     # At this tilt the shortest document has the mean rate, and all others are beyond it.
@@ -148,7 +157,7 @@ def _solve_dual(
         F.greatest(2 * extreme, F.lit(0.0)).alias("high"),
     )
     for _ in range(_MAX_NEWTON_STEPS):
-        stepped = scratch.stage(_newton_step(histogram, state, max_copies))
+        stepped = keep(_newton_step(histogram, state, max_copies))
         state = stepped.drop("solved")
         if stepped.where("NOT solved").isEmpty():
             return state
