@@ -12,16 +12,21 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import Scratch, stage
 
+_EDGES_PER_TASK = 500_000
+
 
 def with_components(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, equal for the nodes that a chain of two-column ``edges`` connects."""
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
     with Scratch(nodes.sparkSession, "components") as scratch:
         edges = scratch.stage(edges.toDF("a", "b"))
-        steps = []
+        steps, remaining = [], edges.count()
         for seed in count():
-            steps.append(scratch.stage(_choose_labels(edges, seed)))
-            edges = scratch.stage(_contract(edges, steps[-1]))
-            if edges.isEmpty():
+            # The graph shrinks fast, and its last steps should not pay for the first one's tasks.
+            tasks = max(remaining // _EDGES_PER_TASK, cores)
+            steps.append(scratch.stage(_choose_labels(edges, seed).coalesce(tasks)))
+            edges = scratch.stage(_contract(edges, steps[-1]).coalesce(tasks))
+            if not (remaining := edges.count()):
                 break
         labels = steps.pop()
         for earlier in reversed(steps):
