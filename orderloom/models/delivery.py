@@ -2,26 +2,25 @@
 
 Each seller's part of an order is a leg. A linear model estimates a leg's days from distance,
 promise and season, and the seller's own record corrects it. An order takes as long as its
-slowest leg. Only orders delivered before the cutoff teach the models anything.
+slowest leg. Only orders delivered before the cutoff teach the models anything. A parcel that was
+lost for months says little about the next one, so the loss is a robust one.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import wall_days_between
 from orderloom.functions.numeric import clamp
-from orderloom.models.learning import linear_estimate, logistic_estimate, with_key_effect
+from orderloom.models.learning import logistic_estimate, quartiles, robust_estimate, with_key_effect
 from orderloom.models.routes import with_distance
 from orderloom.plans.flow import OrderFlow
 from orderloom.schemas import DELIVERED, PROMISED, PURCHASED
 from orderloom.sources.scratch import stage
 
-# A parcel that was lost for months says little about the next one, so its weight is limited.
-_LONGEST_TYPICAL_DAYS = 30.0
-_LARGEST_TYPICAL_ERROR = 4.0
-_LONGEST_PROMISE_DAYS = 90
+# Tukey's far fences lie this many interquartile ranges beyond the quartiles.
+_FENCE_RANGES = 3
 _SELLER_PRIOR_ROWS = 2
 
 _FEATURES = {
@@ -33,30 +32,39 @@ _FEATURES = {
     "season_sin": "SIN(DAYOFYEAR(purchase_date) * 2 * PI() / 365.25)",
     "season_cos": "COS(DAYOFYEAR(purchase_date) * 2 * PI() / 365.25)",
 }
+_DISTANCE = ("km", "km_unknown")
 _ORDER_FACTS = ("purchase_date", "delivery_date", "promised_days", "actual_days", "was_late")
 
 
 def _legs(flow: OrderFlow) -> DataFrame:
-    promised_days = clamp(F.datediff(PROMISED, F.to_date(PURCHASED)), 0, _LONGEST_PROMISE_DAYS)
     legs = flow.totals.where(f"{DELIVERED} >= {PURCHASED}").withColumns(
         {
             "purchase_date": F.to_date(PURCHASED),
             "delivery_date": F.to_date(DELIVERED),
-            "promised_days": F.when(F.isnotnull(PROMISED), promised_days),
+            "promised_days": F.datediff(PROMISED, F.to_date(PURCHASED)),
             "actual_days": wall_days_between(PURCHASED, DELIVERED),
             "was_late": F.to_date(DELIVERED) > F.col(PROMISED),
         }
     )
-    features = [f"{value} AS {name}" for name, value in _FEATURES.items()]
-    return with_distance(legs, flow).selectExpr("order_id", "seller_id", *_ORDER_FACTS, *features)
+    return with_distance(legs, flow).select("order_id", "seller_id", *_ORDER_FACTS, *_DISTANCE)
+
+
+def _with_features(legs: DataFrame, is_training: Column) -> DataFrame:
+    """A mistyped promise would tilt the whole fit, so it counts as at the training rows' fence."""
+    promise = F.col("promised_days")
+    low, _, high = quartiles(legs.where(is_training), promise)
+    margin = _FENCE_RANGES * max(high - low, 1)
+    fenced = F.when(promise.isNotNull(), clamp(promise, low - margin, high + margin))
+    features = {name: F.expr(value) for name, value in _FEATURES.items()}
+    return legs.withColumn("promised_days", fenced).withColumns(features)
 
 
 def _orders_with_estimate(flow: OrderFlow, cutoff: date) -> DataFrame:
-    legs = stage(_legs(flow))
-    training = legs.where(F.col("delivery_date") < cutoff)
-    typical_days = F.least("actual_days", F.lit(_LONGEST_TYPICAL_DAYS))
-    estimate = linear_estimate(training, list(_FEATURES), typical_days)
-    error = clamp(F.col("actual_days") - estimate, -_LARGEST_TYPICAL_ERROR, _LARGEST_TYPICAL_ERROR)
+    is_training = F.col("delivery_date") < cutoff
+    legs = _with_features(stage(_legs(flow)), is_training)
+    training = legs.where(is_training)
+    estimate, reach = robust_estimate(training, list(_FEATURES), F.col("actual_days"))
+    error = clamp(F.col("actual_days") - estimate, -reach, reach)
     return (
         with_key_effect(legs, training, "seller_id", error, _SELLER_PRIOR_ROWS)
         .groupBy("order_id", *_ORDER_FACTS)

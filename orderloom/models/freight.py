@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import clamp
-from orderloom.models.learning import linear_estimate, with_key_effect
+from orderloom.models.learning import linear_estimate, logistic_estimate, with_key_effect
 from orderloom.models.routes import with_distance
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.joins import lookup_join
@@ -30,9 +30,10 @@ _FEATURES = {
 def estimate_freight(flow: OrderFlow, cutoff: datetime) -> DataFrame:
     """``predicted_freight`` for the items without freight and those landed from ``cutoff`` on.
 
-    The other items teach the model. Price, distance and a product's bulk multiply, so it is
-    linear in the logarithm of freight. Free shipping is an offer and not a cost, so those
-    items are not learned from. An order in any status tells the customer.
+    All other items teach a model of two parts: whether an item ships for free, and what it costs
+    otherwise. Price, distance and a product's bulk multiply, so the cost is linear in logarithms.
+    An item that more likely than not ships for free gets 0, which has the least absolute error.
+    An order in any status tells the customer.
     """
     with_buyer = flow.tables["raw_orders"].where("order_id IS NOT NULL AND customer_id IS NOT NULL")
     buyers = keep_first(with_buyer, ["order_id"], ROW_NO).select("order_id", "customer_id")
@@ -44,10 +45,14 @@ def estimate_freight(flow: OrderFlow, cutoff: datetime) -> DataFrame:
         .withColumn("is_known", is_known)
         .selectExpr(*line, "product_id", "is_known", *features)
     )
-    training = items.where("is_known AND freight_value > 0")
-    log_freight = F.log1p("freight_value")
-    estimate = linear_estimate(training, list(_FEATURES), log_freight)
-    others, residual = items.where("NOT is_known"), log_freight - estimate
-    corrected = with_key_effect(others, training, "product_id", residual, _PRODUCT_PRIOR_ROWS)
-    predicted = F.expm1(clamp(estimate + F.col("effect"), 0.0, _LARGEST_LOG_FREIGHT))
+    training, others = items.where("is_known"), items.where("NOT is_known")
+    is_free = F.col("freight_value") <= 0
+    chance_of_free = logistic_estimate(training, list(_FEATURES), is_free)
+
+    charged, log_freight = training.where(~is_free), F.log1p("freight_value")
+    estimate = linear_estimate(charged, list(_FEATURES), log_freight)
+    residual = log_freight - estimate
+    corrected = with_key_effect(others, charged, "product_id", residual, _PRODUCT_PRIOR_ROWS)
+    cost = F.expm1(clamp(estimate + F.col("effect"), 0.0, _LARGEST_LOG_FREIGHT))
+    predicted = F.when(chance_of_free > 0.5, 0.0).otherwise(cost)
     return corrected.select(*line, predicted.alias("predicted_freight"))

@@ -12,11 +12,17 @@ from orderloom.operators.joins import lookup_join
 
 # Just enough to keep constant or redundant features from breaking a fit.
 _RIDGE = 1e-4
+# Huber's usual 1.345 standard deviations, in median absolute residuals.
+_HUBER_REACH = 2.0
+_REWEIGHTINGS = 2
 
 
-def _fitted_score(estimator, training: DataFrame, features: Sequence[str], label: Column) -> Column:
+def _fitted_score(
+    estimator, training: DataFrame, features: Sequence[str], label: Column, *weight: Column
+) -> Column:
     vector = array_to_vector(F.array(*features).cast("array<double>"))
-    examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
+    label = label.cast("double").alias("label")
+    examples = training.select(vector.alias("features"), label, *weight)
     if examples.isEmpty():
         return F.lit(0.0)
     model = estimator.fit(examples)
@@ -30,6 +36,31 @@ def linear_estimate(training: DataFrame, features: Sequence[str], label: Column)
     return _fitted_score(estimator, training, features, label)
 
 
+def robust_estimate(
+    training: DataFrame, features: Sequence[str], label: Column
+) -> tuple[Column, float]:
+    """The linear estimate of a label under Huber's loss, and where that loss turns linear.
+
+    Starting from the median, rows are reweighted by how far their residual exceeds what is usual
+    among the training rows. So the fit follows any shift or scale of the label.
+    """
+    estimator = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    low, median, high = quartiles(training, label)
+    estimate, usual_residual = F.lit(median), (high - low) / 2
+    for _ in range(_REWEIGHTINGS):
+        reach = _HUBER_REACH * usual_residual or 1.0
+        weight = reach / F.greatest(F.abs(label - estimate), F.lit(reach))
+        estimate = _fitted_score(estimator, training, features, label, weight.alias("weight"))
+        _, usual_residual, _ = quartiles(training, F.abs(label - estimate))
+    return estimate, _HUBER_REACH * usual_residual
+
+
+def quartiles(training: DataFrame, value: Column) -> list[float]:
+    """The three quartiles of a value, from a sketch of all rows; zeros without any."""
+    sketched = F.percentile_approx(value.cast("double"), [0.25, 0.5, 0.75])
+    return training.agg(sketched).first()[0] or [0.0] * 3
+
+
 def logistic_estimate(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """The probability that a label is true; one half without training rows."""
     estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4)
