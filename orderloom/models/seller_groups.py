@@ -6,6 +6,9 @@ At first each seller is a cohort of its own. A level pairs cohorts only within t
 orders, those with few cohorts, and is then done with these orders. Cohorts that attend the very
 same remaining orders merge, which makes those orders narrow in turn: the sellers of a few huge
 orders end up as a few cohorts. No link is lost or counted twice.
+
+Where cohorts do not merge, exact partner counts need the pairs after all. An order's cohorts are
+then paired block by block, in many tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +22,7 @@ from orderloom.sources.scratch import Scratch
 # The most cohorts that a narrow order has at the first level, and how that grows per level.
 NARROW_ORDER = 32
 _WIDENING = 4
+_BLOCK_COHORTS = 128
 
 
 def group_sellers(items: DataFrame, narrow: int = NARROW_ORDER) -> DataFrame:
@@ -31,9 +35,13 @@ def group_sellers(items: DataFrame, narrow: int = NARROW_ORDER) -> DataFrame:
         edges, partners = [], [cohort_of.selectExpr("seller_id", "0 AS partners")]
         while True:
             attendance = scratch.stage(_with_width(attendance))
+            narrowest, widest = attendance.agg(F.min("width"), F.max("width")).fillna(0).first()
+            # Cohorts that have just merged cannot merge again until some order is done with.
+            while edges and narrow < narrowest:
+                narrow *= _WIDENING
             meetings = _meetings(attendance.where(F.col("width") <= narrow))
             wide = attendance.where(F.col("width") > narrow)
-            is_last_level = wide.isEmpty()
+            is_last_level = widest <= narrow
             if is_last_level:
                 links = scratch.stage(meetings.where("narrow_orders >= 2"))
             else:
@@ -66,15 +74,30 @@ def _with_width(attendance: DataFrame) -> DataFrame:
     return lookup_join(attendance, orders.where("sellers > 1").drop("sellers"), "order_id")
 
 
+def cohort_pairs(attendance: DataFrame) -> DataFrame:
+    """Each pair of cohorts ``a`` and ``b`` of an order; one of several sellers meets itself."""
+    spark = attendance.sparkSession
+    blocks = F.ceil(F.col("width") / _BLOCK_COHORTS)
+    tile = ["order_id", "a_block", "b_block"]
+    # A stated number, since adaptive execution would size the tasks by their small input.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def side(own: str, other: str) -> DataFrame:
+        return attendance.select(
+            "order_id",
+            F.col("cohort").alias(own),
+            F.col("size").alias(f"{own}_size"),
+            F.pmod(F.xxhash64("cohort"), blocks).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), blocks - 1)).alias(f"{other}_block"),
+        ).repartition(tasks, *tile)
+
+    return side("a", "b").join(side("b", "a"), tile).where("a < b OR (a = b AND a_size > 1)")
+
+
 def _meetings(narrow: DataFrame) -> DataFrame:
-    """How many narrow orders cohorts ``a`` and ``b`` share. One of several sellers meets itself."""
-    a, b = (narrow.selectExpr("order_id", f"cohort AS {x}", f"size AS {x}_size") for x in "ab")
-    return (
-        a.join(b, "order_id")
-        .where("a < b OR (a = b AND a_size > 1)")
-        .groupBy("a", "a_size", "b", "b_size")
-        .agg(F.count("*").alias("narrow_orders"))
-    )
+    """How many narrow orders cohorts ``a`` and ``b`` share."""
+    pairs = cohort_pairs(narrow).groupBy("a", "a_size", "b", "b_size")
+    return pairs.agg(F.count("*").alias("narrow_orders"))
 
 
 def _mergers(wide: DataFrame) -> DataFrame:
