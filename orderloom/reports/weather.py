@@ -16,18 +16,23 @@ MILD_CELSIUS, HOT_CELSIUS = 18, 26
 _BIN_DAYS = 16
 
 
-def delivery_time_by_band(enriched: DataFrame) -> DataFrame:
-    """Mean, median and 90th percentile of delivery time per band of rain and temperature."""
+def banded_delivery_times(enriched: DataFrame, *keep: str) -> DataFrame:
+    """The weather bands and ``days`` of the rows that were not delivered before their purchase."""
     rain, temperature = F.col(RAIN), F.col(TEMPERATURE)
     rain_band = F.when(rain < RAINY_MM, "dry").when(rain < HEAVY_RAIN_MM, "light")
     temp_band = F.when(temperature < MILD_CELSIUS, "cool").when(temperature < HOT_CELSIUS, "mild")
-    banded = enriched.select(
+    return enriched.select(
+        *keep,
         rain_band.otherwise("heavy").alias("rain_band"),
         temp_band.otherwise("hot").alias("temp_band"),
         elapsed_days(PURCHASED, DELIVERED).alias("days"),
-    )
+    ).where("days >= 0")
+
+
+def delivery_time_by_band(enriched: DataFrame) -> DataFrame:
+    """Mean, median and 90th percentile of delivery time per band of rain and temperature."""
     return aggregate_with_quantiles(
-        banded.where("days >= 0"),
+        banded_delivery_times(enriched),
         ["rain_band", "temp_band"],
         "days",
         {"median_days": 0.5, "p90_days": 0.9},
@@ -44,7 +49,8 @@ def rain_in_transit(located: DataFrame, archive: DataFrame) -> DataFrame:
     """Per order and delivery zip, the believable rain there from purchase through delivery.
 
     The range join is an equi-join on the cell and a bin of days, so an order is compared with
-    a few weeks of readings and not with its cell's whole history.
+    a few weeks of readings and not with its cell's whole history. Bins are made only where the
+    archive has readings, however far off a mistyped date lies.
     """
     transits = (
         located.withColumns(weather_cell(LATITUDE, LONGITUDE))
@@ -53,13 +59,16 @@ def rain_in_transit(located: DataFrame, archive: DataFrame) -> DataFrame:
         )
         .distinct()
     )
-    bins = F.when(F.expr("first <= last"), F.sequence(_bin_of("first"), _bin_of("last")))
     readings = archive.where(PLAUSIBLE[RAIN].allows("precipitation")).select(
         *[F.col(name).alias(f"reading_{name}") for name in CELL],
         _bin_of("weather_date").alias("reading_bin"),
         "weather_date",
         "precipitation",
     )
+    earliest, latest = readings.agg(F.min("reading_bin"), F.max("reading_bin")).fillna(0).first()
+    low = F.greatest(_bin_of("first"), F.lit(earliest))
+    high = F.least(_bin_of("last"), F.lit(latest))
+    bins = F.when(low <= high, F.sequence(low, high))
     on_the_way = F.expr(
         "cell_lat = reading_cell_lat AND cell_lon = reading_cell_lon AND bin = reading_bin"
         " AND weather_date BETWEEN first AND last"
