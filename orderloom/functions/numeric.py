@@ -45,18 +45,19 @@ def money_sum(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
 
 
-def coordinate_mean(name: str) -> Column:
+def coordinate_mean(name: str, repeats: str = "1") -> Column:
     """Aggregate: the mean of degrees, equal to the last bit however rows are partitioned.
 
     A floating-point sum depends on the order of its terms, so a centroid could move between
     runs, or after a lost executor, and land in another weather cell. Here each value, which
     must lie within 256 of zero, becomes a fixed-point integer that is summed exactly in three
-    parts. That leaves room for four trillion rows per group.
+    parts. That leaves room for four trillion rows per group, each counted ``repeats`` times.
     """
     units = f"BIGINT(`{name}` * POWER(2, {_FRACTION_BITS}))"
     mask = 2**_PART_BITS - 1
-    high = f"SUM(SHIFTRIGHT({units}, {2 * _PART_BITS}))"
-    middle = f"SUM(SHIFTRIGHT({units}, {_PART_BITS}) & {mask})"
-    low = f"SUM({units} & {mask})"
+    high = f"SUM(SHIFTRIGHT({units}, {2 * _PART_BITS}) * {repeats})"
+    middle = f"SUM((SHIFTRIGHT({units}, {_PART_BITS}) & {mask}) * {repeats})"
+    low = f"SUM(({units} & {mask}) * {repeats})"
     total = f"({high} * POWER(2, {_PART_BITS}) + {middle}) * POWER(2, {_PART_BITS}) + {low}"
-    return F.expr(f"TRY_DIVIDE(({total}) / POWER(2, {_FRACTION_BITS}), COUNT(`{name}`))")
+    rows = f"SUM(IF(`{name}` IS NULL, 0, {repeats}))"
+    return F.expr(f"TRY_DIVIDE(({total}) / POWER(2, {_FRACTION_BITS}), {rows})")

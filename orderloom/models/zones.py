@@ -1,6 +1,5 @@
 """Regions of the map: k-means zones of address points, and hotspots of deliveries."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from orderloom.functions.numeric import coordinate_mean
 from orderloom.operators.components import with_components
 from orderloom.operators.joins import with_group_summary
 from orderloom.schemas import LATITUDE, LONGITUDE
-from orderloom.sources.scratch import stage
+from orderloom.sources.scratch import Scratch, stage
 
 _ZONES_SCHEMA = pa.schema(
     {
@@ -24,41 +23,36 @@ _SQUARES_PER_DEGREE = 10
 _SQUARES_PER_ROW = 400 * _SQUARES_PER_DEGREE
 
 
-def _nearest_zone(centres: list[tuple[float, float]]) -> Column:
-    """The number, from 1, of the first centre at the least squared distance.
-
-    As a SQL expression this would compile to a method too long for the JVM to optimise.
-    """
-    centre_lats, centre_lons = np.array(centres).T
-
-    def nearest(latitudes: pa.Array, longitudes: pa.Array) -> pa.Array:
-        north = np.subtract.outer(latitudes.to_numpy(), centre_lats)
-        east = np.subtract.outer(longitudes.to_numpy(), centre_lons)
-        return pa.array((north**2 + east**2).argmin(axis=1) + 1)
-
-    return F.arrow_udf(nearest, "bigint")("latitude", "longitude")
+def nearest_zone(centres: list[tuple[float, float]]) -> Column:
+    """The number, from 1, of the first centre at the least squared distance."""
+    listed = ", ".join(f"STRUCT({lat!r}D AS lat, {lon!r}D AS lon)" for lat, lon in centres)
+    north, east = "(latitude - centre.lat)", "(longitude - centre.lon)"
+    choice = f"STRUCT({north} * {north} + {east} * {east} AS distance, place + 1 AS zone)"
+    return F.expr(f"ARRAY_MIN(TRANSFORM(ARRAY({listed}), (centre, place) -> {choice})).zone")
 
 
 def k_means_zones(positions: DataFrame, zones: int = 24, iterations: int = 10) -> DataFrame:
     """Lloyd's algorithm on all points, starting from the centroids of the busiest zips.
 
-    MLlib's k-means takes no starting centres and stops early. Here an iteration is one scan
-    with a map-side aggregation, and only the centres come back between iterations. A zone
-    without points keeps its centre.
+    MLlib's k-means takes no starting centres and stops early. Here the distinct points are staged
+    once with their counts, an iteration is one scan of them with a map-side aggregation, and only
+    the centres come back between iterations. A zone without points keeps its centre.
     """
     summary = [
-        F.count("*").alias("points"),
-        coordinate_mean("latitude").alias("lat"),
-        coordinate_mean("longitude").alias("lon"),
+        F.sum("count").alias("points"),
+        coordinate_mean("latitude", "count").alias("lat"),
+        coordinate_mean("longitude", "count").alias("lon"),
     ]
-    busiest = positions.groupBy("zip").agg(*summary).orderBy(F.desc("points"), "zip").take(zones)
-    centres = {number: (row.lat, row.lon) for number, row in enumerate(busiest, start=1)}
-    counts = {}
-    for _ in range(iterations if centres else 0):
-        zone = _nearest_zone(list(centres.values())).alias("zone")
-        members = positions.groupBy(zone).agg(*summary).collect()
-        centres.update({row.zone: (row.lat, row.lon) for row in members})
-        counts = {row.zone: row.points for row in members}
+    with Scratch(positions.sparkSession, "zones") as scratch:
+        points = scratch.stage(positions.groupBy("zip", "latitude", "longitude").count())
+        busiest = points.groupBy("zip").agg(*summary).orderBy(F.desc("points"), "zip").take(zones)
+        centres = {number: (row.lat, row.lon) for number, row in enumerate(busiest, start=1)}
+        counts = {}
+        for _ in range(iterations if centres else 0):
+            zone = nearest_zone(list(centres.values())).alias("zone")
+            members = points.groupBy(zone).agg(*summary).collect()
+            centres.update({row.zone: (row.lat, row.lon) for row in members})
+            counts = {row.zone: row.points for row in members}
     result = [
         dict(zip(_ZONES_SCHEMA.names, (number, counts.get(number, 0), *centre)))
         for number, centre in centres.items()
