@@ -133,7 +133,7 @@ def impute_missing_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_missing_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weather for the delivery days that the archive lacks, from the nearest cell."""
     flow = OrderFlow.read(spark, data_dir)
-    wanted = weather.wanted_days(flow.deliveries)
+    wanted = weather.wanted_days(flow.without_repeats().deliveries)
     return imputation.borrow_missing_weather(wanted, flow.tables["weather_days"])
 
 

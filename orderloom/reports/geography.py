@@ -1,6 +1,6 @@
 """Revenue and shipments by place."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import wall_days_between
@@ -10,10 +10,15 @@ from orderloom.operators.joins import lookup_join
 from orderloom.operators.ordered import aggregate_with_quantiles
 from orderloom.plans.places import seller_places
 from orderloom.schemas import DELIVERED, LATITUDE, LONGITUDE, MONEY, PURCHASED, VALUE
+from orderloom.sources.scratch import stage
 
 
 def revenue_rollup(located: DataFrame) -> DataFrame:
-    """Revenue and distinct orders and sellers per zip, city and state, and in all."""
+    """Revenue and distinct orders and sellers per zip, city and state, and in all.
+
+    Two distinct counts in one rollup would copy each row twelve times. So orders and sellers are
+    each reduced to one row per zip first, and rolled up on their own.
+    """
     level = (
         F.when(F.grouping("delivery_state") == 1, "all")
         .when(F.grouping("delivery_city") == 1, "state")
@@ -21,15 +26,22 @@ def revenue_rollup(located: DataFrame) -> DataFrame:
         .otherwise("zip")
     )
     place = ("delivery_state", "delivery_city", "zip")
+    shares = stage(located.select(*place, "order_id", "seller_id", VALUE))
+
+    def rolled_up(key: str, *totals: Column) -> DataFrame:
+        per_zip = shares.groupBy(*place, key).agg(F.sum(VALUE).alias(VALUE))
+        return per_zip.rollup(*place).agg(level.alias("place_level"), *totals)
+
+    revenue = F.sum(VALUE).alias("revenue")
+    orders = rolled_up("order_id", revenue, F.count_distinct("order_id").alias("order_count"))
+    sellers = rolled_up("seller_id", F.count_distinct("seller_id").alias("seller_count"))
     return (
-        located.rollup(*place)
+        orders.unionByName(sellers, allowMissingColumns=True)
+        .groupBy("place_level", *place)
         .agg(
-            level.alias("place_level"),
-            money_sum(VALUE).alias("revenue"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("seller_id").alias("seller_count"),
+            money_sum("revenue").alias("revenue"),
+            *[F.max(name).alias(name) for name in ("order_count", "seller_count")],
         )
-        .select("place_level", *place, "revenue", "order_count", "seller_count")
     )
 
 

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
+from orderloom.models.seller_groups import cohort_pairs
+from orderloom.models.zones import nearest_zone
 from orderloom.operators.joins import lookup_join, salted_join
 from orderloom.plans.places import centroids_of
 from orderloom.plans.totals import locate
 from orderloom.schemas import CUSTOMER_ZIP, POINT_ZIP
-from tests.helpers import final_plan
+from tests.awkward import item, order, write_shop
+from tests.helpers import final_plan, rows_of
 
 # Thresholds scaled down, so that a few thousand rows are planned like a few billion.
 AS_IF_LARGE = {
@@ -77,3 +80,33 @@ def test_enrichment_stays_in_the_jvm_and_forces_only_the_calendar_broadcast(
     assert plan.count("BroadcastExchange") == 1
     assert "EqualTo(order_status,delivered)" in plan
     assert not re.search("geolocation_city|landed_at|order_estimated_delivery_date", plan)
+
+
+def test_the_pairs_of_one_wide_order_are_made_in_many_tasks(spark):
+    attendance = spark.range(1500).selectExpr("'o' order_id", "id cohort", "1 size", "1500 width")
+    pairs = cohort_pairs(attendance)
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500 * 1499 // 2 and max(per_task) < sum(per_task) / 4
+
+
+def test_a_far_off_delivery_makes_no_bins_outside_the_archive(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    shop = write_shop(tmp_path, [order("a", delivered="9999-12-31 10:00")], [item("a")])
+    result = QUERIES["transit_rain_exposure"](spark, shop)
+    assert result.collect()[0].transit_days == 2_915_306
+    node = result._jdf.queryExecution().executedPlan()
+    while node.nodeName() != "Generate":
+        node = node.children().head()
+    assert node.metrics().apply("numOutputRows").value() <= 2
+
+
+def test_zones_are_assigned_in_the_jvm(spark):
+    points = spark.range(3).selectExpr("DOUBLE(id) AS latitude", "0D AS longitude")
+    zones = points.select("latitude", nearest_zone([(2.0, 1e-9), (0.0, -1e-9)]))
+    assert not re.search("Python|Arrow", final_plan(zones))
+    assert rows_of(zones) == [(0.0, 2), (1.0, 1), (2.0, 1)]
+
+
+def test_the_rollup_copies_rows_for_its_levels_only(spark, tiny_dir):
+    plan = final_plan(QUERIES["revenue_by_place"](spark, tiny_dir))
+    assert plan.count("Expand") == 2 and "gid" not in plan
