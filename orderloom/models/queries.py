@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.functions.clock import utc_midnight
 from orderloom.functions.numeric import all_of
 from orderloom.models import anomalies, delivery, forecast, freight, medians, spellings, zones
+from orderloom.models.delivery_effects import seller_effects
 from orderloom.models.seller_groups import group_sellers
 from orderloom.operators.least_squares import fit_per_group
 from orderloom.plans.flow import OrderFlow
@@ -53,6 +54,11 @@ def order_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_per_group(rows, ["delivery_state"], VALUE, predictors).where("row_count >= 30")
 
 
+def seller_delivery_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each seller adds to a delivery, beyond what destination and weather explain."""
+    return seller_effects(OrderFlow.read(spark, data_dir).enriched)
+
+
 def predict_delivery_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and actual delivery days of the held-out orders."""
     return delivery.predict_days(OrderFlow.read(spark, data_dir), HOLDOUT_START)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.definitions import sql_for
-from orderloom.functions.clock import utc_midnight
+from orderloom.functions.clock import utc_midnight, wall_days_between
 from orderloom.models import delivery, forecast, freight, queries
 from orderloom.models.anomalies import unusual_orders
 from orderloom.models.medians import geometric_medians
@@ -179,6 +179,40 @@ def test_estimated_freight_beats_the_training_median(spark, awkward_dir):
     assert (result.predicted_freight - actual).abs().mean() <= 0.8 * (median - actual).abs().mean()
 
 
+def test_freight_is_learned_where_dear_items_ship_for_free(spark, data_dir):
+    flow, cutoff = OrderFlow.read(spark, data_dir), utc_midnight(queries.HOLDOUT_START)
+    offer = F.expr("IF(price >= 100, 0, freight_value)")
+    flow.items = flow.items.withColumn("freight_value", offer)
+    median = flow.items.where(F.col("landed_at") < cutoff).agg(F.median("freight_value")).first()[0]
+    ratio = f"AVG(ABS(predicted_freight - freight_value)) / AVG(ABS({median} - freight_value))"
+    assert freight.estimate_freight(flow, cutoff).selectExpr(ratio).first()[0] <= 0.8
+
+
+def test_delivery_days_are_learned_where_everything_takes_forty_days_longer(spark, data_dir):
+    flow, cutoff = OrderFlow.read(spark, data_dir), queries.HOLDOUT_START
+    later = F.expr(f"{DELIVERED} + INTERVAL 40 DAYS")
+    flow.totals = flow.totals.where(f"{DELIVERED} >= {PURCHASED}").withColumn(DELIVERED, later)
+    training = flow.totals.where(F.to_date(DELIVERED) < cutoff).dropDuplicates(["order_id"])
+    median = training.agg(F.median(wall_days_between(PURCHASED, DELIVERED))).first()[0]
+    ratio = f"AVG(ABS(predicted_days - actual_days)) / AVG(ABS({median} - actual_days))"
+    assert delivery.predict_days(flow, cutoff).selectExpr(ratio).first()[0] <= 0.85
+
+
+def test_seller_effects_agree_with_a_dense_ridge_regression(spark, awkward_dir):
+    rows = run_sql(awkward_dir, sql_for("enriched_shipments")).to_pandas()
+    rows["days"] = (rows[DELIVERED] - rows[PURCHASED]).dt.total_seconds() / 86_400
+    rows = rows[rows.days >= 0]
+    bands = 3 * np.digitize(rows[RAIN], [1, 10]) + np.digitize(rows[TEMPERATURE], [18, 26])
+    factors = [rows.seller_id.to_numpy(), (1000 * rows.cell_lat + rows.cell_lon).to_numpy(), bands]
+    design = np.hstack([values[:, None] == np.unique(values) for values in factors]).astype(float)
+    normal = design.T @ design + 5 * np.eye(design.shape[1])
+    effects = np.linalg.solve(normal, design.T @ (rows.days - rows.days.mean()))
+    sellers = rows.groupby("seller_id").days.agg(["size", "mean"])
+    result = queries.seller_delivery_effects(spark, awkward_dir)
+    assert_same_rows(result.drop("effect_days"), list(sellers.itertuples(name=None)))
+    assert [row[3] for row in rows_of(result)] == pytest.approx(effects[: len(sellers)], abs=0.002)
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     totals = run_sql(data_dir, sql_for("seller_order_totals")).to_pylist()
     weekly = Counter(
@@ -208,6 +242,8 @@ def test_held_out_outcomes_do_not_reach_the_predictions(spark, tiny_dir):
     altered.items = flow.items.withColumn("freight_value", F.col("freight_value") + surcharge)
     predictions = [delivery.predict_days(f, cutoff) for f in (flow, altered)]
     assert_same_rows(*[rows.drop("actual_days") for rows in predictions])
+    risks = [delivery.predict_lateness(f, cutoff) for f in (flow, altered)]
+    assert_same_rows(*[rows.drop("was_late") for rows in risks])
     estimates = [freight.estimate_freight(f, utc_midnight(cutoff)) for f in (flow, altered)]
     assert_same_rows(*[rows.drop("freight_value") for rows in estimates])
     histories = [flow.totals, flow.totals.where(F.to_date(PURCHASED) < cutoff)]
@@ -245,3 +281,11 @@ def test_unusual_rows_are_judged_by_their_own_peers(spark):
         ("2", "delivery_time"),
         ("4", "temperature,rain"),
     ]
+
+
+def test_reversed_deliveries_and_impossible_temperatures_are_flagged(spark, data_dir):
+    rows = run_sql(data_dir, sql_for("enriched_orders")).to_pandas()
+    planted = set(rows[(rows[DELIVERED] < rows[PURCHASED]) | (rows[TEMPERATURE] > 50)].order_id)
+    flagged = {row[0] for row in rows_of(queries.flag_unusual_orders(spark, data_dir))}
+    assert planted and planted <= flagged
+    assert len(flagged) < 0.05 * rows.order_id.nunique()
