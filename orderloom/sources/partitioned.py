@@ -42,6 +42,16 @@ class Layout:
     sort_by: tuple[str, ...] = ()
 
 
+def hash_buckets(key: str, buckets: int) -> Layout:
+    """Partitions by a hash of an id column, sorted by it. The column's name tells their number."""
+    return Layout(
+        f"{key.removesuffix('_id')}_bucket_of_{buckets}",
+        key,
+        lambda value: F.pmod(F.xxhash64(value), buckets).cast("string"),
+        (key,),
+    )
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A table at ``path``. Writes take the ``schema`` columns; reads add the partition column.
@@ -66,6 +76,12 @@ class PartitionedTable:
             rows = rows.where(~self._lies_in(partitions)).unionByName(rewritten)
         return rows
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of just the partitions in which ``rows`` would lie."""
+        partition = self.layout.partition_of(F.col(self.layout.source))
+        touched = self._partitions_of(rows.select(partition.alias(self.layout.column)))
+        return self.read().where(self._lies_in(touched))
+
     def placed(self, rows: DataFrame) -> DataFrame:
         """The ``schema`` columns of rows, with the partition that each belongs in."""
         partition = self.layout.partition_of(F.col(self.layout.source))
@@ -81,6 +97,14 @@ class PartitionedTable:
         self._prepare_for_writing()
         self._overwrite_partitions(self._arranged(rows))
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content. After a stop, run it again."""
+        was_new = not self._stored_partitions()
+        self.replace_partitions(rows)
+        if not was_new:
+            others = self.read().where(~self._lies_in(self._partitions_of(self.placed(rows))))
+            map_concurrently(self.spark, self._write_empty_partition, self._partitions_of(others))
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key their partition does not hold yet, rewriting no file."""
         if touched := self._partitions_of(self.placed(rows)):
@@ -120,7 +144,9 @@ class PartitionedTable:
         if not self._stored_partitions():
             self.replace_partitions(combine(stored, new))
             return
-        affected = new.unionByName(leaving(stored, new)) if leaving else new
+        affected = new.select(self.layout.column)
+        if leaving:
+            affected = affected.union(leaving(stored, new).select(self.layout.column))
         if touched := self._partitions_of(affected):
             self.rewrite(touched, combine(stored.where(self._lies_in(touched)), new))
 
@@ -179,8 +205,16 @@ class PartitionedTable:
         return placed.sortWithinPartitions(self.layout.column, *self.layout.sort_by)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and splits a large one among tasks."""
-        return self._sorted(self.placed(rows).hint("rebalance", self.layout.column))
+        """Give a small partition one file, and split a large one among tasks.
+
+        A sorted partition is split by ranges, so that a lookup can skip most of its files. A
+        hash of the whole row breaks ties, which spreads even a single hot value.
+        """
+        placed, layout = self.placed(rows), self.layout
+        if not layout.sort_by:
+            return self._sorted(placed.hint("rebalance", layout.column))
+        order = [layout.column, *layout.sort_by, F.xxhash64(*self.schema)]
+        return self._sorted(placed.repartitionByRange(*order))
 
     def _overwrite_partitions(self, placed: DataFrame) -> None:
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import month_of
-from orderloom.sources.partitioned import Layout, PartitionedTable
+from orderloom.sources.partitioned import Layout, PartitionedTable, hash_buckets
 from orderloom.sources.scratch import Scratch, shared_folder, stage
 from tests.helpers import data_files, frame
 
@@ -116,3 +116,14 @@ def test_a_table_is_not_opened_with_another_layout(spark, table):
         by_key.append(frame(spark, SCHEMA, ROWS))
     with pytest.raises(ValueError, match="not partitioned by initial"):
         by_key.read()
+
+
+def test_the_files_of_a_large_partition_hold_separate_key_ranges(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, hash_buckets("key", 1))
+    key = "IF(id % 3 = 0, 'hot', STRING(id)) AS key"
+    table.append(spark.range(9000).selectExpr(key, "DATE '2020-01-01' AS day", "INT(id) AS value"))
+    keys = [pq.read_table(path)["key"].to_pylist() for path in data_files(tmp_path)]
+    assert len(keys) == 8
+    assert sum(min(own) <= "4001" <= max(own) for own in keys) == 1
+    assert sum("hot" in own for own in keys) >= 3
