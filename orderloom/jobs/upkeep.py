@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.clock import to_instant, utc_midnight
+from orderloom.jobs.gate import GatedTable
 from orderloom.jobs.serving_table import purchased_before, purchased_within
 from orderloom.operators.frames import empty_frame
 from orderloom.plans.flow import OrderFlow
@@ -28,11 +29,18 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
         .when(F.col("stored") == values, "unchanged")
         .otherwise("updated")
     )
-    stored = table.read().select(*key, values.alias("stored"))
-    compared = updates.join(stored, key, "left")
-    changes = stage(compared.select(*table.schema, action.alias("merge_action")))
+    partition = table.layout.column
+    stored = table.read().select(*key, partition, values.alias("stored"))
+    compared = updates.select(*table.schema).join(stored, key, "left")
+    changes = stage(compared.select(*table.schema, partition, action.alias("merge_action")))
     require_unique_keys(changes, key)
-    table.upsert(changes.where("merge_action != 'unchanged'"), key, may_move=True)
+    changed = changes.where("merge_action != 'unchanged'")
+    # The comparison has told where each replaced row lies, so the table is not searched again.
+    table.merge(
+        changed,
+        combine=lambda old, new: old.join(new, key, "left_anti").unionByName(new),
+        leaving=lambda _old, _new: changed.where("merge_action = 'updated'"),
+    )
     return changes.select(*key, "merge_action")
 
 
@@ -57,7 +65,9 @@ def drift_by_partition(table: PartitionedTable, fresh: DataFrame) -> DataFrame:
     )
 
 
-def backfill(flow: OrderFlow, table: PartitionedTable, first: date, last: date) -> None:
+def backfill(
+    flow: OrderFlow, table: PartitionedTable | GatedTable, first: date, last: date
+) -> None:
     """Recompute the rows purchased on the UTC dates ``first`` through ``last``.
 
     The range applies after cleaning, so it never changes which copy of an order counts.
@@ -67,9 +77,13 @@ def backfill(flow: OrderFlow, table: PartitionedTable, first: date, last: date)
     start, end = utc_midnight(first), utc_midnight(last + timedelta(days=1))
     purchased = to_instant(PURCHASED, flow.zone)
     orders = flow.orders.where((purchased >= start) & (purchased < end))
-    with Scratch(table.spark, "backfill") as scratch:
-        recomputed = scratch.stage(flow.restricted_to(scratch.stage(orders)).serving)
-        table.replace_where(purchased_within(table.layout, start, end), recomputed)
+    with Scratch(orders.sparkSession, "backfill") as scratch:
+        in_range = flow.restricted_to(scratch.stage(orders))
+        if isinstance(table, GatedTable):
+            table.load(in_range, "backfill", clearing=(start, end))
+        else:
+            recomputed = scratch.stage(in_range.serving)
+            table.replace_where(purchased_within(table.layout, start, end), recomputed)
 
 
 def retention_cutoff(as_of: date, years: int) -> date:
@@ -86,8 +100,9 @@ def archive_expired(
     """Move the rows purchased more than ``years`` before ``as_of`` to the archive.
 
     The archive is completed first, and by key. A stop between the two steps leaves rows in
-    both tables, and the next run finishes the move without repeating any.
+    both tables, and the next run finishes the move without repeating any. A backfill can leave
+    an order and seller under two purchase times, so that time is part of the archive's key.
     """
     expired = purchased_before(main.layout, utc_midnight(retention_cutoff(as_of, years)))
-    archive.upsert(main.read().where(expired), SERVING_KEY, may_move=True)
+    archive.upsert(main.read().where(expired), [*SERVING_KEY, PURCHASED])
     main.replace_where(expired, empty_frame(main.spark, main.schema))
