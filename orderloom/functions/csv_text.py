@@ -44,6 +44,11 @@ _SPELLINGS = {
 }
 
 
+def has_open_quote(line: Column) -> Column:
+    """Whether a line's quoting is not complete in itself, so that its record may go on."""
+    return line.contains('"') & ~line.rlike(_RECORD)
+
+
 def split_record(record: Column) -> Column:
     """The unquoted fields of a record; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)

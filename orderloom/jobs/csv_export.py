@@ -8,6 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.clock import LOCAL_ZONE
 from orderloom.plans import csv_drop
 from orderloom.plans.cleaning import clean
 from orderloom.plans.enrichment import DELIVERY_COLUMNS, CloseRule
@@ -58,6 +59,7 @@ def export_from_csv(
     enrich: Callable[..., DataFrame],
     with_close: CloseRule = with_carried_close,
     multiline: bool = True,
+    zone: str = LOCAL_ZONE,
 ) -> None:
     """Clean five CSV inputs and write their enriched orders as CSV, sorted by order and seller.
 
@@ -67,6 +69,7 @@ def export_from_csv(
         enrich: ``enrich_from_archives`` or ``enrich_from_providers``, with its sources bound.
         with_close: the rule for purchase dates without trading.
         multiline: whether quoted input values may hold line breaks.
+        zone: the time zone of the orders' wall times.
     """
 
     def read_and_clean(name: str) -> tuple[_Counted, _Counted]:
@@ -77,7 +80,7 @@ def export_from_csv(
     with _logging_failure("CSV export"), Scratch(spark, "export") as scratch:
         inputs = dict(zip(RAW_INPUTS, map_concurrently(spark, read_and_clean, RAW_INPUTS)))
         cleaned = {name: kept.rows for name, (_, kept) in inputs.items()}
-        flow = OrderFlow.of_cleaned(Tables(spark, overrides=cleaned))
+        flow = OrderFlow.of_cleaned(Tables(spark, overrides=cleaned), zone)
         # No total depends on the sellers, so they are cleaned and counted on the side.
         deliveries, _ = map_concurrently(
             spark, scratch.stage, [flow.deliveries.select(*DELIVERY_COLUMNS), flow.sellers]
@@ -125,7 +128,8 @@ def _first_lines(spark: SparkSession, path: str) -> str:
     """The header and first rows of a sorted export, without reading the rest of it."""
     lines: list[str] = []
     parts = [f"{path}/{name}" for name in files.children(spark, path) if name.startswith("part-")]
-    for part in parts:
+    # The names differ only in their numbers, so a longer name is a later part.
+    for part in sorted(parts, key=len):
         header, *rows = [line for (line,) in spark.read.text(part).take(1 + PREVIEW_ROWS)]
         lines = (lines or [header]) + rows
         if len(lines) > PREVIEW_ROWS:

@@ -1,12 +1,17 @@
 """Headed CSV files with a declared schema."""
 
+import re
+from collections import defaultdict
 from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions.clock import utc_text
-from orderloom.functions.csv_text import null_if_missing
+from orderloom.functions.csv_text import has_open_quote, null_if_missing, split_record
+from orderloom.operators.frames import union_all
 from orderloom.schemas import ROW_NO, Schema, ddl
 
 # RFC 4180 quoting, with white space kept as it is.
@@ -18,10 +23,23 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Ascends through the files by name and through each file by position, also across splits.
-_FILE_ORDER = (
-    "STRUCT(_metadata.file_path, _metadata.file_block_start, MONOTONICALLY_INCREASING_ID() AS line)"
-)
+# Ascends through numbered parts by number, through other files by name, and through each file
+# by position, also across splits.
+_FILE_ORDER = """STRUCT(
+    IF(
+        STARTSWITH(_metadata.file_name, 'part-'),
+        TRY_CAST(SUBSTRING_INDEX(SUBSTRING_INDEX(SUBSTR(_metadata.file_name, 6), '-', 1), '.', 1)
+            AS BIGINT),
+        NULL
+    ) AS part,
+    _metadata.file_path,
+    _metadata.file_block_start,
+    MONOTONICALLY_INCREASING_ID() AS line
+)"""
+
+# Where the reader puts a record that has more or fewer fields than the header.
+_MISFIT = "_misfit_record"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
 def read_input_csv(
@@ -33,20 +51,51 @@ def read_input_csv(
 ) -> DataFrame:
     """Read an exported file, or a folder of files with equal headers, by column name.
 
-    Missing-value tokens become null and extra columns are ignored. A lacking column that is
-    not ``optional``, or a value that is not of its type, fails the read. ``row_no`` is added
-    as a sortable position. ``multiline`` allows line breaks within quotes but gives each file
-    to a single task; turn it off for very large files without them.
+    Missing-value tokens and fields lacking at the end of a line become null, extra columns are
+    ignored, and a whole number may be written like ``1.0``. A lacking column that is not
+    ``optional``, a line with surplus fields or a value that is not of its type fails the read.
+    ``row_no`` is added as a sortable position.
+
+    A file with line breaks within quotes has to be read by a single task. A first pass finds
+    those files, and all others are split. Without ``multiline`` that pass is spared.
     """
-    texts = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
-    present = [name for name in schema if name in texts.columns]
-    if lacking := set(schema).difference(present, optional):
-        raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
-    cells = {name: null_if_missing(name) if name in present else F.lit(None) for name in schema}
-    return texts.select(
-        F.expr(_FILE_ORDER).alias(ROW_NO),
-        *[cell.cast(schema[name]).alias(name) for name, cell in cells.items()],
-    )
+    lines = spark.read.text(path)
+    open_quotes = lines.where(has_open_quote(F.col("value"))).select("_metadata.file_name")
+    names = {unquote(name) for (name,) in open_quotes.distinct().collect()} if multiline else ()
+    by_mode = defaultdict(list)
+    for uri in map(unquote, lines.inputFiles()):
+        by_mode[uri.rpartition("/")[2] in names].append(_GLOB_CHARACTER.sub(r"\\\g<0>", uri))
+    if not by_mode:
+        raise ValueError(f"{path} holds no files")
+    options = {**_DIALECT, "enforceSchema": False, "columnNameOfCorruptRecord": _MISFIT}
+    parts = []
+    for spans_lines, paths in by_mode.items():
+        reader = spark.read.options(**options, multiLine=spans_lines)
+        header = reader.csv(paths).schema
+        if lacking := set(schema).difference(header.names, optional):
+            raise ValueError(f"{path} lacks the columns {sorted(lacking)}")
+        texts = reader.schema(StructType([*header]).add(_MISFIT, "string")).csv(paths)
+        parts.append(_typed(_without_surplus_fields(texts, header.names), schema))
+    return union_all(parts)
+
+
+def _without_surplus_fields(texts: DataFrame, header: list[str]) -> DataFrame:
+    """Fail on a line with too many fields, whose values may stand in the wrong columns."""
+    fields = F.array_size(split_record(F.btrim(_MISFIT, F.lit("\r\n"))))
+    # Naming all columns also keeps the reader from skipping some, and with them its count.
+    complaint = F.concat(F.lit("a line has too many fields: "), F.to_json(F.struct("*")))
+    fits = F.isnull(_MISFIT) | (fields <= len(header))
+    return texts.where(F.when(fits, True).otherwise(F.raise_error(complaint)))
+
+
+def _typed(texts: DataFrame, schema: Schema) -> DataFrame:
+    def value(name: str) -> Column:
+        cell = null_if_missing(name) if name in texts.columns else F.lit(None)
+        if schema[name] in ("int", "bigint"):
+            cell = F.regexp_replace(cell, r"\.0+\z", "")
+        return cell.cast(schema[name]).alias(name)
+
+    return texts.select(F.expr(_FILE_ORDER).alias(ROW_NO), *map(value, schema))
 
 
 def read_drop_lines(spark: SparkSession, path: str) -> DataFrame:
