@@ -1,6 +1,6 @@
 """Landing the market series that a set of purchases needs."""
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +20,15 @@ def land_series(
     The span starts ``look_back_days`` before the first purchase. Without purchases, no
     request is made and the series is empty.
     """
-    first, last = purchases.agg(F.min("purchase_date"), F.max("purchase_date")).first()
+    day = F.unix_date("purchase_date")
+    first, last = purchases.agg(F.min(day), F.max(day)).first()
     if first is None:
         return store(empty_frame(purchases.sparkSession, MARKET_CLOSES), path)
-    series = provider(first - timedelta(days=look_back_days), last + timedelta(days=1))
+    series = provider(_nearest_date(first - look_back_days), _nearest_date(last + 1))
     return store(series.select("trade_date", nan_to_null("close_price").alias("close_price")), path)
+
+
+def _nearest_date(unix_day: int) -> date:
+    """The date so many days after 1970 began, or the end of the calendar if it lies beyond."""
+    ordinal = date(1970, 1, 1).toordinal() + unix_day
+    return date.fromordinal(min(max(ordinal, date.min.toordinal()), date.max.toordinal()))

@@ -1,16 +1,46 @@
 """Enrichment from market and weather providers instead of stored archives."""
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.jobs.market_fetch import land_series
-from orderloom.jobs.weather_fetch import WeatherFetcher, refresh_cache, weather_cache
+from orderloom.jobs.weather_fetch import CACHE_KEY, WeatherFetcher, add_to_cache, weather_cache
 from orderloom.plans.enrichment import CloseRule, enrich
 from orderloom.plans.market import LOOK_BACK_DAYS, with_latest_close
-from orderloom.plans.weather import wanted_days
+from orderloom.plans.weather import LOCATION, wanted_days
+from orderloom.plans.weather_replies import failure_cause
 from orderloom.quality import QualityError
+from orderloom.schemas import LATITUDE, LONGITUDE
+from orderloom.sources import files
 from orderloom.sources.market_providers import MarketProvider
+from orderloom.sources.scratch import store
+
+MAX_FAILED_SHARE = 0.5
+
+log = logging.getLogger(__name__)
+
+
+class MarketOutage(QualityError):
+    """The run received no close, so it would lose every row."""
+
+
+class WeatherOutage(QualityError):
+    """So many weather requests failed that the run would lose too many rows."""
+
+
+@dataclass(frozen=True)
+class FetchReport:
+    """A run's weather requests, those that gave no weather, and the lookups they were to serve."""
+
+    requests: int = 0
+    failed_requests: int = 0
+    lost_lookups: int = 0
 
 
 def enrich_from_providers(
@@ -19,16 +49,56 @@ def enrich_from_providers(
     weather: WeatherFetcher,
     folder: str,
     with_close: CloseRule = with_latest_close,
+    max_failed_share: float = MAX_FAILED_SHARE,
+    on_report: Callable[[FetchReport], None] | None = None,
 ) -> DataFrame:
     """Enrich with one market request and at most one weather request per zip.
 
     ``deliveries`` are read several times, so pass a stored table. What is fetched stays in
-    ``folder``, and a later run asks only for the weather it lacks. An empty market series
-    would drop every row, so it fails the run instead.
+    ``folder``, and a later run asks only for the weather it lacks. Each run's log there has a
+    table of its ``failures``, whose counts are logged and passed to ``on_report``.
+
+    Raises:
+        MarketOutage: the market request fails or gives no close. No weather is asked for then.
+        WeatherOutage: requests fail for more than ``max_failed_share`` of the wanted locations.
+            Cached ones count too, so a few that always fail do not stop a well-cached run.
     """
-    closes = land_series(deliveries, market, f"{folder}/market_closes", LOOK_BACK_DAYS)
-    if closes.isEmpty() and not deliveries.isEmpty():
-        raise QualityError("the market provider returned no closes for the purchase dates")
+    log_path = f"{folder}/log/{uuid4().hex}"
+    closes = _land_closes(deliveries, market, f"{folder}/market_closes", log_path)
     cache = weather_cache(deliveries.sparkSession, f"{folder}/weather_cache")
-    refresh_cache(cache, wanted_days(deliveries), weather, f"{folder}/weather_log/{uuid4().hex}")
-    return enrich(deliveries, closes, cache.read(), with_close, weather_place=["zip"])
+    missing = wanted_days(deliveries).join(cache.read(), CACHE_KEY, "left_anti")
+    report = _report(add_to_cache(cache, missing, weather, log_path), f"{log_path}/failures")
+    if on_report:
+        on_report(report)
+    locations = deliveries.select("zip").distinct().count()
+    if report.failed_requests > max_failed_share * locations:
+        raise WeatherOutage(f"no weather for {report.failed_requests} of {locations} locations")
+    readings = cache.read().withColumnsRenamed({"latitude": LATITUDE, "longitude": LONGITUDE})
+    return enrich(deliveries, closes, readings, with_close, ["zip", LATITUDE, LONGITUDE])
+
+
+def _land_closes(
+    deliveries: DataFrame, market: MarketProvider, path: str, log_path: str
+) -> DataFrame:
+    def ask(start: date, end: date) -> DataFrame:
+        try:
+            return market(start, end)
+        except Exception as error:
+            failure = f"the market request from {start} until {end} failed: {error!r}"
+            files.write_text(deliveries.sparkSession, f"{log_path}/market_failure.txt", failure)
+            raise MarketOutage(failure) from error
+
+    closes = land_series(deliveries, ask, path, LOOK_BACK_DAYS)
+    if closes.dropna().isEmpty() and not deliveries.isEmpty():
+        raise MarketOutage("the market provider returned no closes for the purchase dates")
+    return closes
+
+
+def _report(replies: DataFrame, failures_path: str) -> FetchReport:
+    asked = (*LOCATION, "start_date", "end_date", "lookups", "attempt")
+    judged = replies.select(*asked, failure_cause("verdict").alias("error"))
+    failures = store(judged.where("error IS NOT NULL"), failures_path)
+    failed, lost = failures.agg(F.count("*"), F.sum("lookups")).first()
+    report = FetchReport(replies.count(), failed, lost or 0)
+    log.log(logging.WARNING if failed else logging.INFO, "%s; see %s", report, failures_path)
+    return report

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import year_of
 from orderloom.operators.frames import union_all
-from orderloom.plans.weather import plan_requests
+from orderloom.plans.weather import LOCATION, plan_requests
 from orderloom.plans.weather_replies import (
     MAX_ATTEMPTS,
     decide_requests,
@@ -20,9 +20,12 @@ from orderloom.sources.partitioned import Layout, PartitionedTable
 from orderloom.sources.scratch import stage, store
 from orderloom.sources.weather_providers import WeatherProvider
 
-CACHE_KEY = ["zip", "weather_date"]
+# The key holds the coordinates that were asked for, so a zip whose centroid moves is a miss.
+CACHE_KEY = [*LOCATION, "weather_date"]
 CACHE_SCHEMA = {
     "zip": "string",
+    "latitude": "double",
+    "longitude": "double",
     "weather_date": "date",
     "mean_temp": "double",
     "precipitation": "double",
@@ -59,35 +62,52 @@ class WeatherFetcher:
             time.sleep(self.pause_seconds)
         raise ValueError("a request needs at least one attempt")
 
+    def ask(self, wanted: DataFrame, log_path: str) -> DataFrame:
+        """One request per location of ``wanted_days``, with its parsed last reply."""
+        requests = store(plan_requests(wanted), f"{log_path}/requests")
+        return parse_replies(self.send(requests, log_path))
+
     def fetch(self, wanted: DataFrame, log_path: str) -> DataFrame:
-        """Ask for ``wanted_days`` with one request per location, and return a row for each day.
+        """Ask for ``wanted_days``, and return what the replies give for each zip and day."""
+        return answered_days(self.ask(wanted, log_path)).drop("latitude", "longitude")
 
-        ``status`` is 'failed' if no attempt succeeded, 'no_day' if the reply does not give the
-        day, else 'ok'. Other days in the replies are discarded.
-        """
-        requests = store(plan_requests(wanted), f"{log_path}/requests")
-        place = "IF(verdict = 'ok' AND answered, INT(ARRAY_POSITION(dates, weather_date)), 0) - 1"
-        return (
-            parse_replies(self.send(requests, log_path))
-            .withColumn("answered", succeeded())
-            .withColumn("weather_date", F.explode("wanted_dates"))
-            .withColumn("place", F.expr(place))
-            .selectExpr(
-                *CACHE_KEY,
-                "IF(NOT answered, 'failed', IF(place < 0, 'no_day', 'ok')) AS status",
-                "attempt AS attempts",
-                "GET(temperatures, place) AS mean_temp",
-                "GET(precipitations, place) AS precipitation",
-            )
+
+def answered_days(replies: DataFrame) -> DataFrame:
+    """A row for each wanted day of each request. Other days in the replies are discarded.
+
+    ``status`` is 'failed' if no attempt succeeded, 'no_day' if the reply does not give the day,
+    else 'ok'.
+    """
+    place = "IF(verdict = 'ok' AND answered, INT(ARRAY_POSITION(dates, weather_date)), 0) - 1"
+    return (
+        replies.withColumn("answered", succeeded())
+        .withColumn("weather_date", F.explode("wanted_dates"))
+        .withColumn("place", F.expr(place))
+        .selectExpr(
+            *CACHE_KEY,
+            "IF(NOT answered, 'failed', IF(place < 0, 'no_day', 'ok')) AS status",
+            "attempt AS attempts",
+            "GET(temperatures, place) AS mean_temp",
+            "GET(precipitations, place) AS precipitation",
         )
+    )
 
 
 def weather_cache(spark: SparkSession, path: str) -> PartitionedTable:
-    """The table of fetched weather, one row per zip and day."""
+    """The table of fetched weather, one row per location and day."""
     layout = Layout("weather_year", "weather_date", year_of, ("weather_date",))
     return PartitionedTable(spark, path, CACHE_SCHEMA, layout)
 
 
+def add_to_cache(
+    cache: PartitionedTable, missing: DataFrame, fetcher: WeatherFetcher, log_path: str
+) -> DataFrame:
+    """Ask for the ``missing`` days, cache those that are given, and return the replies."""
+    replies = fetcher.ask(missing, log_path)
+    cache.append(answered_days(replies).where("status = 'ok'"))
+    return replies
+
+
 def refresh_cache(
     cache: PartitionedTable, wanted: DataFrame, fetcher: WeatherFetcher, log_path: str
 ) -> DataFrame:
@@ -101,7 +121,7 @@ def refresh_cache(
         return days.join(cached, CACHE_KEY, "left").fillna(False, [flag])
 
     days = stage(flagged(wanted, "was_cached"))
-    cache.append(fetcher.fetch(days.where("NOT was_cached"), log_path).where("status = 'ok'"))
+    add_to_cache(cache, days.where("NOT was_cached"), fetcher, log_path)
     return (
         flagged(days, "is_cached")
         .groupBy("zip")

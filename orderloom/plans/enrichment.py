@@ -32,7 +32,7 @@ def enrich(
         weather: both measures, at most one row per place and ``weather_date``. Spark
             broadcasts it only while its size is under the session's threshold.
         with_close: the rule for days without trading.
-        weather_place: the columns that name a place in ``weather``: the cell, or ``zip``.
+        weather_place: the columns that name a place in ``weather``: the cell, or a zip.
     """
     return (
         with_close(deliveries, closes)

@@ -50,3 +50,6 @@ def with_carried_close(rows: DataFrame, closes: DataFrame) -> DataFrame:
     """Add the ``close_price`` of ``carried_closes``. Reads ``rows`` twice."""
     one_per_day = carried_closes(rows, closes).select("purchase_date", "close_price")
     return rows.join(F.broadcast(one_per_day), "purchase_date", "left")
+
+
+CLOSE_RULES = {"carried": with_carried_close, "latest": with_latest_close}

@@ -30,6 +30,15 @@ def succeeded() -> Column:
     return F.expr("http_status IS NOT NULL AND http_status < 400")
 
 
+def failure_cause(verdict: str) -> Column:
+    """Why an attempt failed: 'timeout', its error status or its reply's verdict; else null."""
+    return (
+        F.when(F.isnull("http_status"), "timeout")
+        .when(~succeeded(), F.col("http_status").cast("string"))
+        .otherwise(F.nullif(verdict, F.lit("ok")))
+    )
+
+
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Read each ``reply_body`` once and add its ``verdict`` and arrays.
 

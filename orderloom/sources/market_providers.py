@@ -10,7 +10,6 @@ from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MarketProvider = Callable[[date, date], DataFrame]
 
@@ -25,8 +24,7 @@ class ArchiveMarket:
     closes: DataFrame
 
     def __call__(self, start: date, end: date) -> DataFrame:
-        day = F.col("trade_date")
-        return self.closes.where((day >= start) & (day < end))
+        return self.closes.where(f"trade_date >= DATE '{start}' AND trade_date < DATE '{end}'")
 
 
 @dataclass(frozen=True)

@@ -7,13 +7,19 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
 from orderloom.cli import main
+from orderloom.jobs.live_export import ExportConfig, export_from_providers
+from orderloom.jobs.provider_enrichment import WeatherOutage
 from orderloom.jobs.sample import is_chosen, rows_per_order, write_sample
 from orderloom.jobs.staged_run import StagedRun
+from orderloom.jobs.weather_fetch import WeatherFetcher
 from orderloom.sources.csv_files import read_input_csv, write_csv
+from orderloom.sources.market_providers import ArchiveMarket
 from orderloom.sources.tables import Tables
+from orderloom.sources.weather_providers import ArchiveWeather, LiveWeather, WeatherProvider
 from tests.awkward import item, order, write_shop
 from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql
 
@@ -105,10 +111,52 @@ def test_file_order_holds_across_files_and_splits(spark, settings, tmp_path):
     for name, numbers in {"a.csv": range(100), "b.csv": range(100, 3000)}.items():
         with open(tmp_path / name, "w", newline="") as file:
             csv.writer(file).writerows([["n"], *zip(numbers)])
-    rows = read_input_csv(spark, str(tmp_path), {"n": "int"}, multiline=False)
+    rows = read_input_csv(spark, str(tmp_path), {"n": "int"})
     assert [row.n for row in rows.orderBy("row_no").collect()] == list(range(3000))
 
 
+def test_only_files_with_quoted_line_breaks_are_read_by_one_task(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.files.openCostInBytes": "1"})
+    (tmp_path / "plain [1].csv").write_text("city\n" + '"a, ""b"""\n' * 2000)
+    (tmp_path / "50% broken.csv").write_text("city\n" + '"c\nd"\n' * 2000)
+    rows = read_input_csv(spark, str(tmp_path), {"city": "string"})
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("city")
+    counts = tasks.agg(F.count("*"), F.count_distinct("task") >= 10)
+    assert rows_of(counts) == [('a, "b"', 2000, True), ("c\nd", 2000, False)]
+
+
+@pytest.mark.parametrize("line", ["a,10,50,2.00", "a,10,50,", '"a\nb",10,50,2.00'])
+def test_a_surplus_field_is_refused(spark, tmp_path, line):
+    (tmp_path / "items.csv").write_text(f"id,price,freight\n{line}\n")
+    with pytest.raises(Exception, match="too many fields"):
+        read_input_csv(spark, str(tmp_path), {"price": "decimal(12,2)"}).collect()
+
+
+def test_short_lines_whole_floats_and_parts_beyond_five_digits(spark, tmp_path):
+    (tmp_path / "part-100000-a.csv").write_text('n,note,more\n2.00,"x\ny"\n3\n')
+    (tmp_path / "part-99999-a.csv").write_text("n,note,more\n1.0\n")
+    rows = read_input_csv(spark, str(tmp_path), {"n": "bigint", "more": "string"})
+    in_order = rows.orderBy("row_no").drop("row_no").collect()
+    assert in_order == [(1, None), (2, None), (3, None)]
+
+
+def test_an_outage_fails_the_export_and_leaves_the_earlier_one(spark, tmp_path, drop):
+    archives = Tables(spark, write_shop(tmp_path / "archives"))
+    inputs = {f"raw_{name.replace('-', '_')}": f"{drop}/{name}.csv" for name in INPUTS}
+
+    def export(run: str, weather: WeatherProvider) -> None:
+        config = ExportConfig(inputs, f"{tmp_path}/export", f"{tmp_path}/{run}")
+        market = ArchiveMarket(archives["market_closes"])
+        export_from_providers(spark, config, market, WeatherFetcher(weather, attempts=1))
+
+    export("good", ArchiveWeather(archives["weather_days"]))
+    with pytest.raises(WeatherOutage, match="1 of 1 locations"):
+        export("bad", LiveWeather(get=lambda url, timeout: (503, "busy")))
+    assert exported_lines(tmp_path / "export") == expected_export(saturday_close=2100.0)
+    failures = spark.read.parquet(f"{tmp_path}/bad/log/*/failures")
+    assert rows_of(failures.select("zip", "lookups", "error")) == [("01037", 2, "503")]
+
+
 def test_a_run_stopped_in_every_stage_never_redoes_a_finished_one(spark, tmp_path):
     shop = write_shop(tmp_path / "data", [order("a")], [item("a"), item("a", 2, "other")])
     run = StagedRun(Tables(spark, shop), str(tmp_path / "run"))

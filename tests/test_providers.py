@@ -20,11 +20,13 @@ from orderloom.operators.frames import empty_frame
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.weather_replies import parse_replies
 from orderloom.quality import QualityError
-from orderloom.schemas import MARKET_CLOSES, WEATHER_REPLIES
+from orderloom.schemas import GEOLOCATION, MARKET_CLOSES, TEMPERATURE, WEATHER_REPLIES
 from orderloom.sources import weather_providers
 from orderloom.sources.market_providers import ArchiveMarket, LiveMarket
-from orderloom.sources.weather_providers import LiveWeather
-from tests.awkward import BODIES, GOOD_BODY, daily, reply
+from orderloom.sources.scratch import stage
+from orderloom.sources.tables import Tables
+from orderloom.sources.weather_providers import ArchiveWeather, LiveWeather
+from tests.awkward import BODIES, GOOD_BODY, daily, item, numbered, order, point, reply, write_shop
 from tests.helpers import assert_same_rows, frame, rows_of
 
 WANTED = {
@@ -159,3 +161,25 @@ def test_an_empty_market_series_fails_before_any_weather_is_asked_for(spark, tin
     with pytest.raises(QualityError, match="no closes"):
         enrich_from_providers(deliveries, market, fetcher, f"{tmp_path}/work")
     assert calls(tmp_path / "calls") == []
+
+
+def test_a_moved_centroid_is_fetched_again_and_an_unmoved_one_is_not(spark, tmp_path):
+    tables = Tables(spark, write_shop(tmp_path / "data", [order("a")], [item("a")]))
+    market = ArchiveMarket(tables["market_closes"])
+    weather = weather_fetch.WeatherFetcher(ArchiveWeather(tables["weather_days"]))
+    reports, temperatures = [], []
+    for latitude in (1.5, 2.5, 2.5):
+        points = frame(spark, GEOLOCATION, numbered([point("A", latitude, -70.5)]))
+        deliveries = stage(OrderFlow(tables.replacing(raw_geolocation=points)).deliveries)
+        enriched = enrich_from_providers(
+            deliveries, market, weather, f"{tmp_path}/work", on_report=reports.append
+        )
+        temperatures += rows_of(enriched.select(TEMPERATURE))
+    assert temperatures == [(25.0,), (20.0,), (20.0,)]
+    assert [report.requests for report in reports] == [1, 1, 0]
+
+
+def test_purchases_at_the_ends_of_the_calendar(spark, tmp_path):
+    purchases = frame(spark, {"purchase_date": "date"}, zip([date.min, date.max]))
+    market = ArchiveMarket(frame(spark, MARKET_CLOSES, [(MONDAY, 2600.0)]))
+    assert rows_of(land_series(purchases, market, str(tmp_path), 90)) == [(MONDAY, 2600.0)]
