@@ -27,6 +27,7 @@ from orderloom.jobs.serving_table import (
 )
 from orderloom.jobs.staged_run import StagedRun
 from orderloom.jobs.warehouse_load import LoadConfig, load_warehouse, split_by_conformance
+from orderloom.jobs.weather_failures import failures_by_day
 from orderloom.plans.enrichment import DELIVERY_COLUMNS, enrich_from_archives
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.order_times import in_utc
@@ -229,8 +230,9 @@ def land_market_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_delivery_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather of every delivery zip and day, fetched from the archive-backed provider."""
     flow = OrderFlow.read(spark, data_dir)
+    wanted = wanted_days(flow.without_repeats().deliveries)
     log_path = Scratch(spark, "weather").path("log")
-    return _archive_fetcher(flow.tables).fetch(wanted_days(flow.deliveries), log_path)
+    return _archive_fetcher(flow.tables).fetch(wanted, log_path)
 
 
 def refresh_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +241,7 @@ def refresh_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     cache = weather_fetch.weather_cache(spark, scratch.path("cache"))
 
     def refresh(seen: Tables, log: str) -> DataFrame:
-        wanted = wanted_days(OrderFlow(seen).deliveries)
+        wanted = wanted_days(OrderFlow(seen).without_repeats().deliveries)
         return weather_fetch.refresh_cache(cache, wanted, _archive_fetcher(seen), scratch.path(log))
 
     refresh(tables.landed_before(date(2018, 7, 1)), "first_log")
@@ -254,6 +256,12 @@ def unnest_weather_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.select("request_id", "day_index", *place, "weather_date", *MEASURES)
 
 
+def weather_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failed weather calls per day and cause, and the weather that is still missing."""
+    log = Tables(spark, data_dir)["weather_replies"]
+    return failures_by_day(log, Scratch(spark, "replies").path("lost_requests"))
+
+
 def live_provider_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched orders by way of provider requests, answered here from the stored archives.
 
