@@ -4,14 +4,18 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import QUERIES
+from orderloom.functions.clock import LOCAL_ZONE
 from orderloom.jobs import csv_export, database_load, upkeep
-from orderloom.jobs.provider_enrichment import enrich_from_providers
+from orderloom.jobs.gate import GatedTable
+from orderloom.jobs.live_export import ExportConfig, export_from_providers
+from orderloom.jobs.provider_enrichment import MAX_FAILED_SHARE, enrich_from_providers
 from orderloom.jobs.sample import write_sample
 from orderloom.jobs.serving_table import GRAINS, by_period, serving_table
 from orderloom.jobs.staged_run import StagedRun
@@ -19,20 +23,21 @@ from orderloom.jobs.warehouse_load import LoadConfig, load_warehouse
 from orderloom.jobs.weather_fetch import WeatherFetcher
 from orderloom.plans.enrichment import DELIVERY_COLUMNS, enrich_from_archives
 from orderloom.plans.flow import OrderFlow
-from orderloom.plans.market import with_carried_close, with_latest_close
+from orderloom.plans.market import CLOSE_RULES
 from orderloom.schemas import ENRICHED, ORDERS, RAW_INPUTS, TABLES
 from orderloom.session import build_session
 from orderloom.sources.csv_files import read_drop_lines
 from orderloom.sources.database import Database
-from orderloom.sources.market_providers import LiveMarket
+from orderloom.sources.market_providers import DEFAULT_SYMBOL, LiveMarket
 from orderloom.sources.partitioned import PartitionedTable
 from orderloom.sources.scratch import stage
 from orderloom.sources.tables import Tables
-from orderloom.sources.weather_providers import LiveWeather
+from orderloom.sources.weather_providers import ARCHIVE_URL, LiveWeather
 from orderloom.streaming import dimensions, matches, orders, totals
+from orderloom.streaming.lookups import OrderLookups
 from orderloom.streaming.runs import read_inbox
+from orderloom.streaming.sinks import DEFAULT_BUCKETS
 
-_CLOSE_RULES = {"carried": with_carried_close, "latest": with_latest_close}
 _FOLLOWED = {
     "delivered-orders": (orders.emit_delivered_orders, ["raw_orders"]),
     "order-status": (orders.track_statuses, ["raw_orders"]),
@@ -43,6 +48,7 @@ _FOLLOWED = {
     "zip-centroids": (dimensions.keep_centroids, ["raw_geolocation"]),
     "weather-cache": (dimensions.keep_weather_cache, ["weather_replies"]),
 }
+_BUCKETED = ("order-status", "seller-totals", "item-matches")
 _PATHS = {
     "data-dir": "folder of input tables, each <name>.parquet",
     "archives": "folder with market_closes.parquet and weather_days.parquet",
@@ -51,7 +57,7 @@ _PATHS = {
     "archive": "the table of expired rows",
     "drop": "folder of CSV files of any kind and layout",
     "quarantine": "where bad lines are written",
-    "config": "JSON file with the settings of the load",
+    "config": "JSON file with the settings of the job",
     "folder": "where the job keeps its work between runs",
     "inbox": "folder in which Parquet files of orders arrive",
     "inboxes": "folder with an inbox of Parquet files per input table, named after it",
@@ -63,10 +69,22 @@ def _table(spark: SparkSession, path: str, args: Namespace) -> PartitionedTable:
     return serving_table(spark, path, by_period(args.grain))
 
 
+def _flow_and_gate(spark: SparkSession, args: Namespace) -> tuple[OrderFlow, GatedTable | None]:
+    tables = Tables(spark, args.data_dir)
+    if not args.gate:
+        return OrderFlow(tables), None
+    config = replace(LoadConfig.read(spark, args.gate), serving_path=args.table)
+    return OrderFlow(tables, config.time_zone), config.gated_table(spark)
+
+
 def _live_enricher(spark: SparkSession, args: Namespace) -> Callable[..., DataFrame]:
-    weather = WeatherFetcher(LiveWeather(max_concurrent=args.max_concurrent))
-    market = LiveMarket(spark)
-    return partial(enrich_from_providers, market=market, weather=weather, folder=args.folder)
+    return partial(
+        enrich_from_providers,
+        market=LiveMarket(spark, args.symbol),
+        weather=WeatherFetcher(LiveWeather(args.weather_url, args.time_zone, args.max_concurrent)),
+        folder=args.folder,
+        max_failed_share=args.max_failed_share,
+    )
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -85,8 +103,15 @@ def _export_csv(spark: SparkSession, args: Namespace) -> None:
     else:
         enrich = _live_enricher(spark, args)
     inputs = {name: getattr(args, name) for name in RAW_INPUTS}
-    close_rule = _CLOSE_RULES[args.close_rule]
-    csv_export.export_from_csv(spark, inputs, args.output, enrich, close_rule, args.multiline)
+    close_rule = CLOSE_RULES[args.close_rule]
+    csv_export.export_from_csv(
+        spark, inputs, args.output, enrich, close_rule, args.multiline, args.time_zone
+    )
+
+
+def _export_live(spark: SparkSession, args: Namespace) -> None:
+    """Run the configured CSV export against the live services; an outage keeps the old export."""
+    export_from_providers(spark, ExportConfig.read(spark, args.config))
 
 
 def _export_drop(spark: SparkSession, args: Namespace) -> None:
@@ -97,7 +122,8 @@ def _export_drop(spark: SparkSession, args: Namespace) -> None:
 
 def _enrich_live(spark: SparkSession, args: Namespace) -> None:
     """Enrich the input tables from the live market and weather services."""
-    deliveries = stage(OrderFlow.read(spark, args.data_dir).deliveries.select(*DELIVERY_COLUMNS))
+    flow = OrderFlow(Tables(spark, args.data_dir), args.time_zone)
+    deliveries = stage(flow.deliveries.select(*DELIVERY_COLUMNS))
     _live_enricher(spark, args)(deliveries).select(*ENRICHED).write.parquet(args.output)
 
 
@@ -108,22 +134,31 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _load_new_orders(spark: SparkSession, args: Namespace) -> None:
     """Add the orders that have arrived since the last run to the serving table."""
-    flow = OrderFlow.read(spark, args.data_dir)
-    orders.load_new_orders(read_inbox(spark, args.inbox, ORDERS), flow, args.table, args.checkpoint)
+    flow, gated = _flow_and_gate(spark, args)
+    lookups = OrderLookups.refresh(flow, f"{args.checkpoint}/lookups", args.buckets)
+    arrived = read_inbox(spark, args.inbox, ORDERS)
+    if gated:
+        orders.load_new_orders_gated(arrived, lookups, gated, args.checkpoint)
+    else:
+        orders.load_new_orders(arrived, lookups, args.table, args.checkpoint)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Bring an incrementally kept table up to date with its inboxes."""
     job, feeds = _FOLLOWED[args.job]
     streams = [read_inbox(spark, f"{args.inboxes}/{name}", TABLES[name]) for name in feeds]
-    job(*streams, args.output, args.checkpoint)
+    layout = {"buckets": args.buckets} if args.job in _BUCKETED else {}
+    job(*streams, args.output, args.checkpoint, **layout)
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert the serving rows of the input tables into the serving table."""
-    updates = OrderFlow.read(spark, args.data_dir).serving
-    actions = upkeep.merge_updates(_table(spark, args.table, args), updates)
-    actions.groupBy("merge_action").count().show()
+    flow, gated = _flow_and_gate(spark, args)
+    if gated:
+        gated.load(flow, "merge")
+    else:
+        actions = upkeep.merge_updates(_table(spark, args.table, args), flow.serving)
+        actions.groupBy("merge_action").count().show()
 
 
 def _staged_run(spark: SparkSession, args: Namespace) -> None:
@@ -133,8 +168,8 @@ def _staged_run(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute a range of UTC purchase dates in the serving table."""
-    flow = OrderFlow.read(spark, args.data_dir)
-    upkeep.backfill(flow, _table(spark, args.table, args), args.first, args.last)
+    flow, gated = _flow_and_gate(spark, args)
+    upkeep.backfill(flow, gated or _table(spark, args.table, args), args.first, args.last)
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
@@ -184,18 +219,27 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument(
         "--live", dest="folder", metavar="PATH", help="ask the live services, caching in PATH"
     )
-    export.add_argument("--close-rule", choices=_CLOSE_RULES, default="carried")
+    export.add_argument("--close-rule", choices=CLOSE_RULES, default="carried")
     export.add_argument("--multiline", action=argparse.BooleanOptionalAction, default=True)
 
     command("export-drop", _export_drop, "drop", "archives", "output", "quarantine")
     live = command("enrich-live", _enrich_live, "data-dir", "folder", "output")
     for options in (export, live):
         options.add_argument("--max-concurrent", type=int, default=LiveWeather.max_concurrent)
+        options.add_argument("--max-failed-share", type=float, default=MAX_FAILED_SHARE)
+        options.add_argument("--weather-url", default=ARCHIVE_URL)
+        options.add_argument("--symbol", default=DEFAULT_SYMBOL, help="the stock index")
+        options.add_argument("--time-zone", default=LOCAL_ZONE, help="of the orders' wall times")
+    command("export-live", _export_live, "config")
 
     command("load", _load, "config")
-    command("load-new-orders", _load_new_orders, "inbox", "data-dir", "table", "checkpoint")
+    load_new = command(
+        "load-new-orders", _load_new_orders, "inbox", "data-dir", "table", "checkpoint"
+    )
     follow = command("follow", _follow, "inboxes", "output", "checkpoint")
     follow.add_argument("job", choices=_FOLLOWED)
+    for options in (load_new, follow):
+        options.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="of order ids")
     command("staged-run", _staged_run, "data-dir", "folder")
 
     backfill = command("backfill", _backfill, "data-dir", "table")
@@ -212,6 +256,10 @@ def _parser() -> argparse.ArgumentParser:
     compact = command("compact", _compact, "table")
     for options in (backfill, archive, database, merge, compact):
         options.add_argument("--grain", choices=GRAINS, default="month")
+    for options in (backfill, merge, load_new):
+        options.add_argument(
+            "--gate", metavar="PATH", help="check and quarantine rows as this load config says"
+        )
 
     sample = command("sample", _sample, "data-dir", "output")
     sample.add_argument("--share", type=float, default=0.05)

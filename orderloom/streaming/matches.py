@@ -1,105 +1,111 @@
-"""Matching arriving item rows to their orders' delivered rows within a bounded wait."""
+"""Matching arriving item rows to their orders' delivered rows within a bounded wait.
+
+A stream-to-stream join keeps all rows of an order in one state partition for good, so it could not
+split an order that turns hot later on. Here the waiting rows are a stored table instead, and each
+batch is matched by ordinary joins, which measure their hot orders anew.
+"""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import elapsed_days
-from orderloom.functions.numeric import clamp
-from orderloom.operators.sketches import frequent_values
+from orderloom.functions.clock import MICROS_PER_DAY
+from orderloom.operators.joins import salted_join
 from orderloom.plans.cleaning import is_delivered
-from orderloom.schemas import LANDED_AT, ROW_NO
-from orderloom.session import map_concurrently
+from orderloom.schemas import LANDED_AT, ORDER_ITEMS, ROW_NO
 from orderloom.sources import files
-from orderloom.streaming.sinks import BatchLog, keep_appended
+from orderloom.sources.partitioned import PartitionedTable, hash_buckets
+from orderloom.streaming.runs import for_each_batch
+from orderloom.streaming.sinks import DEFAULT_BUCKETS, BatchLog
 
 DAYS_BEFORE_ITEM = 7
 DAYS_AFTER_ITEM = 60
 # Rows land in hourly batches, and one hour's rows may be split between two runs.
-ALLOWED_DELAY = "2 hours"
-
-
-@dataclass(frozen=True)
-class HotOrders:
-    """The order ids with so many item rows, or order rows, that one task should not hold them.
-
-    Such rows are dealt to ``lanes`` lanes, and the other feed's rows of that order are copied
-    to each lane. All other orders use a single lane and are not copied.
-    """
-
-    in_items: Sequence[str] = ()
-    in_orders: Sequence[str] = ()
-    lanes: int = 32
+ALLOWED_DELAY_MICROS = 2 * MICROS_PER_DAY // 24
 
-    @classmethod
-    def measure(cls, items: DataFrame, orders: DataFrame, share: float = 0.01) -> "HotOrders":
-        """The ids that hold ``share`` of a feed's history; there are at most 2 / share of them."""
+MATCHES = {
+    "item_row_no": "bigint",
+    "order_row_no": "bigint",
+    "order_id": "string",
+    "seller_id": "string",
+    "price": ORDER_ITEMS["price"],
+    "wait_seconds": "bigint",
+}
 
-        def hot_ids(rows: DataFrame) -> list[str]:
-            return [row.key_value for row in frequent_values(rows, ["order_id"], share).collect()]
 
-        return cls(*map_concurrently(items.sparkSession, hot_ids, [items, orders]))
+def waiting_rows(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of both feeds that can match, each with its ``feed``."""
+    shared = (ROW_NO, "order_id", LANDED_AT)
+    item_rows = items.selectExpr("'items' AS feed", *shared, "seller_id", "price")
+    order_rows = orders.where(is_delivered()).selectExpr("'orders' AS feed", *shared)
+    return item_rows.unionByName(order_rows, allowMissingColumns=True).where("order_id IS NOT NULL")
 
-    def lane_count(self, hot_ids: Sequence[str]) -> Column:
-        """The number of lanes of a row's order."""
-        return F.when(F.col("order_id").isin(list(hot_ids)), self.lanes).otherwise(1)
 
+def emit_matches(
+    items: DataFrame, orders: DataFrame, path: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS
+) -> BatchLog:
+    """Append each pair of an item row and a delivered row of its order that land close enough.
 
-def matched_rows(items: DataFrame, orders: DataFrame, hot: HotOrders = HotOrders()) -> DataFrame:
-    """Each pair of an item row and a delivered row of its order that land close enough.
-
-    Both feeds must arrive in ascending ``landed_at``. The watermarks and the time limits let
-    Spark forget the rows that can no longer match.
+    Both feeds must arrive in ascending ``landed_at``. A row is forgotten once the other feed has
+    moved on so far that it can no longer match.
     """
-
-    def in_lanes(rows: DataFrame, own: Sequence[str], other: Sequence[str]) -> DataFrame:
-        return (
-            rows.where(F.isnotnull("order_id"))
-            .withWatermark(LANDED_AT, ALLOWED_DELAY)
-            .withColumn("own_lane", F.pmod(F.hash(ROW_NO), hot.lane_count(own)))
-            .withColumn("other_lane", F.explode(F.sequence(F.lit(0), hot.lane_count(other) - 1)))
-        )
-
-    item_rows = items.select(ROW_NO, "order_id", "seller_id", "price", LANDED_AT)
-    order_rows = orders.where(is_delivered()).select(ROW_NO, "order_id", LANDED_AT)
-    belong_together = F.expr(
-        "i.order_id = o.order_id AND i.own_lane = o.other_lane AND i.other_lane = o.own_lane"
-        f" AND o.{LANDED_AT} >= i.{LANDED_AT} - INTERVAL {DAYS_BEFORE_ITEM + 1} DAYS"
-        f" AND o.{LANDED_AT} <= i.{LANDED_AT} + INTERVAL {DAYS_AFTER_ITEM + 1} DAYS"
+    spark, arrivals = items.sparkSession, waiting_rows(orders, items)
+    log = BatchLog(spark, path, MATCHES)
+    schema = {**dict(arrivals.dtypes), "batch_no": "bigint"}
+    layout = hash_buckets("order_id", buckets)
+    waiting = PartitionedTable(spark, f"{checkpoint}/waiting", schema, layout)
+    match = partial(_match_batch, waiting=waiting, log=log, progress=f"{checkpoint}/progress")
+    for_each_batch(arrivals, f"{checkpoint}/stream", match)
+    return log
+
+
+def matched_rows(item_side: DataFrame, order_side: DataFrame) -> DataFrame:
+    """The ``MATCHES`` between the items of one set of waiting rows and the orders of another."""
+    items = item_side.where("feed = 'items'").selectExpr(
+        f"{ROW_NO} AS item_row_no", "order_id", "seller_id", "price", f"{LANDED_AT} AS item_at"
     )
-    # Interval arithmetic follows the session's clock changes, so the limits above leave a day
-    # of slack. The exact ones apply to elapsed time, as an equality so that Spark does not try
-    # to derive watermarks from them.
-    waited_days = elapsed_days(f"i.{LANDED_AT}", f"o.{LANDED_AT}")
+    orders = order_side.where("feed = 'orders'").selectExpr(
+        f"{ROW_NO} AS order_row_no", "order_id", f"{LANDED_AT} AS order_at"
+    )
+    waited = F.unix_micros("order_at") - F.unix_micros("item_at")
     return (
-        in_lanes(item_rows, hot.in_items, hot.in_orders)
-        .alias("i")
-        .join(in_lanes(order_rows, hot.in_orders, hot.in_items).alias("o"), belong_together)
-        .where(clamp(waited_days, -DAYS_BEFORE_ITEM, DAYS_AFTER_ITEM) == waited_days)
-        .selectExpr(
-            f"i.{ROW_NO} AS item_row_no",
-            f"o.{ROW_NO} AS order_row_no",
-            "i.order_id",
-            "seller_id",
-            "price",
-            f"UNIX_SECONDS(o.{LANDED_AT}) - UNIX_SECONDS(i.{LANDED_AT}) AS wait_seconds",
-        )
+        salted_join(orders, items, "order_id")
+        .where(waited.between(-DAYS_BEFORE_ITEM * MICROS_PER_DAY, DAYS_AFTER_ITEM * MICROS_PER_DAY))
+        .withColumn("wait_seconds", F.unix_seconds("order_at") - F.unix_seconds("item_at"))
+        .select(*MATCHES)
     )
 
 
-def emit_matches(
-    items: DataFrame, orders: DataFrame, path: str, checkpoint: str, hot: HotOrders = HotOrders()
-) -> BatchLog:
-    """Append each of the ``matched_rows`` once.
-
-    Lanes are part of the saved state, so the first run's ``hot`` orders stay in force for the
-    life of the checkpoint.
-    """
-    spark, pinned = items.sparkSession, f"{checkpoint}/hot_orders.json"
-    if not files.exists(spark, pinned):
-        files.write_text(spark, pinned, json.dumps(asdict(hot)))
-    pairs = matched_rows(items, orders, HotOrders(**json.loads(files.read_text(spark, pinned))))
-    return keep_appended(pairs, path, f"{checkpoint}/stream", "append")
+def _match_batch(
+    batch: DataFrame, batch_no: int, waiting: PartitionedTable, log: BatchLog, progress: str
+) -> None:
+    new = batch.withColumn("batch_no", F.lit(batch_no).cast("bigint"))
+    # A replayed batch finds its own rows waiting, and must see only what it saw the first time.
+    is_earlier = F.col("batch_no") < batch_no
+    earlier = waiting.read_for(new).where(is_earlier).select(*new.columns)
+    log.write(matched_rows(new, earlier.union(new)).union(matched_rows(earlier, new)), batch_no)
+    stays = is_earlier & ~_is_expired(_advance(progress, batch, batch_no))
+    waiting.merge(new, lambda stored, added: stored.where(stays).unionByName(added))
+
+
+def _advance(progress: str, batch: DataFrame, batch_no: int) -> dict[str, int]:
+    """Note how far each feed has come with this batch, and return how far it had come before."""
+    spark, own = batch.sparkSession, f"{progress}/{batch_no}.json"
+    previous = f"{progress}/{batch_no - 1}.json"
+    before = json.loads(files.read_text(spark, previous)) if batch_no else {}
+    if not files.exists(spark, own):
+        latest = dict(batch.groupBy("feed").agg(F.unix_micros(F.max(LANDED_AT))).collect())
+        files.write_text(spark, own, json.dumps({**before, **latest}))
+    return before
+
+
+def _is_expired(reached: dict[str, int]) -> Column:
+    expired = F.lit(False)
+    waits = [("items", "orders", DAYS_AFTER_ITEM), ("orders", "items", DAYS_BEFORE_ITEM)]
+    for feed, other, days in waits:
+        if other in reached:
+            oldest = reached[other] - ALLOWED_DELAY_MICROS - days * MICROS_PER_DAY
+            expired |= (F.col("feed") == feed) & (F.unix_micros(LANDED_AT) < oldest)
+    return expired

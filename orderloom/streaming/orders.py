@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.clock import date_in_zone, month_of, year_of
+from orderloom.functions.clock import date_in_zone, year_of
+from orderloom.jobs.gate import GatedTable
 from orderloom.jobs.serving_table import serving_table
 from orderloom.plans.cleaning import ORDER_RULE, is_delivered
-from orderloom.plans.flow import OrderFlow
 from orderloom.schemas import DELIVERED, LANDED_AT, PROMISED, PURCHASED, ROW_NO, SERVING_KEY
-from orderloom.sources.partitioned import Layout, PartitionedTable
+from orderloom.sources.partitioned import Layout, PartitionedTable, hash_buckets
 from orderloom.sources.scratch import Scratch
 from orderloom.streaming.arrivals import clean_stream
+from orderloom.streaming.lookups import OrderLookups
 from orderloom.streaming.runs import for_each_batch
-from orderloom.streaming.sinks import BatchLog, keep_appended, keep_upserted
+from orderloom.streaming.sinks import DEFAULT_BUCKETS, BatchLog, keep_appended, keep_upserted
 
 LATE_AFTER_DAYS = 7
 
@@ -20,9 +21,9 @@ _ORDER_VALUES = ("customer_id", PURCHASED, DELIVERED)
 
 
 def load_new_orders(
-    orders: DataFrame, flow: OrderFlow, path: str, checkpoint: str
+    orders: DataFrame, lookups: OrderLookups, path: str, checkpoint: str
 ) -> PartitionedTable:
-    """Enrich each newly delivered order from ``flow`` and merge it into the serving table.
+    """Enrich each newly delivered order from the ``lookups`` and merge it into the serving table.
 
     Orders must arrive in ascending ``row_no`` and after their items. An order's first complete
     delivered row decides for good, so the merge never replaces a row and only adds files.
@@ -31,19 +32,33 @@ def load_new_orders(
 
     def load(new_orders: DataFrame, _batch_no: int) -> None:
         with Scratch(table.spark, "load") as scratch:
-            table.insert_missing(scratch.stage(flow.restricted_to(new_orders).serving), SERVING_KEY)
+            table.insert_missing(scratch.stage(lookups.flow_for(new_orders).serving), SERVING_KEY)
 
     for_each_batch(clean_stream(orders, ORDER_RULE, *_ORDER_VALUES, PROMISED), checkpoint, load)
     return table
 
 
+def load_new_orders_gated(
+    orders: DataFrame, lookups: OrderLookups, table: GatedTable, checkpoint: str
+) -> None:
+    """As ``load_new_orders``, but each batch passes the table's gate or is quarantined."""
+
+    def load(new_orders: DataFrame, _batch_no: int) -> None:
+        if not new_orders.isEmpty():
+            table.load(lookups.flow_for(new_orders), "incremental")
+
+    for_each_batch(clean_stream(orders, ORDER_RULE, *_ORDER_VALUES, PROMISED), checkpoint, load)
+
+
 def emit_delivered_orders(orders: DataFrame, path: str, checkpoint: str) -> BatchLog:
     """Append each order once, when its first complete delivered row arrives."""
     first_rows = clean_stream(orders, ORDER_RULE, *_ORDER_VALUES)
     return keep_appended(first_rows, path, checkpoint, "update")
 
 
-def track_statuses(orders: DataFrame, path: str, checkpoint: str) -> PartitionedTable:
+def track_statuses(
+    orders: DataFrame, path: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS
+) -> PartitionedTable:
     """Keep each order's latest status, and whether it is ready for the incremental load."""
     statuses = (
         orders.where(F.isnotnull("order_id"))
@@ -56,7 +71,7 @@ def track_statuses(orders: DataFrame, path: str, checkpoint: str) -> Partitioned
             (F.count_if(ORDER_RULE.is_usable()) > 0).alias("is_ready"),
         )
     )
-    layout = Layout("landed_month", "first_landed_at", lambda at: month_of(date_in_zone(at)))
+    layout = hash_buckets("order_id", buckets)
     return keep_upserted(statuses, ["order_id"], path, layout, checkpoint)
 
 

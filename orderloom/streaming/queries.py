@@ -5,17 +5,23 @@ progress. What it has stored in the end is returned.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.functions.clock import to_instant, utc_midnight
+from orderloom.jobs.gate import GatedTable, quarantine_table
+from orderloom.jobs.serving_table import serving_table
+from orderloom.jobs.upkeep import backfill
 from orderloom.plans.flow import OrderFlow
-from orderloom.schemas import LANDED_AT, ROW_NO
+from orderloom.schemas import LANDED_AT, PURCHASED, ROW_NO, SERVING
 from orderloom.session import map_concurrently
 from orderloom.sources.partitioned import PartitionedTable
-from orderloom.sources.scratch import Scratch, stage
+from orderloom.sources.scratch import Scratch
 from orderloom.sources.tables import Tables
 from orderloom.streaming import dimensions, matches, orders, totals
+from orderloom.streaming.lookups import OrderLookups
 from orderloom.streaming.replay import Replay, play
 from orderloom.streaming.sinks import BatchLog
 
@@ -39,11 +45,33 @@ def _after_replay(
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table, built by enriching each batch's newly delivered orders."""
     flow = OrderFlow.read(spark, data_dir)
-    flow.centroids = stage(flow.centroids)
-    job = partial(orders.load_new_orders, flow=flow)
+    lookups = OrderLookups.refresh(flow, Scratch(spark, "lookups").folder)
+    job = partial(orders.load_new_orders, lookups=lookups)
     return _after_replay(job, _BY_ROW, flow.tables["raw_orders"])
 
 
+def gated_serving_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving table and quarantine after an incremental load, a merge and a backfill, all gated."""
+    tables, scratch = Tables(spark, data_dir), Scratch(spark, "upkeep")
+    signed = {"written_by": "string"}
+    gated = GatedTable(
+        serving_table(spark, scratch.path("serving"), extra=signed),
+        quarantine_table(spark, scratch.path("quarantine"), signed),
+    )
+    by_july = OrderFlow(tables.landed_before(date(2018, 7, 1)))
+    lookups = OrderLookups.refresh(by_july, scratch.path("lookups"))
+    feed = Replay(by_july.tables["raw_orders"], _BY_ROW, scratch.path("feed"))
+    state = scratch.path("state")
+    play([feed], lambda arrived: orders.load_new_orders_gated(arrived, lookups, gated, state))
+
+    flow = OrderFlow(tables)
+    is_recent = to_instant(PURCHASED, flow.zone) >= utc_midnight(date(2018, 4, 10))
+    gated.load(flow.restricted_to(scratch.stage(flow.orders.where(is_recent))), "merge")
+    backfill(flow, gated, date(2018, 1, 20), date(2018, 3, 25))
+    served = gated.serving.read().selectExpr(*SERVING, *signed, "FALSE AS quarantined")
+    return served.union(gated.quarantine.read().selectExpr(*SERVING, *signed, "TRUE"))
+
+
 def stream_first_delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order, emitted once when its first complete delivered row arrived."""
     feed = Tables(spark, data_dir)["raw_orders"]
@@ -77,8 +105,7 @@ def stream_order_item_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of an item row and a delivered row of its order that landed close enough."""
     tables = Tables(spark, data_dir)
     feeds = tables["raw_order_items"], tables["raw_orders"]
-    job = partial(matches.emit_matches, hot=matches.HotOrders.measure(*feeds))
-    return _after_replay(job, _BY_ARRIVAL, *feeds)
+    return _after_replay(matches.emit_matches, _BY_ARRIVAL, *feeds)
 
 
 def stream_zip_centroids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,10 +28,6 @@ def read_inbox(spark: SparkSession, folder: str, schema: Schema) -> DataFrame:
 def catch_up(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process what has arrived since the progress saved in ``checkpoint``, then return."""
     settings = {name: spark.conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
-    if spark.sparkContext.master.startswith("local"):
-        # State partitions are never coalesced, and one machine gains nothing from more than
-        # one per core.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with temporary_settings(spark, settings):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

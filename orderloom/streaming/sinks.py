@@ -11,6 +11,10 @@ from orderloom.sources import files
 from orderloom.sources.partitioned import Layout, PartitionedTable
 from orderloom.streaming.runs import catch_up, for_each_batch
 
+# Tables that grow with the orders are kept in hash buckets, and a batch opens only those of its
+# own orders. The number is fixed when a table is made; aim at a few hundred megabytes each.
+DEFAULT_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class BatchLog:

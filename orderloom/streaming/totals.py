@@ -18,11 +18,11 @@ from orderloom.schemas import (
     SELLER_TOTALS,
     SERVING_KEY,
 )
-from orderloom.sources.partitioned import Layout, PartitionedTable
+from orderloom.sources.partitioned import Layout, PartitionedTable, hash_buckets
 from orderloom.sources.scratch import Scratch
 from orderloom.streaming.arrivals import clean_stream, first_arrivals
 from orderloom.streaming.runs import for_each_batch
-from orderloom.streaming.sinks import BatchLog
+from orderloom.streaming.sinks import DEFAULT_BUCKETS
 
 _LINE_VALUES = ("seller_id", "price", "freight_value")
 
@@ -35,13 +35,14 @@ DAILY_REVENUE = {
 
 
 def keep_seller_totals(
-    orders: DataFrame, items: DataFrame, path: str, checkpoint: str
+    orders: DataFrame, items: DataFrame, path: str, checkpoint: str, buckets: int = DEFAULT_BUCKETS
 ) -> PartitionedTable:
     """Keep the total of each order and seller, whichever of order and items comes first.
 
     Both feeds pass through one deduplication, in which an order is the line without a number.
     What is new joins the history beside the checkpoint, and the orders that it concerns are
     totalled again from there. Nothing is added to a stored total, so replays are harmless.
+    History and totals lie in buckets of orders, and a batch opens only those that it touches.
     """
     spark = orders.sparkSession
     order_rows = orders.where(ORDER_RULE.is_usable()).select(
@@ -49,14 +50,15 @@ def keep_seller_totals(
     )
     line_rows = items.where(ITEM_RULE.is_usable()).select(ROW_NO, *ITEM_RULE.key, *_LINE_VALUES)
     both = order_rows.unionByName(line_rows, allowMissingColumns=True)
-    history = BatchLog(spark, f"{checkpoint}/history", dict(both.dtypes))
-    layout = Layout("purchase_month", PURCHASED, month_of)
+    layout = hash_buckets("order_id", buckets)
+    history = PartitionedTable(spark, f"{checkpoint}/history", dict(both.dtypes), layout)
     table = PartitionedTable(spark, path, SELLER_TOTALS, layout)
 
-    def update(new_rows: DataFrame, batch_no: int) -> None:
-        history.write(new_rows, batch_no)
+    def update(new_rows: DataFrame, _batch_no: int) -> None:
+        history.append(new_rows)
         changed = new_rows.select("order_id").distinct()
-        known = lookup_join(history.read(), changed, "order_id", "left_semi")
+        # A replayed batch has joined the history twice.
+        known = lookup_join(history.read_for(changed), changed, "order_id", "left_semi").distinct()
         is_order = F.isnull("order_item_id")
         with Scratch(spark, "totals") as scratch:
             totals = seller_totals(known.where(is_order), known.where(~is_order))

@@ -7,15 +7,18 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom import cli
 from orderloom.functions.clock import utc_midnight
 from orderloom.jobs import database_load, upkeep
 from orderloom.jobs import serving_table as serving
 from orderloom.jobs.warehouse_load import LoadConfig, load_warehouse, split_by_conformance
 from orderloom.plans.flow import OrderFlow
 from orderloom.quality import QualityError
+from orderloom.quality.ranges import Range
 from orderloom.schemas import ENRICHED, SERVING, TEMPERATURE, VALUE
 from orderloom.sources.database import Database, embedded_database
 from orderloom.sources.partitioned import PartitionedTable
+from orderloom.sources.tables import Tables
 from tests.awkward import item, order, write_shop
 from tests.helpers import assert_same_rows, data_files, frame, rows_of
 
@@ -124,6 +127,23 @@ def test_archiving_resumes_after_a_stop_between_its_steps(spark, tmp_path, monke
         assert order_ids(archive.read()) == ["just before", "old"]
 
 
+def test_an_order_with_two_purchase_times_keeps_both_through_two_archive_runs(spark, tmp_path):
+    shop = write_shop(tmp_path / "data", [order("old")], [item("old", seller="first")])
+    main = stored_table(spark, tmp_path / "main")
+    upkeep.backfill(OrderFlow.read(spark, shop), main, date(2018, 3, 1), date(2018, 3, 1))
+    archive = serving.serving_table(spark, str(tmp_path / "archive"))
+    for as_of in (date(2018, 7, 1), date(2020, 1, 1)):
+        upkeep.archive_expired(main, archive, as_of, 1)
+    assert order_ids(archive.read()) == ["at midnight", "just before", "old", "old"]
+
+
+def test_a_merge_moves_a_row_to_its_new_month(spark, tmp_path):
+    table = stored_table(spark, tmp_path)
+    upkeep.merge_updates(table, frame(spark, SERVING, [row("old", "2018-05-01 00:00", "first")]))
+    months = table.read().where("order_id = 'old'").select("purchase_month")
+    assert rows_of(months) == [("2018-05",)]
+
+
 def test_retention_from_a_leap_day():
     assert upkeep.retention_cutoff(date(2020, 2, 29), 1) == date(2019, 2, 28)
     assert upkeep.retention_cutoff(date(2020, 2, 29), 4) == date(2016, 2, 29)
@@ -161,6 +181,44 @@ def test_the_daily_load_follows_its_configuration(spark, tmp_path):
     assert rows_of(reasons) == [("id_too_long",), (f"{VALUE}_out_of_range",)]
 
 
+def test_a_reload_leaves_nothing_behind_in_months_that_lost_their_rows(spark, tmp_path):
+    def load(run: str, bought: str, **settings) -> list[list[str]]:
+        orders = [order("moves", bought=bought), order("dear", bought="2018-04-01 10:00")]
+        shop = write_shop(tmp_path / run, orders, [item("moves"), item("dear", price=500)])
+        config = LoadConfig(shop, f"{tmp_path}/serving", f"{tmp_path}/quarantine", **settings)
+        load_warehouse(spark, config)
+        gated = config.gated_table(spark)
+        return [order_ids(table.read()) for table in (gated.serving, gated.quarantine)]
+
+    assert load("first", "2018-02-05 10:00") == [["dear", "moves"], []]
+    tighter = {VALUE: Range(high=100)}
+    assert load("second", "2018-03-01 10:00", bounds=tighter) == [["moves"], ["dear"]]
+    assert load("third", "2018-03-01 10:00") == [["dear", "moves"], []]
+
+
+def test_no_gated_way_of_loading_serves_a_quarantined_row(spark, tmp_path):
+    def shop(name: str, dear: str) -> str:
+        items = [item(order_id, price=500 if order_id == dear else 5) for order_id in "ab"]
+        return write_shop(tmp_path / name, [order("a"), order("b")], items)
+
+    paths = {"serving_path": f"{tmp_path}/serving", "quarantine_path": f"{tmp_path}/quarantine"}
+    settings = {"data_dir": shop("first", "a"), **paths, "bounds": {VALUE: {"high": 100}}}
+    (tmp_path / "load.json").write_text(json.dumps(settings))
+    gated = LoadConfig.read(spark, f"{tmp_path}/load.json").gated_table(spark)
+    cli.main(["load", f"--config={tmp_path}/load.json"])
+    Tables(spark, settings["data_dir"])["raw_orders"].write.parquet(f"{tmp_path}/inbox")
+    loads = [
+        ("a", "b", ["backfill", "--first=2018-03-01", "--last=2018-03-31"]),
+        ("b", "a", ["merge"]),
+        ("a", "b", ["load-new-orders", f"--inbox={tmp_path}/inbox", f"--checkpoint={tmp_path}/at"]),
+    ]
+    for dear, cheap, command in loads:
+        tables = [f"--data-dir={shop(command[0], dear)}", f"--table={paths['serving_path']}"]
+        cli.main([*command, *tables, f"--gate={tmp_path}/load.json"])
+        assert order_ids(gated.serving.read()) == [cheap]
+        assert order_ids(gated.quarantine.read()) == [dear]
+
+
 def test_a_database_load_upserts_and_absorbs_retried_tasks(spark, monkeypatch):
     insert = Database.insert
     monkeypatch.setattr(Database, "insert", lambda db, rows, to: insert(db, rows.union(rows), to))

@@ -4,15 +4,19 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.definitions import sql_for
 from orderloom.plans.flow import OrderFlow
 from orderloom.schemas import LANDED_AT, ORDER_ITEMS, ORDERS, ROW_NO, WEATHER_REPLIES
+from orderloom.sources.partitioned import hash_buckets
 from orderloom.sources.tables import Tables
 from orderloom.streaming import dimensions, matches, orders, totals
+from orderloom.streaming.lookups import OrderLookups
 from orderloom.streaming.replay import Replay
-from tests.awkward import GOOD_BODY, item, numbered, order, reply
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql
+from orderloom.streaming.runs import read_inbox
+from tests.awkward import GOOD_BODY, item, numbered, order, reply, write_shop
+from tests.helpers import assert_same_rows, data_files, frame, rows_of, run_sql
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -44,7 +48,7 @@ def forget_last_commit(checkpoint: Path) -> None:
 def test_a_replayed_batch_changes_nothing(spark, awkward_dir, tmp_path, name, job, feeds, arrival):
     tables = Tables(spark, awkward_dir)
     if job is orders.load_new_orders:
-        job = partial(job, flow=OrderFlow(tables))
+        job = partial(job, lookups=OrderLookups.refresh(OrderFlow(tables), f"{tmp_path}/lookups"))
     replays = [Replay(tables[f], tables[f].columns[:1], f"{tmp_path}/{f}", 2) for f in feeds]
     streams = [replay.stream() for replay in replays]
     run = partial(job, *streams, path=f"{tmp_path}/table", checkpoint=f"{tmp_path}/state")
@@ -72,7 +76,7 @@ def test_a_total_appears_with_its_order_and_grows_with_late_items(spark, tmp_pat
     assert seen == [[], [12], [12], [19]]
 
 
-def test_hot_orders_match_once_in_their_first_lanes_and_old_rows_are_forgotten(spark, tmp_path):
+def test_rows_match_once_through_replays_and_old_rows_are_forgotten(spark, tmp_path):
     def feed(make, schema, name: str) -> Replay:
         landings = ["2018-01-01", "2018-01-01", "2019-01-01", "2019-01-02"]
         rows = [make("hot", landed_at=landed) for landed in landings for _ in range(5)]
@@ -80,15 +84,79 @@ def test_hot_orders_match_once_in_their_first_lanes_and_old_rows_are_forgotten(s
 
     feeds = feed(item, ORDER_ITEMS, f"{tmp_path}/items"), feed(order, ORDERS, f"{tmp_path}/orders")
     for batch in range(4):
+        if batch > 1:
+            forget_last_commit(tmp_path / "state")
         for replay in feeds:
             replay.deliver(batch)
-        hot = matches.HotOrders(["hot"], ["hot"], lanes=2 + batch)
         streams = [replay.stream() for replay in feeds]
-        log = matches.emit_matches(*streams, f"{tmp_path}/pairs", f"{tmp_path}/state", hot)
+        log = matches.emit_matches(*streams, f"{tmp_path}/pairs", f"{tmp_path}/state")
     same_year = [(i, o) for i in range(1, 21) for o in range(1, 21) if (i > 10) == (o > 10)]
     assert rows_of(log.read().select("item_row_no", "order_row_no")) == same_year
-    state = spark.read.format("statestore").load(f"{tmp_path}/state/stream", joinSide="left")
-    assert {number for (number,) in state.select("value.row_no").collect()} == set(range(11, 21))
+    waiting = spark.read.parquet(f"{tmp_path}/state/waiting").select("feed", ROW_NO)
+    assert rows_of(waiting) == [(feed, n) for feed in ("items", "orders") for n in range(11, 21)]
+
+
+def test_an_order_is_split_in_the_batch_in_which_it_turns_hot(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    items = frame(spark, ORDER_ITEMS, numbered([item("hot")] * 40_000))
+    batch = matches.waiting_rows(frame(spark, ORDERS, numbered([order("hot")])), items)
+    pairs = matches.matched_rows(batch, batch)
+    per_task = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000 and max(per_task) <= 12_000
+
+
+def spoil_other_buckets(spark, folder: Path, order_id: str) -> None:
+    """Overwrite all buckets but an order's with made-up garbage, so that reading one would fail."""
+    layout = hash_buckets("order_id", 16)
+    (own,) = spark.range(1).select(layout.partition_of(F.lit(order_id))).first()
+    bucketed = [path for path in data_files(folder) if path.parent.name.startswith(layout.column)]
+    others = [path for path in bucketed if path.parent.name != f"{layout.column}={own}"]
+    assert others
+    for path in others:
+        path.write_text("not Parquet")
+
+
+def test_a_batch_of_one_order_opens_no_other_bucket(spark, tmp_path):
+    order_rows = numbered([order(f"o{number}") for number in range(30)])
+    item_rows = [item(row["order_id"]) for row in order_rows]
+    flow = OrderFlow.read(spark, write_shop(tmp_path / "data", items=item_rows))
+    flow.tables["raw_order_items"].write.parquet(f"{tmp_path}/items")
+
+    def arrive(rows: list[dict]) -> list:
+        frame(spark, ORDERS, rows).write.mode("append").parquet(f"{tmp_path}/orders")
+        feed = read_inbox(spark, f"{tmp_path}/orders", ORDERS)
+        lookups = OrderLookups.refresh(flow, f"{tmp_path}/lookups")
+        jobs = {
+            "load": partial(orders.load_new_orders, feed, lookups),
+            "status": partial(orders.track_statuses, feed),
+            "totals": partial(
+                totals.keep_seller_totals, feed, read_inbox(spark, f"{tmp_path}/items", ORDER_ITEMS)
+            ),
+        }
+        return [job(f"{tmp_path}/{name}", f"{tmp_path}/{name} state") for name, job in jobs.items()]
+
+    arrive(order_rows[:-1])
+    spoil_other_buckets(spark, tmp_path, "o29")
+    served, *bucketed = arrive(order_rows[-1:])
+    assert served.read().count() == 30
+    last = frame(spark, ORDERS, order_rows[-1:])
+    assert [table.read_for(last).where("order_id = 'o29'").count() for table in bucketed] == [1, 1]
+
+
+def test_lookups_take_in_new_files_and_start_over_after_a_changed_one(spark, tmp_path):
+    shop = Tables(spark, write_shop(tmp_path / "shop"))
+    for name in ("raw_customers", "raw_geolocation"):
+        shop[name].write.parquet(f"{tmp_path}/data/{name}.parquet")
+    seen = []
+    for order_id, mode in [("a", "append"), ("b", "append"), ("c", "overwrite")]:
+        lines = frame(spark, ORDER_ITEMS, numbered([item(order_id)]))
+        lines.write.mode(mode).parquet(f"{tmp_path}/data/raw_order_items.parquet")
+        lookups = OrderLookups.refresh(OrderFlow.read(spark, f"{tmp_path}/data"), f"{tmp_path}/own")
+        stored = rows_of(lookups.items.read().select("order_id"))
+        seen.append((stored, data_files(tmp_path / "own")))
+    assert [rows for rows, _ in seen] == [[("a",)], [("a",), ("b",)], [("c",)]]
+    assert seen[0][1] < seen[1][1]
 
 
 def test_malformed_replies_are_set_aside(spark, tmp_path):
