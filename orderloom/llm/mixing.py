@@ -10,7 +10,6 @@ is each source's miss of its target and its Hessian is diagonal, so a Newton ste
 sum. Everything is a DataFrame expression, and not even the list of sources is collected.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame

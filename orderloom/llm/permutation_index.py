@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.vectors import as_lists, as_matrix, directions, paired_products, usable_vectors
@@ -20,6 +20,7 @@ from orderloom.sources.scratch import stage
 
 _QUERIES_AT_A_TIME = 128
 _RANKED_AT_A_TIME = 1024
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,8 @@ class PermutationIndex:
         vector: of several, the lexicographically smallest.
         """
         usable = stage(_one_per_id(vectors))
-        sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(settings.sample_rows).toArrow()
+        shuffled = usable.orderBy(F.xxhash64("vec_id"), "vec_id")
+        sample = shuffled.limit(settings.sample_rows).toArrow()
         if len(sample):
             lengths = sample["dimensions"].to_numpy()
             rows = as_matrix(sample["embedding"].filter(lengths == np.bincount(lengths).argmax()))
@@ -169,16 +171,13 @@ class PermutationIndex:
         return found.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-
-
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     smallest = usable_vectors(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     return smallest.withColumn("dimensions", F.size("embedding"))
 
 
-def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
-    """The rows in parts by a hash of their id, each part paired with every part of the other side."""
+def _dealt(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> GroupedData:
+    """The rows in parts by a hash of their id, each paired with every part of the other side."""
     dealt = rows.withColumn(own, F.pmod(F.xxhash64(F.lit(own), "vec_id"), F.lit(own_parts)))
     paired = dealt.withColumn(other, F.expr(f"EXPLODE(SEQUENCE(0L, {other_parts - 1}))"))
     return paired.groupBy("shard", "block")
@@ -201,7 +200,8 @@ def _search_shard(
 
         query_ids = queries["vec_id"].to_numpy()[:, None]
         askers = np.repeat(np.arange(len(queries)), promising.shape[1])
-        scores = paired_products(as_matrix(queries["embedding"]), askers, vectors, promising.ravel())
+        asking = as_matrix(queries["embedding"])
+        scores = paired_products(asking, askers, vectors, promising.ravel())
         scores, found = scores.reshape(promising.shape), ids[promising]
         best = _largest(np.where(found == query_ids, -np.inf, scores), min(k, found.shape[1]))
         scores, found = (np.take_along_axis(x, best, axis=1) for x in (scores, found))

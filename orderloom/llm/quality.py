@@ -49,8 +49,9 @@ def train_classifier(
     )
     merged = F.array(*[F.bool_or(F.col("labels")[i]) for i in range(len(faults))])
     with workspace(docs.sparkSession, "examples") as scratch:
-        texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(chosen), "doc_id")
-        one_per_id = texts.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
+        texts = docs.select("doc_id", text_bytes().alias("text"))
+        labelled = texts.join(F.broadcast(chosen), "doc_id")
+        one_per_id = labelled.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
         examples = scratch.stage(one_per_id.groupBy("text").agg(merged.alias("labels")))
         return train_text_classifier(examples, faults)
 

@@ -33,7 +33,9 @@ def test_the_work_per_vector_grows_far_slower_than_its_group():
 
 
 @pytest.mark.parametrize(
-    "settings", [LinkSettings(), LinkSettings(posting_cost=2, block_rows=25)], ids=["whole", "banded"]
+    "settings",
+    [LinkSettings(), LinkSettings(posting_cost=2, block_rows=25)],
+    ids=["whole", "banded"],
 )
 def test_links_and_components_match_brute_force(spark, settings):
     generator = np.random.default_rng(10)

@@ -62,7 +62,9 @@ def test_sites_that_differ_only_by_chance_count_for_nothing(spark):
 
 
 @pytest.mark.parametrize(
-    "labels", [[], [(4, False), (4, None), (None, True), (1, False), (99, True)]], ids=["none", "odd"]
+    "labels",
+    [[], [(4, False), (4, None), (None, True), (1, False), (99, True)]],
+    ids=["none", "odd"],
 )
 def test_without_examples_of_a_fault_all_rows_with_words_stay(spark, labels):
     docs = documents(spark, ODD_DOCUMENTS)

@@ -20,8 +20,8 @@ def test_shards_are_even_and_only_the_hot_group_is_divided(spark, hot_ids):
     generator = random.Random(6)
     texts = [f"{n} {prose(n, generator.randint(1, 20))}" for n in range(1000)]
     rows = [*enumerate([*texts, *texts[:300], "x" * 600]), *((n, "hot " * 15) for n in hot_ids)]
-    places = assigned(documents(spark, rows), 8).select("record.doc_id", "record.text", "shard", "slot")
-    result = places.toPandas()
+    places = assigned(documents(spark, rows), 8)
+    result = places.select("record.doc_id", "record.text", "shard", "slot").toPandas()
     assert sorted(zip(result.doc_id, result.text)) == sorted(rows)
 
     sizes = result.text.str.len().groupby(result.shard).sum()

@@ -31,7 +31,8 @@ def test_batches_encode_exactly_as_the_library_does(name):
     parts = [*"   \n\n\t\r\0\x1c\x85\xa0 　﻿'<1.é€я", "s", "word", "<|endoftext|>"]
     encoder, library = BatchEncoder(definition), Tokenizer.from_str(definition)
     for most in (0, 12, 12):
-        texts = ["".join(generator.choices(parts, k=generator.randint(0, most))) for _ in range(2000)]
+        sizes = generator.choices(range(most + 1), k=2000)
+        texts = ["".join(generator.choices(parts, k=size)) for size in sizes]
         ids, counts = encoder.encode(pa.array(texts, pa.binary()))
         found = [own.tolist() for own in np.split(ids, counts.cumsum()[:-1])]
         assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
