@@ -36,9 +36,9 @@ _BATCH_BYTES = 3 << 20
 class ModelSettings:
     """The network's shape and training.
 
-    The corpus is dealt into ``rounds`` parts. In a round, every task trains on its share of one
-    part and the results are averaged, so each text is learned from once. ``lexicon_size`` bounds
-    what is broadcast; beyond ``own_units`` it changes no score.
+    The corpus is dealt into ``training_parts``. For one part after the other, every task trains on
+    its share and the results are averaged, so each text is learned from once. ``lexicon_size``
+    bounds what is broadcast; well above ``own_units`` it changes no score.
     """
 
     own_units: int = 256
@@ -47,7 +47,7 @@ class ModelSettings:
     dimensions: int = 16
     noise_units: int = 12
     learning_rate: float = 0.15
-    rounds: int = 3
+    training_parts: int = 3
     lexicon_size: int = 400_000
 
 
@@ -175,8 +175,8 @@ def train_language_model(
     shared = lexicon.broadcast(docs.sparkSession)
     unigram = lexicon.unit_masses / lexicon.unit_masses.sum()
     network = LogBilinear.untrained(unigram, settings.context, settings.dimensions)
-    for turn in range(settings.rounds):
-        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.rounds)) == turn)
+    for turn in range(settings.training_parts):
+        part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.training_parts)) == turn)
         trainer = ContrastiveTrainer(network, unigram, settings.noise_units, settings.learning_rate)
         network = _train_and_average(part, trainer, shared)
     return LanguageModel(network, shared, counts, train_tokens, distinct_tokens)

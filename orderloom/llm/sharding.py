@@ -6,7 +6,7 @@ Any range too full to place a shard boundary accurately is subdivided at the qua
 size-weighted sample of its keys, and the new ranges are weighed exactly. Each boundary finally
 takes the edge of a range nearest to its ideal position.
 
-Only samples and range weights are collected: a fixed number per shard and round.
+Only samples and range weights are collected: a fixed number per shard and subdivision.
 """
 
 from dataclasses import dataclass
