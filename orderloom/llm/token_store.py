@@ -178,7 +178,9 @@ def _in_id_order(docs: DataFrame, shard_bytes: int) -> DataFrame:
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     order = ["doc_id", F.xxhash64("text")]
     shards = partitions_for(docs.sparkSession, total, shard_bytes)
-    return texts.repartitionByRange(shards, *order).sortWithinPartitions(*order)
+    # The source partition breaks ties, so even one much repeated row is spread over shards.
+    spread = texts.withColumn("origin", F.spark_partition_id())
+    return spread.repartitionByRange(shards, *order, "origin").sortWithinPartitions(*order)
 
 
 def _write_shard(
@@ -208,7 +210,7 @@ def _with_keys(written: DataFrame, names: tuple, first_rows: list, starts: list)
         list(zip(names, range(len(names)), first_rows, starts)),
         "file string, shard int, first_row bigint, first_token bigint",
     )
-    # There is one row per shard file, and all of them are on the driver already.
+    # There is one row per shard file, as in the manifest.
     placed = written.join(F.broadcast(shards), "file").selectExpr(
         "STRUCT(doc_id) AS id",
         "first_row + place AS row",
