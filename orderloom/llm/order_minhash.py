@@ -3,15 +3,15 @@
 Texts with the same words are one *node*. Nodes that share a sketch key share a *bucket* and are
 candidates for a link. A bucket may be huge, so its pairs are never listed. Instead:
 
-1. Each member is aligned with the nearest earlier member of its block. Those links are as many
-   as the members, and they connect nearly all of any group of near copies.
+1. The members of each block are aligned along a spanning forest of their closest pairs. Those
+   are fewer than the members, and they connect nearly all of any group of near copies.
 2. What is left are pairs whose ends lie in different classes. They are screened in tiles of
    bounded size, by a bitmap bound that rejects no similar pair, and all that pass are aligned.
 
 So the classes are exactly those that aligning every candidate pair would give.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
@@ -30,6 +30,9 @@ from orderloom.operators.frames import with_computed_once
 from orderloom.operators.joins import lookup_join, with_group_summary
 from orderloom.sources.scratch import Scratch, stage
 
+# Picks pairs of a tile's members, from their distances and their keys before the tile's own.
+Chooser = Callable[[np.ndarray, list], Iterator[tuple[int, int]]]
+
 _TILE = ["bucket", "asking_block", "asked_block"]
 
 
@@ -77,7 +80,8 @@ def _classify(docs: DataFrame, settings: SketchSettings) -> DataFrame:
             f"key {KEY_TYPE}, digest binary, length int, bitmap binary, buckets array<bigint>",
         )
         sketches = scratch.stage(sketches.withColumn("row", F.monotonically_increasing_id()))
-        sketches = scratch.stage(with_group_summary(sketches, ["digest"], F.min("row").alias("node")))
+        first_copy = F.min("row").alias("node")
+        sketches = scratch.stage(with_group_summary(sketches, ["digest"], first_copy))
         nodes = _connect(sketches.where("row = node"), texts, settings, scratch)
 
         rows = lookup_join(sketches.select("key", "row", "node"), nodes, "node", "left")
@@ -111,18 +115,16 @@ def _connect(
     members = with_group_summary(postings, ["bucket"], F.count("*").alias("bucket_size"))
     members = scratch.stage(members.where("bucket_size > 1"))
     involved = nodes.join(members.select("node").distinct(), "node")
-    involved = scratch.stage(
-        texts.dropDuplicates(["key"]).join(involved.select("key", "node", "length", "bitmap"), "key")
-    )
+    involved = scratch.stage(texts.dropDuplicates(["key"]).join(involved, "key"))
 
-    def links_in(tiles: DataFrame, nearest_only: bool) -> DataFrame:
-        pairs = _screen(lookup_join(tiles, involved, "node"), settings.threshold, nearest_only)
+    def links_in(tiles: DataFrame, choose: Chooser) -> DataFrame:
+        pairs = _screen(lookup_join(tiles, involved, "node"), settings.threshold, choose)
         return _verify(pairs, involved.select("node", "text"), settings)
 
-    likely = links_in(_diagonal_tiles(members, settings.block_size), nearest_only=True)
+    likely = links_in(_diagonal_tiles(members, settings.block_size), _spanning_forest)
     classes = with_components(involved.select("node"), "node", likely).toDF("node", "class")
     classed = scratch.stage(members.join(classes, "node"))
-    remaining = links_in(_open_tiles(classed, settings.block_size), nearest_only=False)
+    remaining = links_in(_open_tiles(classed, settings.block_size), _first_meetings)
     return with_components(classes, "class", remaining).select("node", "component")
 
 
@@ -163,34 +165,60 @@ def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _screen(tiles: DataFrame, threshold: float, nearest_only: bool) -> DataFrame:
-    """The pairs of nodes of different classes that their bitmaps leave possible."""
+def _screen(tiles: DataFrame, threshold: float, choose: Chooser) -> DataFrame:
+    """The pairs that ``choose`` picks from those that the bitmaps leave possible in each tile."""
+
+    def screen(members: Iterator[tuple]) -> Iterator[tuple]:
+        for (bucket, asking, asked), tile in groupby(members, itemgetter(0, 1, 2)):
+            *_, blocks, nodes, classes, lengths, bitmaps, keys = zip(*tile)
+            allowed = alignment.allowed_gaps(np.add.outer(lengths, lengths), threshold)
+            distances = _least_gaps(bitmaps, np.array(lengths)) / allowed
+            other_tile = np.add.outer(blocks, blocks) != asking + asked
+            distances[(distances > 1) | other_tile | np.equal.outer(classes, classes)] = np.inf
+            earlier_keys = [own[: own.index(bucket)] for own in keys]
+            for i, j in choose(distances, earlier_keys):
+                yield nodes[i], nodes[j], classes[i], classes[j]
+
     ordered = (
-        tiles.select(*_TILE, "block", "node", "class", "length", "bitmap")
+        tiles.select(*_TILE, "block", "node", "class", "length", "bitmap", "buckets")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, F.desc("length"), "node")
     )
-    screen = partial(_screen_tiles, threshold=threshold, nearest_only=nearest_only)
-    return map_rows(ordered, screen, "a bigint, b bigint, class_a bigint, class_b bigint").distinct()
-
-
-def _screen_tiles(members: Iterator[tuple], threshold: float, nearest_only: bool) -> Iterator[tuple]:
-    for (_, asking, asked), tile in groupby(members, itemgetter(0, 1, 2)):
-        *_, blocks, nodes, classes, lengths, bitmaps = zip(*tile)
-        block_of, class_of, length_of = np.array([blocks, classes, lengths])
-        width = None
-        for i in range(1, len(nodes)):
-            if len(bitmaps[i]) != width:
-                width = len(bitmaps[i])
-                folded = np.array([_fold(bitmap, width) for bitmap in bitmaps if len(bitmap) >= width])
-            gaps = np.bitwise_count(folded[:i] ^ folded[i]).sum(axis=1)
-            gaps = np.maximum(gaps, length_of[:i] - lengths[i])
-            possible = gaps <= alignment.allowed_gaps(length_of[:i] + lengths[i], threshold)
-            possible &= (class_of[:i] != classes[i]) & (block_of[:i] + blocks[i] == asking + asked)
-            partners = np.flatnonzero(possible)
-            if nearest_only and len(partners):
-                partners = [partners[gaps[partners].argmin()]]
-            yield from ((nodes[j], nodes[i], classes[j], classes[i]) for j in partners)
+    pairs = map_rows(ordered, screen, "a bigint, b bigint, class_a bigint, class_b bigint")
+    return pairs.distinct()
+
+
+def _spanning_forest(distances: np.ndarray, _earlier_keys: list) -> Iterator[tuple[int, int]]:
+    """The closest pairs that would connect all that can be connected, by Prim's algorithm."""
+    waiting = np.ones(len(distances), bool)
+    nearest, partners = np.full(len(distances), np.inf), np.zeros(len(distances), int)
+    for _ in distances:
+        member = nearest.argmin()
+        if nearest[member] == np.inf:
+            member = waiting.argmax()
+        else:
+            yield min(member, partners[member]), max(member, partners[member])
+        waiting[member], nearest[member] = False, np.inf
+        closer = waiting & (distances[member] < nearest)
+        nearest[closer], partners[closer] = distances[member, closer], member
+
+
+def _first_meetings(distances: np.ndarray, earlier_keys: list) -> Iterator[tuple[int, int]]:
+    """All possible pairs but those that share an earlier key, and so meet in that bucket."""
+    for i, j in np.argwhere(np.triu(distances < np.inf)).tolist():
+        if set(earlier_keys[i]).isdisjoint(earlier_keys[j]):
+            yield i, j
+
+
+def _least_gaps(bitmaps: Sequence[bytes], lengths: np.ndarray) -> np.ndarray:
+    """A lower bound on the gaps in the alignment of any two texts, given from long to short."""
+    gaps, width = np.zeros((len(bitmaps), len(bitmaps))), None
+    for i in range(1, len(bitmaps)):
+        if len(bitmaps[i]) != width:
+            width = len(bitmaps[i])
+            folded = np.array([_fold(bitmap, width) for bitmap in bitmaps if len(bitmap) >= width])
+        gaps[i, :i] = np.bitwise_count(folded[:i] ^ folded[i]).sum(axis=1)
+    return np.maximum(gaps + gaps.T, np.abs(lengths[:, None] - lengths))
 
 
 def _fold(bitmap: bytes, width: int) -> np.ndarray:
