@@ -107,7 +107,8 @@ class LanguageModel:
 
         ``base_score`` is the same under add-one unigram counts, ``n_known`` counts the tokens
         seen in training, and ``perplexity`` is per token. A null or empty text is the end token
-        alone. Null and repeated ids are scored like any others; an empty table gives no rows.
+        alone. Null and repeated ids are scored like any others, other columns are ignored, and an
+        empty table gives no rows.
         """
         with workspace(docs.sparkSession, "scores") as scratch:
             scored = self._score_with_lexicon(docs)

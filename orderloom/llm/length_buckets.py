@@ -59,7 +59,8 @@ def batch_by_length(
     in the same way on every run.
 
     A document whose length is null, zero or negative has no sequence. Null and repeated ids are
-    batched like any others, and copies of a document are scattered. An empty table gives no rows.
+    batched like any others, and copies of a document are scattered. Other columns are ignored, and
+    an empty table gives no rows.
     """
     if not 1 <= max_length <= batch_tokens or buckets < 1:
         raise ValueError("need at least one bucket, and 1 <= max_length <= batch_tokens")

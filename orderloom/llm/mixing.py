@@ -62,7 +62,8 @@ def plan_mix(
     half its longest document of its target, and is the same on every run.
 
     Null is a source like any other. Texts without words, and sources without a positive weight,
-    get no copies. Repeated rows count separately. An empty table gives no rows.
+    get no copies. Repeated rows count separately, and a hash of the id breaks ties in size. Texts
+    of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
     return _plan(docs, weighting, share, max_copies).select(
         "key.doc_id",

@@ -60,7 +60,8 @@ def near_duplicate_classes(
     A class is what chains of similar texts connect. Its id is its smallest ``doc_id``, and
     exactly one row with that id is kept. Case and the kind of white space do not count, so null,
     empty and blank texts form one class. Repeated rows are copies like any others; a null id
-    ranks last. An empty table gives no rows.
+    ranks last. Texts of any length are compared whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     return _classify(docs, settings).select("key.doc_id", "class_id", "class_size", "kept")
 

@@ -67,8 +67,9 @@ def judge_quality(
 
     For each fault there follow its posterior ``p_<fault>`` and the ``site_<fault>`` rate that
     served as its prior. Documents with a null host count as one host, and likewise a host's null
-    paths. A text without words is never kept. Repeated rows get equal results, and an empty
-    table gives no rows.
+    paths. A text without words is never kept. Texts of any length are measured whole, and a score
+    of exactly ``min_score`` is kept. Repeated rows get equal results, other columns are ignored,
+    and an empty table gives no rows.
     """
     judged = _judge(docs, classifier, host, path, min_score)
     return judged.select("key.doc_id", *judged.columns[1:])

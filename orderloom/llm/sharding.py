@@ -60,7 +60,8 @@ def assign_shards(
     bound demands a boundary among them; ``identity`` then decides their order.
 
     A size that is null or under 1 counts as 1, and null is a group. Repeated rows take
-    separate slots. With fewer rows than shards, some shards stay empty.
+    separate slots. With fewer rows than shards, or a record larger than a share, some shards stay
+    empty. Columns may have any name, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

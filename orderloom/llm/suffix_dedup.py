@@ -43,7 +43,8 @@ def cut_repeats(
     ``min_words`` words stays. A task sorts about ``bucket_bytes`` of suffixes.
 
     Null, empty and short texts lose nothing. Every row is a text of its own, whatever its id,
-    so repeated rows remove each other. An empty table gives no rows.
+    so repeated rows remove each other. Texts of any length are searched whole, other columns are
+    ignored, and an empty table gives no rows.
     """
     return _cut(docs, min_bytes, min_words, bucket_bytes).select(
         "key.doc_id", F.length("text").cast("bigint").alias("n_bytes"), "cut.*"

@@ -2,10 +2,12 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from tests.helpers import rows_of
-from tests.llm.corpus import prose
+from orderloom.sources.scratch import stage
+from tests.helpers import frame, rows_of
+from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 
 
 def test_junk_copies_and_passages_go_and_the_rest_is_mixed_and_packed(spark, tmp_path):
@@ -28,3 +30,17 @@ def test_junk_copies_and_passages_go_and_the_rest_is_mixed_and_packed(spark, tmp
     assert {(0, 201), (3, 201)} <= set(sequences) <= {(n, 201) for n in range(60)}
     per_source = [sum(n % 3 == source for n, _ in sequences) for source in range(3)]
     assert all(abs(count - 60 * weight / 8) <= 0.5 for count, weight in zip(per_source, (5, 2, 1)))
+
+
+@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd rows", "no rows"])
+def test_every_stage_takes_odd_rows_and_keeps_extra_columns(spark, tmp_path, rows):
+    schema = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
+    frame(spark, schema, [(4, None, 0), (None, 1, 1)]).write.parquet(f"{tmp_path}/labels.parquet")
+    docs = documents(spark, rows).selectExpr("*", "STRING(NULL) AS lang", "BIGINT(NULL) AS n_chars")
+    columns, counts = docs.dtypes, []
+    for _, run_stage in corpus_pipeline.STAGES:
+        assert docs.dtypes == columns
+        docs = stage(run_stage(spark, docs, str(tmp_path)))
+        counts.append(docs.count())
+    # The three short texts are tripled, and the long one makes eighteen sequences.
+    assert counts == ([5, 4, 4, 10, 27] if rows else [0] * 5)
