@@ -1,6 +1,9 @@
 """From raw documents to training batches: filter, deduplicate, mix and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of tables.
+Null, empty and blank texts leave in the first stage, and repeated rows in the second. A null id,
+source or language is a value like any other. Texts of any length are processed whole, and extra
+columns of any name travel along until packing. An empty table gives no batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
