@@ -1,7 +1,7 @@
 """Regions of the map: k-means zones of address points, and hotspots of deliveries."""
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.numeric import coordinate_mean
@@ -23,12 +23,13 @@ _SQUARES_PER_DEGREE = 10
 _SQUARES_PER_ROW = 400 * _SQUARES_PER_DEGREE
 
 
-def nearest_zone(centres: list[tuple[float, float]]) -> Column:
-    """The number, from 1, of the first centre at the least squared distance."""
-    listed = ", ".join(f"STRUCT({lat!r}D AS lat, {lon!r}D AS lon)" for lat, lon in centres)
-    north, east = "(latitude - centre.lat)", "(longitude - centre.lon)"
-    choice = f"STRUCT({north} * {north} + {east} * {east} AS distance, place + 1 AS zone)"
-    return F.expr(f"ARRAY_MIN(TRANSFORM(ARRAY({listed}), (centre, place) -> {choice})).zone")
+def with_nearest_zone(points: DataFrame, centres: list[tuple[float, float]]) -> DataFrame:
+    """Add ``zone``: the number, from 1, of the first centre at the least squared distance."""
+    lats, lons = (", ".join(f"{degrees!r}D" for degrees in axis) for axis in zip(*centres))
+    squared = "POWER(latitude - lat, 2) + POWER(longitude - lon, 2)"
+    distances = F.expr(f"ZIP_WITH(ARRAY({lats}), ARRAY({lons}), (lat, lon) -> {squared})")
+    zone = F.expr("ARRAY_POSITION(distances, ARRAY_MIN(distances))")
+    return points.withColumn("distances", distances).withColumn("zone", zone).drop("distances")
 
 
 def k_means_zones(positions: DataFrame, zones: int = 24, iterations: int = 10) -> DataFrame:
@@ -49,8 +50,8 @@ def k_means_zones(positions: DataFrame, zones: int = 24, iterations: int = 10) -
         centres = {number: (row.lat, row.lon) for number, row in enumerate(busiest, start=1)}
         counts = {}
         for _ in range(iterations if centres else 0):
-            zone = nearest_zone(list(centres.values())).alias("zone")
-            members = points.groupBy(zone).agg(*summary).collect()
+            assigned = with_nearest_zone(points, list(centres.values()))
+            members = assigned.groupBy("zone").agg(*summary).collect()
             centres.update({row.zone: (row.lat, row.lon) for row in members})
             counts = {row.zone: row.points for row in members}
     result = [

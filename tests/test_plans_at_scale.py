@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.catalog import QUERIES
 from orderloom.models.seller_groups import cohort_pairs
-from orderloom.models.zones import nearest_zone
+from orderloom.models.zones import with_nearest_zone
 from orderloom.operators.joins import lookup_join, salted_join
 from orderloom.plans.places import centroids_of
 from orderloom.plans.totals import locate
@@ -102,7 +102,7 @@ def test_a_far_off_delivery_makes_no_bins_outside_the_archive(spark, settings, t
 
 def test_zones_are_assigned_in_the_jvm(spark):
     points = spark.range(3).selectExpr("DOUBLE(id) AS latitude", "0D AS longitude")
-    zones = points.select("latitude", nearest_zone([(2.0, 1e-9), (0.0, -1e-9)]))
+    zones = with_nearest_zone(points, [(2.0, 1e-9), (0.0, -1e-9)]).drop("longitude")
     assert not re.search("Python|Arrow", final_plan(zones))
     assert rows_of(zones) == [(0.0, 2), (1.0, 1), (2.0, 1)]
 
