@@ -1,10 +1,10 @@
-"""Linear models trained with MLlib and applied as plain column expressions."""
+"""Linear models trained on the cluster and applied as plain column expressions."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,23 +17,32 @@ _HUBER_REACH = 2.0
 _REWEIGHTINGS = 2
 
 
-def _fitted_score(
-    estimator, training: DataFrame, features: Sequence[str], label: Column, *weight: Column
-) -> Column:
-    vector = array_to_vector(F.array(*features).cast("array<double>"))
-    label = label.cast("double").alias("label")
-    examples = training.select(vector.alias("features"), label, *weight)
-    if examples.isEmpty():
-        return F.lit(0.0)
-    model = estimator.fit(examples)
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients))
-    return sum(terms, F.lit(model.intercept))
+def _linear(features: Sequence[str], weights: Iterable[float], intercept: float) -> Column:
+    terms = (F.col(name) * float(weight) for name, weight in zip(features, weights))
+    return sum(terms, F.lit(float(intercept)))
+
 
+def linear_estimate(
+    training: DataFrame, features: Sequence[str], label: Column, weight: Column | float = 1.0
+) -> Column:
+    """The weighted least-squares estimate of a label; 0 without training rows.
 
-def linear_estimate(training: DataFrame, features: Sequence[str], label: Column) -> Column:
-    """The least-squares estimate of a label, fitted in one pass; 0 without training rows."""
-    estimator = LinearRegression(solver="normal", regParam=_RIDGE)
-    return _fitted_score(estimator, training, features, label)
+    One aggregation gives the normal equations, where MLlib would read the rows several times.
+    """
+    terms = ["1", *features, "label"]
+    pairs = np.triu_indices(len(terms))
+    products = [f"SUM(weight * {terms[i]} * {terms[j]})" for i, j in zip(*pairs)]
+    weighted = training.withColumns({"label": label, "weight": F.lit(weight)})
+    total, *_ = sums = weighted.selectExpr(*products).first()
+    if not total:
+        return F.lit(0.0)
+    moments = np.zeros((len(terms), len(terms)))
+    moments[pairs] = moments[pairs[::-1]] = np.array(sums) / total
+    means = moments[0, 1:]
+    covariances = moments[1:, 1:] - np.outer(means, means)
+    ridge = np.diag(_RIDGE * (covariances.diagonal()[:-1] + _RIDGE))
+    slopes = np.linalg.solve(covariances[:-1, :-1] + ridge, covariances[:-1, -1])
+    return _linear(features, slopes, means[-1] - slopes @ means[:-1])
 
 
 def robust_estimate(
@@ -44,13 +53,12 @@ def robust_estimate(
     Starting from the median, rows are reweighted by how far their residual exceeds what is usual
     among the training rows. So the fit follows any shift or scale of the label.
     """
-    estimator = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
     low, median, high = quartiles(training, label)
     estimate, usual_residual = F.lit(median), (high - low) / 2
     for _ in range(_REWEIGHTINGS):
         reach = _HUBER_REACH * usual_residual or 1.0
         weight = reach / F.greatest(F.abs(label - estimate), F.lit(reach))
-        estimate = _fitted_score(estimator, training, features, label, weight.alias("weight"))
+        estimate = linear_estimate(training, features, label, weight)
         _, usual_residual, _ = quartiles(training, F.abs(label - estimate))
     return estimate, _HUBER_REACH * usual_residual
 
@@ -63,8 +71,12 @@ def quartiles(training: DataFrame, value: Column) -> list[float]:
 
 def logistic_estimate(training: DataFrame, features: Sequence[str], label: Column) -> Column:
     """The probability that a label is true; one half without training rows."""
-    estimator = LogisticRegression(regParam=_RIDGE, tol=1e-4)
-    return 1 / (1 + F.exp(-_fitted_score(estimator, training, features, label)))
+    vector = array_to_vector(F.array(*features).cast("array<double>"))
+    examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
+    if examples.isEmpty():
+        return F.lit(0.5)
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
+    return 1 / (1 + F.exp(-_linear(features, model.coefficients, model.intercept)))
 
 
 def with_key_effect(
