@@ -14,7 +14,10 @@ from pyspark.sql.types import StructType
 from orderloom.session import temporary_settings
 from orderloom.sources.scratch import Scratch
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 _ROWS_AT_A_TIME = 2048
 
 
@@ -23,9 +26,10 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Scratch]:
     """A scratch folder for a job's intermediate tables, removed when the block ends.
 
     Once a step is in the shared folder nothing reads its shuffle files again, so they are
-    released at once instead of piling up until a garbage collection finds them.
+    released at once instead of piling up until a garbage collection finds them. Texts reach
+    Python in batches of a few megabytes.
     """
-    with Scratch(spark, label) as scratch, temporary_settings(spark, _RELEASE_SHUFFLES):
+    with Scratch(spark, label) as scratch, temporary_settings(spark, _FRUGAL_SETTINGS):
         yield scratch
 
 

@@ -19,10 +19,10 @@ Tasks open the files with PyArrow, so the folder must be on a file system that i
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import accumulate, chain, groupby
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
@@ -43,11 +43,15 @@ from orderloom.llm.tokenizing import BatchEncoder
 from orderloom.operators.joins import with_group_summary
 from orderloom.sources import files
 
-ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("length", "<i8"), ("shard", "<i4")])
+ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<i4"), ("offset", "<i8"), ("length", "<i8")])
 
 _DISPLACEMENT = np.dtype("<i4")
 _KEY_COLUMNS = "doc_id bigint, copy bigint"
 _PART_SEED, _BUCKET_SEED, _FINGERPRINT_SEED = range(3)
+_PROBED_AT_A_TIME = 4096
+# An index file is probed by up to so many tasks, and a shard is read in stretches of so many ids.
+_PROBING_TASKS = 16
+_STRETCH_IDS = 1 << 18
 
 Key = tuple[int | None, int]
 
@@ -76,9 +80,9 @@ class TokenStore:
     def get(self, doc_id: int | None, copy: int = 0) -> np.ndarray | None:
         """One document's ids, in three small reads; None if the store has no such key."""
         part = _part_of((doc_id, copy), len(self.index_files))
-        for _, shard, offset, length in self._probe(part, [(doc_id, copy)]):
+        for _, shard, offset, length in self._probe(part, iter([(doc_id, copy)])):
             with self._open_shard(shard) as file:
-                return _read_array(file, self.id_type, length, offset)
+                return _read_ids(file, self.id_type, offset, length)
         return None
 
     def fetch(self, keys: DataFrame) -> DataFrame:
@@ -100,31 +104,31 @@ class TokenStore:
             for shard, own in groupby(rows, itemgetter(0)):
                 with self._open_shard(shard) as file:
                     for _, offset, length, *key in own:
-                        ids = _read_array(file, self.id_type, length, offset).astype("<u4")
+                        ids = _read_ids(file, self.id_type, offset, length).astype("<u4")
                         yield *key, self.shard_starts[shard] + offset, ids.tobytes()
 
         routed = map_rows(keys.select("doc_id", "copy"), route, f"part int, {_KEY_COLUMNS}")
-        routed = routed.repartition("part", F.hash("doc_id", "copy") % 16)
+        routed = routed.repartition("part", F.hash("doc_id", "copy") % _PROBING_TASKS)
         places = f"shard int, offset bigint, length bigint, {_KEY_COLUMNS}"
         found = map_rows(routed.sortWithinPartitions("part"), probe, places)
         tasks = partitions_for(keys.sparkSession, len(self.shard_files), 1)
-        found = found.repartition(tasks, "shard", F.shiftright("offset", 18))
+        found = found.repartition(tasks, "shard", F.expr(f"offset DIV {_STRETCH_IDS}"))
         ordered = found.sortWithinPartitions("shard", "offset")
         return map_rows(ordered, read, f"{_KEY_COLUMNS}, start bigint, ids binary")
 
-    def _probe(self, part: int, keys: Iterable[Key]) -> Iterator[tuple[Key, int, int, int]]:
+    def _probe(self, part: int, keys: Iterator[Key]) -> Iterator[tuple[Key, int, int, int]]:
         """The shard, offset and length of those keys that one index file holds."""
         if not (size := self.index_keys[part]):
             return
         entries_at = bucket_count(size) * _DISPLACEMENT.itemsize
         with _open_file(f"{self.folder}/index/{self.index_files[part]}") as file:
-            for key in keys:
-                first, fingerprint = _hashes([key])
-                displacement = _read_array(file, _DISPLACEMENT, 1, buckets_of(first, size)[0])
-                slot = slots_of(fingerprint, displacement, size)[0]
-                stored, offset, length, shard = _read_array(file, ENTRY, 1, slot, entries_at).item()
-                if stored == fingerprint.item():
-                    yield key, shard, offset, length
+            while some := list(islice(keys, _PROBED_AT_A_TIME)):
+                first, fingerprints = _hashes(some)
+                displacements = _read_items(file, _DISPLACEMENT, buckets_of(first, size), 0)
+                slots = slots_of(fingerprints, displacements, size)
+                entries = _read_items(file, ENTRY, slots, entries_at)
+                for i in np.flatnonzero(entries["fingerprint"] == fingerprints):
+                    yield some[i], *entries[i].item()[1:]
 
     def _open_shard(self, shard: int) -> pa.NativeFile:
         return _open_file(f"{self.folder}/shards/{self.shard_files[shard]}")
@@ -251,7 +255,7 @@ def _write_index(entries: DataFrame, folder: str, parts: int) -> tuple[list, lis
         route,
         f"part int, {_KEY_COLUMNS}, shard int, offset bigint, length bigint",
     )
-    written = routed.groupBy("part").applyInArrow(write_part, "part bigint, file string, keys bigint")
+    written = routed.groupBy("part").applyInArrow(write_part, "part long, file string, keys long")
     names, sizes = [None] * parts, [0] * parts
     for part, name, keys in written.collect():
         names[part], sizes[part] = name, keys
@@ -286,9 +290,14 @@ def _create_file(path: str) -> pa.NativeFile:
     return file_system.open_output_stream(location)
 
 
-def _read_array(
-    file: pa.NativeFile, item: np.dtype | str, count: int, first: int, array_at: int = 0
+def _read_items(
+    file: pa.NativeFile, item: np.dtype, places: np.ndarray, array_at: int
 ) -> np.ndarray:
-    """``count`` items from number ``first`` on, of an array that starts at byte ``array_at``."""
-    width = np.dtype(item).itemsize
-    return np.frombuffer(file.read_at(count * width, array_at + int(first) * width), item)
+    """Some items, each by a read of its own, of an array that starts at byte ``array_at``."""
+    offsets = (array_at + places * item.itemsize).tolist()
+    return np.frombuffer(b"".join(file.read_at(item.itemsize, at) for at in offsets), item)
+
+
+def _read_ids(file: pa.NativeFile, id_type: str, offset: int, length: int) -> np.ndarray:
+    width = np.dtype(id_type).itemsize
+    return np.frombuffer(file.read_at(length * width, offset * width), id_type)

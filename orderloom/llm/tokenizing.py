@@ -2,6 +2,9 @@
 
 import json
 import os
+import re
+import string
+from array import array
 from pathlib import Path
 
 import numpy as np
@@ -11,9 +14,16 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _CACHED_BYTES = 8 << 20
-_ENCODED_AT_A_TIME = 1000
+_CUT_BEFORE, _CUT_BETWEEN = 1, 2
 # First bytes of the UTF-8 characters that are, or may be, white space.
-_MAY_START_WHITE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_MAY_START_WHITE_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
+# Latin and Cyrillic letters, which are letters in every version of Unicode.
+_SINGLE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+")
+# Byte-level vocabularies spell the bytes that do not print as the characters from 256 on.
+_UNPRINTED_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = [
+    256 + _UNPRINTED_BYTES.index(byte) if byte in _UNPRINTED_BYTES else byte for byte in range(256)
+]
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -26,17 +36,18 @@ class BatchEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
     A plain byte-level tokenizer always starts afresh at the space or line break directly before
-    a word. Texts are cut there, and each distinct piece goes through the library only once, which
-    is many times faster. Any other tokenizer gets whole texts.
+    a word, and at punctuation after a letter. Texts are cut there, and each distinct piece goes
+    through the library only once, which is many times faster. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
-        # Spark has given the other cores to other tasks.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starts(json.loads(definition))
+        self._model = self._tokenizer.model
+        settings = json.loads(definition)
+        self._is_plain = _is_plain_byte_level(settings)
+        self._cut_rules = _cut_rules(settings["added_tokens"]) * self._is_plain
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
@@ -45,44 +56,66 @@ class BatchEncoder:
         each_text = texts.to_pylist()
         data = np.frombuffer(b"".join(each_text), np.uint8)
         text_edges = np.cumsum([0, *map(len, each_text)])
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_edges] = True
-        gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-        is_cut[gaps[self._starts_word[data[gaps + 1]] & ~is_cut[gaps + 1]]] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, text_edges)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        pieces = pieces.dictionary_encode()
 
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = encoded.take(pieces.indices).buffers()
+        if self._known_bytes > _CACHED_BYTES:
+            self._known, self._known_bytes = {}, 0
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        encoded = [self._known.get(piece) or self._encode_new(piece) for piece in distinct]
+        _, offsets, ids = pa.array(encoded, pa.large_binary()).take(pieces.indices).buffers()
         id_edges = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_edges)] // 4
         return np.frombuffer(ids, np.uint32, id_edges[-1]), np.diff(id_edges)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        self._known_bytes += sum(map(len, new))
-        for start in range(0, len(new), _ENCODED_AT_A_TIME):
-            some = new[start : start + _ENCODED_AT_A_TIME]
-            texts = [piece.decode(errors="replace") for piece in some]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            edges = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-            self._known.update(zip(some, (ids[a:b] for a, b in zip(edges, edges[1:]))))
-        return list(map(self._known.__getitem__, pieces))
-
-
-def _word_starts(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space or line break that precedes it."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    is_plain = (
+    def _cuts(self, data: np.ndarray, text_edges: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        rules = self._cut_rules.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[:-2] = rules & _CUT_BEFORE > 0
+        # The last byte of a text forms no pair with the first of the next.
+        is_cut[text_edges - 1] = False
+        is_cut[1:-1] |= rules & _CUT_BETWEEN > 0
+        is_cut[text_edges] = True
+        return np.flatnonzero(is_cut)
+
+    def _encode_new(self, piece: bytes) -> bytes:
+        text = piece.decode(errors="replace")
+        if self._is_plain and _SINGLE_WORD.fullmatch(text):
+            # Splitting takes the library longer than merging, and one word needs none.
+            spelled = piece.decode("latin-1").translate(_BYTE_SPELLING)
+            ids = [token.id for token in self._model.tokenize(spelled)]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._known[piece] = encoded = array("I", ids).tobytes()
+        self._known_bytes += len(piece)
+        return encoded
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether only the standard byte-level pattern, and no added token, divides plain words."""
+    splitter = settings["pre_tokenizer"] or {}
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and definition["normalizer"] is None
-        and not any(token["rstrip"] or {" ", "\n"} & set(token["content"]) for token in added)
+        and settings["normalizer"] is None
+        and not any(
+            token["rstrip"] or token["single_word"] or token["content"][0] not in string.punctuation
+            for token in settings["added_tokens"]
+        )
     )
-    starts = np.full(256, is_plain)
-    starts[_MAY_START_WHITE_SPACE + [token["content"].encode()[0] for token in added]] = False
-    return starts
+
+
+def _cut_rules(added_tokens: list[dict]) -> np.ndarray:
+    """For each pair of bytes, whether a text may be cut before the two, between them or both."""
+    contents = [token["content"].encode() for token in added_tokens]
+    reserved = set(b"".join(contents))
+    word_starts = list(set(range(256)) - _MAY_START_WHITE_SPACE - {text[0] for text in contents})
+    marks = list(set(string.punctuation.encode()) - reserved)
+    rules = np.zeros((256, 256), np.uint8)
+    rules[ord(" "), word_starts] = _CUT_BEFORE
+    rules[ord("\n"), word_starts] = _CUT_BEFORE | _CUT_BETWEEN
+    rules[list(reserved)] = 0
+    rules[np.ix_(list(string.ascii_letters.encode()), marks)] = _CUT_BETWEEN
+    return rules

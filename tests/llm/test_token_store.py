@@ -28,7 +28,8 @@ def ids_of():
 def test_batches_encode_exactly_as_the_library_does(name):
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}")
     generator = random.Random(8)
-    parts = [*"   \n\n\t\r\0\x1c\x85\xa0 　﻿'<1.é€я", "s", "word", "<|endoftext|>"]
+    parts = [*"   \n\n\t\r\0\x1c\x85\xa0\u2003\u3000\ufeff'<1.é€я", "s", "word", "<|endoftext|>"]
+    parts += [*"àíß×ɏҁ҂,|", " the", "'ll"]
     encoder, library = BatchEncoder(definition), Tokenizer.from_str(definition)
     for most in (0, 12, 12):
         sizes = generator.choices(range(most + 1), k=2000)
