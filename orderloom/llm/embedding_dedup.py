@@ -76,12 +76,12 @@ def link_near_vectors(
         found = scratch.stage(_compare_tiles(_tiles(coded, settings.block_rows), settings))
         forest = found.where("node != root").select("node", "root").distinct()
         nodes = with_group_summary(
-            with_components(nodes, "node", forest),
+            with_components(_by_digest(nodes), "node", forest),
             ["component"],
             F.min("smallest_id").alias("component_id"),
         )
         nodes = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        linked = lookup_join(rows, nodes, ["scope", "embedding"]).selectExpr(
+        linked = lookup_join(_by_digest(rows), nodes, "digest").selectExpr(
             "vec_id", "COALESCE(links, 0) + copies - 1 AS n_links", "component_id"
         )
         linked = stage(linked)
@@ -94,6 +94,12 @@ def link_near_vectors(
     )
 
 
+def _by_digest(rows: DataFrame) -> DataFrame:
+    """The rows with a 128-bit ``digest`` in the place of their scope and vector."""
+    halves = [F.xxhash64(F.lit(seed), "scope", "embedding") for seed in (1, 2)]
+    return rows.withColumn("digest", F.struct(*halves)).drop("scope", "embedding")
+
+
 def _with_codes(nodes: DataFrame, settings: LinkSettings) -> DataFrame:
     """Add each vector's ``code``, its ``factor`` and its ``bands``, one per table."""
     magnitude = F.ceil(F.log2(F.count("*"))).alias("magnitude")
