@@ -10,8 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_STEP_TOKENS = 2048
 _TOKENS_PER_NOISE_DRAW = 64
+_GROUPS_PER_STEP = 32
 _SCORED_AT_A_TIME = 256
 
 
@@ -55,15 +55,23 @@ class LogBilinear:
 
     def log_probabilities(self, contexts: np.ndarray, units: np.ndarray) -> np.ndarray:
         """The natural logarithm of each unit's normalised probability in its context."""
+        ones = np.ones(len(self.biases), np.float32)
+        # In base 2, and with rows that add the bias and subtract the unit's own score, one
+        # matrix product gives the exponents of the inverse probability.
+        outputs = np.vstack([self.outputs.T, self.biases, -ones]) / np.float32(np.log(2))
         result = np.empty(len(units))
-        outputs = np.ascontiguousarray(self.outputs.T)
         for start in range(0, len(units), _SCORED_AT_A_TIME):
             rows = slice(start, start + _SCORED_AT_A_TIME)
-            scores = self._context_vectors(contexts[rows]) @ self.positions @ outputs
-            scores += self.biases
-            scores -= scores.max(axis=1, keepdims=True)
-            own = scores[np.arange(len(scores)), units[rows]]
-            result[rows] = own - np.log(np.exp(scores, out=scores).sum(axis=1))
+            predicted = self._context_vectors(contexts[rows]) @ self.positions
+            own = np.einsum("td,td->t", predicted, self.outputs.take(units[rows], axis=0))
+            own += self.biases[units[rows]]
+            extended = np.column_stack([predicted, np.ones_like(own), own])
+            exponents = extended @ outputs
+            with np.errstate(over="ignore", invalid="ignore"):
+                bits = np.log2(np.exp2(exponents, out=exponents) @ ones)
+            if not np.isfinite(bits).all():
+                bits = np.logaddexp2.reduce(extended @ outputs, axis=1)
+            result[rows] = -np.log(2) * bits
         return result
 
     def contrastive_gradients(
@@ -78,7 +86,7 @@ class LogBilinear:
         seen = self._context_vectors(contexts)
         predicted = seen @ self.positions
         grouped = predicted.reshape(len(noise), -1, dimensions)
-        true_vectors, noise_vectors = self.outputs[units], self.outputs[noise]
+        true_vectors, noise_vectors = (self.outputs.take(x, axis=0) for x in (units, noise))
         offsets = self.biases - log_noise
 
         pull = _sigmoid(-np.einsum("td,td->t", predicted, true_vectors) - offsets[units])
@@ -112,12 +120,14 @@ class ContrastiveTrainer:
         generator = np.random.default_rng([self.tokens_seen, int(units.sum())])
         filled = len(units) + -len(units) % _TOKENS_PER_NOISE_DRAW
         order = np.resize(generator.permutation(len(units)), filled)
-        for start in range(0, filled, _STEP_TOKENS):
-            step = order[start : start + _STEP_TOKENS]
-            shape = (len(step) // _TOKENS_PER_NOISE_DRAW, self._noise_units)
-            noise = generator.choice(len(self._unigram), shape, p=self._unigram)
+        groups = order.reshape(-1, _TOKENS_PER_NOISE_DRAW)
+        draws = generator.multinomial(len(groups) * self._noise_units, self._unigram)
+        noise = generator.permutation(np.arange(len(draws)).repeat(draws)).reshape(len(groups), -1)
+        for start in range(0, len(groups), _GROUPS_PER_STEP):
+            step = slice(start, start + _GROUPS_PER_STEP)
+            tokens = groups[step].ravel()
             gradients = self.model.contrastive_gradients(
-                contexts[step], units[step], noise, self._log_noise
+                contexts.take(tokens, axis=0), units.take(tokens), noise[step], self._log_noise
             )
             for part, squares, gradient in zip(self.model.parts, self._squares, gradients):
                 squares += gradient**2

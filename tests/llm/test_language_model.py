@@ -39,6 +39,20 @@ def test_gradients_match_finite_differences():
             part[place] -= 1e-6
 
 
+@pytest.mark.parametrize("scale", [1, 300], ids=["mild", "beyond the range of floats"])
+def test_log_probabilities_are_a_softmax(scale):
+    generator = np.random.default_rng(5)
+    model = LogBilinear.untrained(np.full(9, 1 / 9), 2, 4)
+    model = model.with_values(generator.normal(size=model.flat().shape))
+    model.outputs *= scale
+    units = generator.integers(9, size=600)
+    contexts = model.contexts(units, np.arange(600))
+    predicted = model.inputs[contexts].reshape(600, -1).astype(float) @ model.positions
+    scores = predicted @ model.outputs.T + model.biases
+    expected = scores[range(600), units] - np.logaddexp.reduce(scores, axis=1)
+    assert model.log_probabilities(contexts, units) == pytest.approx(expected, abs=1e-4 * scale)
+
+
 def test_scores_are_sums_over_a_distribution_and_follow_word_order(spark):
     sentences = ["Red fox runs", "blue bird sings", "red fox sleeps deeply"]
     settings = ModelSettings(own_units=3, ending_groups=4, lexicon_size=5)
