@@ -30,6 +30,7 @@ Span = tuple[int, int]
 
 _SPAN_COLUMNS = f"key {KEY_TYPE}, start int, end int"
 _REMEMBERED_PIECES = 20_000
+_SPLITTER_TOKENS = 2
 
 
 def cut_repeats(
@@ -134,10 +135,17 @@ def _recurring_leads(leads: DataFrame, crowd: int) -> DataFrame:
 
 
 def _splitting_order(min_bytes: int) -> list[Column]:
-    """Suffixes with one lead share a bucket, unless the lead is crowded."""
+    """Suffixes with one lead share a bucket, unless the lead is crowded.
+
+    Beyond its first tokens a lead goes by its hash, which keeps the sampled splitters short.
+    """
+    crowded = F.col("crowded")
     lead = F.substring("piece", F.col("anchor") + 1, lead_bytes(min_bytes))
-    beyond_lead = [F.when(F.col("crowded"), F.col(name)) for name in ("piece", "key", "start")]
-    return [lead, *beyond_lead]
+    first_tokens = F.substring(lead, 1, _SPLITTER_TOKENS * TOKEN_BYTES)
+    return [
+        F.when(crowded, F.col("piece")).otherwise(first_tokens),
+        F.when(crowded, F.xxhash64("key", "start")).otherwise(F.xxhash64(lead)),
+    ]
 
 
 def _pieces_with_leads(text: bytes, min_bytes: int) -> Iterator[tuple[int, int, int, int]]:
