@@ -191,7 +191,7 @@ def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, id_type: str
 ) -> Iterator[pa.RecordBatch]:
     """Write a partition as one file, and tell where in it each document lies."""
-    batches = text_batches(batches, 4 << 20)
+    batches = text_batches(batches)
     if (first := next(batches, None)) is None:
         return
     encoder = BatchEncoder(tokenizer)

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_CACHED_BYTES = 8 << 20
+_CACHED_BYTES = 4 << 20
 _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 # First bytes of the UTF-8 characters that are, or may be, white space.
 _MAY_START_WHITE_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
