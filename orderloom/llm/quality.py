@@ -16,7 +16,7 @@ from operator import mul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.documents import KEY_TYPE, document_key, repeat_documents, text_bytes
+from orderloom.llm.documents import KEY_TYPE, document_key, text_bytes
 from orderloom.llm.execution import map_rows, workspace
 from orderloom.llm.text_classifier import TextClassifier, train_text_classifier
 from orderloom.operators.joins import lookup_join, with_group_summary
@@ -82,10 +82,10 @@ def drop_low_quality(
     path: Column,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The documents that ``judge_quality`` keeps, with all their columns."""
-    judged = _judge(docs, classifier, host, path, min_score)
-    decisions = judged.selectExpr("key", "INT(kept) AS copies")
-    return repeat_documents(docs, document_key(host, path), decisions)
+    """The rows that ``judge_quality`` keeps, each with all its own columns."""
+    rejected = _judge(docs, classifier, host, path, min_score).where("NOT kept").select("key")
+    keyed = docs.select(document_key(host, path).alias("key"), F.struct("*").alias("row"))
+    return lookup_join(keyed, rejected.distinct(), "key", "left_anti").select("row.*")
 
 
 def _judge(

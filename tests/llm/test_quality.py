@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import queries
 from orderloom.llm.quality import drop_low_quality, judge_quality, train_classifier, url_site
 from orderloom.llm.text_classifier import FaultModel, TextClassifier
-from tests.helpers import frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of
 from tests.llm.corpus import ODD_DOCUMENTS, documents
 
 LABELS = {"doc_id": "bigint", "junk": "boolean"}
@@ -74,5 +74,11 @@ def test_without_examples_of_a_fault_all_rows_with_words_stay(spark, labels):
     assert rows_of(kept.select("doc_id")) == list(zip([None, -(2**63), 4, 4, 4]))
 
 
+def test_rows_that_differ_only_in_other_columns_keep_their_own(spark):
+    rows = [(1, "good", "first"), (1, "good", "second"), (None, "good", None), (None, "BAD", None)]
+    kept = drop_low_quality(documents(spark, rows), BY_CASE, F.lit("host"), F.lit(None))
+    assert_same_rows(kept.select("doc_id", "text", "source"), rows[:3])
+
+
 def test_an_empty_table(spark):
     assert judge_quality(documents(spark, []), BY_CASE, F.col("source"), F.lit("")).count() == 0
