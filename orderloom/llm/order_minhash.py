@@ -5,7 +5,9 @@ candidates for a link. A bucket may be huge, so its pairs are never listed. Inst
 
 1. The members of each block are aligned along a spanning forest of their closest pairs. Those
    are fewer than the members, and they connect nearly all of any group of near copies.
-2. What is left are pairs whose ends lie in different classes. They are screened in tiles of
+2. A passage that many texts share crowds buckets with texts that are not similar. Counting their
+   shingles proves, without forming a pair, which have too much text of their own to be linked.
+3. What is left are pairs whose ends lie in different classes. They are screened in tiles of
    bounded size, by a bitmap bound that rejects no similar pair, and all that pass are aligned.
 
 So the classes are exactly those that aligning every candidate pair would give.
@@ -34,6 +36,8 @@ from orderloom.sources.scratch import Scratch, stage
 Chooser = Callable[[np.ndarray, list], Iterator[tuple[int, int]]]
 
 _TILE = ["bucket", "asking_block", "asked_block"]
+# Members on one *side* of a bucket need not be compared. Each class is a side, and so is this.
+_SIDE_WITHOUT_SLACK = -1
 
 
 @dataclass(frozen=True)
@@ -124,8 +128,9 @@ def _connect(
 
     likely = links_in(_diagonal_tiles(members, settings.block_size), _spanning_forest)
     classes = with_components(involved.select("node"), "node", likely).toDF("node", "class")
-    classed = scratch.stage(members.join(classes, "node"))
-    remaining = links_in(_open_tiles(classed, settings.block_size), _first_meetings)
+    classed = scratch.stage(members.join(classes, "node")).withColumn("side", F.col("class"))
+    linkable = _thin_crowds(classed, involved, settings, scratch)
+    remaining = links_in(_open_tiles(linkable, settings.block_size), _first_meetings)
     return with_components(classes, "class", remaining).select("node", "component")
 
 
@@ -140,25 +145,73 @@ def _diagonal_tiles(members: DataFrame, block_size: int) -> DataFrame:
     return members.withColumns({**blocks, "class": F.col("node")})
 
 
-def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket but those within its largest class.
-
-    That class takes the negative blocks, and a block asks itself and all lower ones.
-    """
-    largest = F.max(F.struct("count", "class"))
-    mixed = (
-        members.groupBy("bucket", "class")
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """Per bucket with several sides: the ``largest``, and the members of all ``others``."""
+    largest = F.max(F.struct("count", "side"))
+    return (
+        members.groupBy("bucket", "side")
         .count()
         .groupBy("bucket")
         .agg(largest.alias("largest"), (F.sum("count") - largest["count"]).alias("others"))
         .where("others > 0")
     )
+
+
+def _thin_crowds(
+    members: DataFrame, texts: DataFrame, settings: SketchSettings, scratch: Scratch
+) -> DataFrame:
+    """The members, less those of crowded buckets that no other class there can be similar to.
+
+    A shingle that no other class has is a gap in every alignment that is left to try. So a text
+    must be similar at least to its best possible partner, which is its shared shingles alone.
+    It has no *slack* if those gaps exceed its part of a pair's allowance. No two such texts are
+    similar, so they all go to one side.
+    """
+    crowded = _mixed_buckets(members).where(F.col("others") > settings.block_size)
+    crowded = scratch.stage(crowded.select("bucket"))
+    if crowded.isEmpty():
+        return members
+    crowd = lookup_join(members, crowded, "bucket", "left_semi")
+    texts = texts.join(crowd.select("node", "class").distinct(), "node")
+    length, shared = F.col("length"), F.col("shared")
+    gaps, allowed = length - shared, partial(alignment.allowed_gaps, threshold=settings.threshold)
+    hopeful = (
+        _count_shared_shingles(texts, settings.shingle_words, scratch)
+        .where(gaps <= allowed(length + shared))
+        .select("node", (gaps <= allowed(length)).alias("has_slack"))
+    )
+    side = F.when(F.col("has_slack"), F.col("side")).otherwise(_SIDE_WITHOUT_SLACK)
+    linkable = crowd.join(hopeful, "node").withColumn("side", side).select(*members.columns)
+    return scratch.stage(lookup_join(members, crowded, "bucket", "left_anti").unionByName(linkable))
+
+
+def _count_shared_shingles(texts: DataFrame, words: int, scratch: Scratch) -> DataFrame:
+    """How many of a ``node``'s ``length`` shingles are ``shared`` with other classes, if any."""
+
+    def label(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *identity, text in rows:
+            labelled = alignment.with_occurrence_labels(alignment.shingles_of(text, words))
+            yield *identity, labelled.view(np.int64)
+
+    schema = "node bigint, class bigint, length int, shingles array<bigint>"
+    lists = scratch.stage(map_rows(texts.select("node", "class", "length", "text"), label, schema))
+    shingles = lists.select("node", "class", "length", F.explode("shingles").alias("shingle"))
+    owners = shingles.groupBy("shingle").agg((F.min("class") < F.max("class")).alias("is_shared"))
+    found = lookup_join(shingles, owners.where("is_shared"), "shingle", "left_semi")
+    return found.groupBy("node", "length").agg(F.count("*").alias("shared"))
+
+
+def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that hold every pair of a bucket but those within its largest side.
+
+    That side takes the negative blocks, and a block asks itself and all lower ones.
+    """
     block = F.when(
-        F.col("class") == F.col("largest.class"), -1 - _block(F.col("largest.count"), block_size)
+        F.col("side") == F.col("largest.side"), -1 - _block(F.col("largest.count"), block_size)
     ).otherwise(_block(F.col("others"), block_size))
     lowest = F.when(F.col("block") < 0, 0).otherwise(-F.ceil(F.col("largest.count") / block_size))
     return (
-        lookup_join(members, mixed, "bucket")
+        lookup_join(members, _mixed_buckets(members), "bucket")
         .withColumn("block", block)
         .withColumn("met", F.explode(F.sequence(lowest, F.ceil(F.col("others") / block_size) - 1)))
         .withColumn("asking_block", F.greatest("block", "met"))

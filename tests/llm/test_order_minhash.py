@@ -82,6 +82,24 @@ def test_the_tiles_alone_lose_no_link_between_small_blocks(spark, families, monk
     assert_same_rows(classes, expected)
 
 
+def test_a_crowd_that_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
+    texts = [f"{prose(9, 100)} n{n} {prose(100 + n, 18 if n % 2 else 60)}" for n in range(600)]
+    texts += [f"{texts[n]} and more" for n in range(3)]
+    diagonal, open_tiles, tiled = order_minhash._diagonal_tiles, order_minhash._open_tiles, []
+
+    def counted_tiles(*args):
+        tiled.append(open_tiles(*args).groupBy("bucket").count().agg({"count": "max"}).first()[0])
+        return open_tiles(*args)
+
+    monkeypatch.setattr(order_minhash, "_diagonal_tiles", lambda *args: diagonal(*args).limit(0))
+    monkeypatch.setattr(order_minhash, "_open_tiles", counted_tiles)
+    docs = documents(spark, enumerate(texts))
+    dropped = near_duplicate_classes(docs, SketchSettings(block_size=16)).where("NOT kept")
+    assert rows_of(dropped.select("doc_id", "class_id")) == [(600, 0), (601, 1), (602, 2)]
+    # At most, each short text enters one tile, and the six with a partner meet all twenty blocks.
+    assert tiled[0] <= 300 + 6 * 20
+
+
 def test_one_of_each_class_of_odd_rows_stays(spark):
     long_text, halves = ODD_DOCUMENTS[-1][1], (prose(1, 300), prose(2, 300))
     more = [(7, edited(long_text, 500, 1)), (8, " ".join(halves)), (9, " ".join(halves[::-1]))]
