@@ -27,6 +27,7 @@ from xxhash import xxh3_128_digest
 from orderloom.llm import alignment
 from orderloom.llm.documents import KEY_TYPE, document_key, repeat_documents, text_bytes
 from orderloom.llm.execution import map_rows, workspace
+from orderloom.llm.tiles import TILE, diagonal_tiles, open_buckets, open_tiles
 from orderloom.operators.components import with_components
 from orderloom.operators.frames import with_computed_once
 from orderloom.operators.joins import lookup_join, with_group_summary
@@ -35,8 +36,9 @@ from orderloom.sources.scratch import Scratch, stage
 # Picks pairs of a tile's members, from their distances and their keys before the tile's own.
 Chooser = Callable[[np.ndarray, list], Iterator[tuple[int, int]]]
 
-_TILE = ["bucket", "asking_block", "asked_block"]
-# Members on one *side* of a bucket need not be compared. Each class is a side, and so is this.
+_BUCKET = ["bucket"]
+_TILE = [*_BUCKET, *TILE]
+# Each class is a side (see ``tiles``), and none has this number.
 _SIDE_WITHOUT_SLACK = -1
 
 
@@ -126,37 +128,15 @@ def _connect(
         pairs = _screen(lookup_join(tiles, involved, "node"), settings.threshold, choose)
         return _verify(pairs, involved.select("node", "text"), settings)
 
-    likely = links_in(_diagonal_tiles(members, settings.block_size), _spanning_forest)
+    singles = members.withColumn("class", F.col("node"))
+    likely = links_in(diagonal_tiles(singles, _BUCKET, settings.block_size), _spanning_forest)
     classes = with_components(involved.select("node"), "node", likely).toDF("node", "class")
     classed = scratch.stage(members.join(classes, "node")).withColumn("side", F.col("class"))
     linkable = _thin_crowds(classed, involved, settings, scratch)
-    remaining = links_in(_open_tiles(linkable, settings.block_size), _first_meetings)
+    remaining = links_in(open_tiles(linkable, _BUCKET, settings.block_size), _first_meetings)
     return with_components(classes, "class", remaining).select("node", "component")
 
 
-def _block(among: Column, block_size: int) -> Column:
-    return F.pmod(F.xxhash64("node", "bucket"), F.ceil(among / block_size))
-
-
-def _diagonal_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Each block of a bucket against itself."""
-    block = _block(F.col("bucket_size"), block_size)
-    blocks = dict.fromkeys(["block", "asking_block", "asked_block"], block)
-    return members.withColumns({**blocks, "class": F.col("node")})
-
-
-def _mixed_buckets(members: DataFrame) -> DataFrame:
-    """Per bucket with several sides: the ``largest``, and the members of all ``others``."""
-    largest = F.max(F.struct("count", "side"))
-    return (
-        members.groupBy("bucket", "side")
-        .count()
-        .groupBy("bucket")
-        .agg(largest.alias("largest"), (F.sum("count") - largest["count"]).alias("others"))
-        .where("others > 0")
-    )
-
-
 def _thin_crowds(
     members: DataFrame, texts: DataFrame, settings: SketchSettings, scratch: Scratch
 ) -> DataFrame:
@@ -167,7 +147,7 @@ def _thin_crowds(
     It has no *slack* if those gaps exceed its part of a pair's allowance. No two such texts are
     similar, so they all go to one side.
     """
-    crowded = _mixed_buckets(members).where(F.col("others") > settings.block_size)
+    crowded = open_buckets(members, _BUCKET).where(F.col("others") > settings.block_size)
     crowded = scratch.stage(crowded.select("bucket"))
     if crowded.isEmpty():
         return members
@@ -201,33 +181,15 @@ def _count_shared_shingles(texts: DataFrame, words: int, scratch: Scratch) -> Da
     return found.groupBy("node", "length").agg(F.count("*").alias("shared"))
 
 
-def _open_tiles(members: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that hold every pair of a bucket but those within its largest side.
-
-    That side takes the negative blocks, and a block asks itself and all lower ones.
-    """
-    block = F.when(
-        F.col("side") == F.col("largest.side"), -1 - _block(F.col("largest.count"), block_size)
-    ).otherwise(_block(F.col("others"), block_size))
-    lowest = F.when(F.col("block") < 0, 0).otherwise(-F.ceil(F.col("largest.count") / block_size))
-    return (
-        lookup_join(members, _mixed_buckets(members), "bucket")
-        .withColumn("block", block)
-        .withColumn("met", F.explode(F.sequence(lowest, F.ceil(F.col("others") / block_size) - 1)))
-        .withColumn("asking_block", F.greatest("block", "met"))
-        .withColumn("asked_block", F.least("block", "met"))
-    )
-
-
 def _screen(tiles: DataFrame, threshold: float, choose: Chooser) -> DataFrame:
     """The pairs that ``choose`` picks from those that the bitmaps leave possible in each tile."""
 
     def screen(members: Iterator[tuple]) -> Iterator[tuple]:
-        for (bucket, asking, asked), tile in groupby(members, itemgetter(0, 1, 2)):
+        for (bucket, low, high), tile in groupby(members, itemgetter(0, 1, 2)):
             *_, blocks, nodes, classes, lengths, bitmaps, keys = zip(*tile)
             allowed = alignment.allowed_gaps(np.add.outer(lengths, lengths), threshold)
             distances = _least_gaps(bitmaps, np.array(lengths)) / allowed
-            other_tile = np.add.outer(blocks, blocks) != asking + asked
+            other_tile = np.add.outer(blocks, blocks) != low + high
             distances[(distances > 1) | other_tile | np.equal.outer(classes, classes)] = np.inf
             earlier_keys = [own[: own.index(bucket)] for own in keys]
             for i, j in choose(distances, earlier_keys):

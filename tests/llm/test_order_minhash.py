@@ -75,8 +75,8 @@ def test_classes_match_brute_force(spark, families):
 
 
 def test_the_tiles_alone_lose_no_link_between_small_blocks(spark, families, monkeypatch):
-    diagonal = order_minhash._diagonal_tiles
-    monkeypatch.setattr(order_minhash, "_diagonal_tiles", lambda *args: diagonal(*args).limit(0))
+    diagonal = order_minhash.diagonal_tiles
+    monkeypatch.setattr(order_minhash, "diagonal_tiles", lambda *args: diagonal(*args).limit(0))
     rows, expected = families
     classes = near_duplicate_classes(documents(spark, rows), SketchSettings(block_size=3))
     assert_same_rows(classes, expected)
@@ -85,14 +85,14 @@ def test_the_tiles_alone_lose_no_link_between_small_blocks(spark, families, monk
 def test_a_crowd_that_shares_a_passage_is_not_compared_pair_by_pair(spark, monkeypatch):
     texts = [f"{prose(9, 100)} n{n} {prose(100 + n, 18 if n % 2 else 60)}" for n in range(600)]
     texts += [f"{texts[n]} and more" for n in range(3)]
-    diagonal, open_tiles, tiled = order_minhash._diagonal_tiles, order_minhash._open_tiles, []
+    diagonal, open_tiles, tiled = order_minhash.diagonal_tiles, order_minhash.open_tiles, []
 
     def counted_tiles(*args):
         tiled.append(open_tiles(*args).groupBy("bucket").count().agg({"count": "max"}).first()[0])
         return open_tiles(*args)
 
-    monkeypatch.setattr(order_minhash, "_diagonal_tiles", lambda *args: diagonal(*args).limit(0))
-    monkeypatch.setattr(order_minhash, "_open_tiles", counted_tiles)
+    monkeypatch.setattr(order_minhash, "diagonal_tiles", lambda *args: diagonal(*args).limit(0))
+    monkeypatch.setattr(order_minhash, "open_tiles", counted_tiles)
     docs = documents(spark, enumerate(texts))
     dropped = near_duplicate_classes(docs, SketchSettings(block_size=16)).where("NOT kept")
     assert rows_of(dropped.select("doc_id", "class_id")) == [(600, 0), (601, 1), (602, 2)]
