@@ -3,7 +3,8 @@
 Each vector gets a code and a correction factor (see ``binary_codes``). The vectors of a group are
 dealt into *cells* by bands of their code. A larger group takes longer bands, so that cells stay
 small, and more tables of them, so that the chance of missing a link stays the same. A cell that is
-large all the same, as one of many near copies is, is compared in tiles of two blocks each.
+large all the same is compared in ``tiles``, which leave out the pairs in the core of a crowd of
+near copies: those are all linked, and are only counted (see ``vector_crowds``).
 
 In a tile, the codes estimate all cosines. Only pairs whose upper confidence bound reaches the
 threshold are recomputed from the vectors. A tile reports link counts and a spanning forest, so
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.binary_codes import Codebook, cheapest_banding
 from orderloom.llm.execution import workspace
+from orderloom.llm.tiles import TILE, open_tiles
+from orderloom.llm.vector_crowds import links_within_cores, with_cores
 from orderloom.llm.vectors import (
     as_lists,
     as_matrix,
@@ -73,7 +76,8 @@ def link_near_vectors(
         )
         nodes = scratch.stage(nodes.withColumn("node", F.monotonically_increasing_id()))
         coded = scratch.stage(_with_codes(nodes, settings))
-        found = scratch.stage(_compare_tiles(_tiles(coded, settings.block_rows), settings))
+        compared = _compare_tiles(_tiles(coded, settings.block_rows), settings)
+        found = scratch.stage(compared.unionByName(links_within_cores(coded)))
         forest = found.where("node != root").select("node", "root").distinct()
         nodes = with_group_summary(
             with_components(_by_digest(nodes), "node", forest),
@@ -101,9 +105,10 @@ def _by_digest(rows: DataFrame) -> DataFrame:
 
 
 def _with_codes(nodes: DataFrame, settings: LinkSettings) -> DataFrame:
-    """Add each vector's ``code``, its ``factor`` and its ``bands``, one per table."""
-    magnitude = F.ceil(F.log2(F.count("*"))).alias("magnitude")
-    sized = with_group_summary(nodes.drop("smallest_id"), ["scope"], magnitude)
+    """Add each vector's ``core``, ``code`` and ``factor``, and its ``bands``, one per table."""
+    sized = with_group_summary(nodes.drop("smallest_id"), ["scope"], F.count("*").alias("peers"))
+    sized = with_cores(sized, settings.min_cosine, settings.block_rows)
+    sized = sized.withColumn("magnitude", F.ceil(F.log2("peers"))).drop("peers")
     schema = f"{sized.schema.toDDL()}, code array<bigint>, factor double, bands array<bigint>"
     return sized.mapInArrow(partial(_encode, settings=settings), schema)
 
@@ -129,18 +134,12 @@ def _encode(batches: Iterator[pa.RecordBatch], settings: LinkSettings) -> Iterat
 def _tiles(coded: DataFrame, block_rows: int) -> DataFrame:
     """Each vector in each of its cells, once for every block there that its own has to meet."""
     posted = coded.select("*", F.posexplode("bands").alias("table", "band"))
-    posted = with_group_summary(posted, _CELL, F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / block_rows)
-    return (
-        posted.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(
-            *_CELL,
-            F.least("block", "met").alias("low_block"),
-            F.greatest("block", "met").alias("high_block"),
-            F.slice("bands", 1, F.col("table")).alias("earlier_bands"),
-            *["block", "node", "copies", "embedding", "code", "factor"],
-        )
+    return open_tiles(posted.withColumnRenamed("core", "side"), _CELL, block_rows).select(
+        *_CELL,
+        *TILE,
+        F.slice("bands", 1, F.col("table")).alias("earlier_bands"),
+        F.coalesce("side", "node").alias("side"),
+        *["block", "node", "copies", "embedding", "code", "factor"],
     )
 
 
@@ -159,7 +158,7 @@ def _compare_tiles(tiles: DataFrame, settings: LinkSettings) -> DataFrame:
         roots = nodes[_lowest_reachable(ends, partners, len(tile))]
         return pa.table({"node": nodes, "links": links, "root": roots}).filter(links > 0)
 
-    by_tile = tiles.groupBy(*_CELL, "low_block", "high_block")
+    by_tile = tiles.groupBy(*_CELL, *TILE)
     return by_tile.applyInArrow(compare, "node bigint, links bigint, root bigint")
 
 
@@ -168,14 +167,14 @@ def _links_in(
 ) -> tuple[np.ndarray, np.ndarray]:
     units, factors = directions(as_matrix(tile["embedding"])), tile["factor"].to_numpy()
     codes = as_matrix(tile["code"], np.int64).view(np.uint8)
-    blocks = tile["block"].to_numpy()
-    low, high = (np.flatnonzero(blocks == tile[side]) for side in ("low_block", "high_block"))
+    blocks, sides = tile["block"].to_numpy(), tile["side"].to_numpy()
+    low, high = (np.flatnonzero(blocks == tile[end]) for end in TILE)
 
     estimates = codebook.estimate(codes[low], factors[low], units[high])
     needed = settings.min_cosine - codebook.margin(factors[low], settings.deviations)
     rows, columns = np.nonzero(estimates >= needed[:, None].astype(np.float32))
     left, right = low[rows], high[columns]
-    once = (left < right) | (blocks[left] != blocks[right])
+    once = ((left < right) | (blocks[left] != blocks[right])) & (sides[left] != sides[right])
     left, right = left[once], right[once]
     # A pair belongs to the first table in which it shares a cell.
     for band in as_matrix(tile["earlier_bands"], np.int64).T:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.llm import embedding_dedup
 from orderloom.llm.binary_codes import Codebook, cheapest_banding
 from orderloom.llm.embedding_dedup import LinkSettings, link_near_vectors
 from orderloom.llm.vectors import directions
@@ -54,6 +55,33 @@ def test_links_and_components_match_brute_force(spark, settings):
     )
 
 
+def test_the_links_of_a_crowd_are_exact_without_comparing_its_pairs(spark, monkeypatch):
+    generator = np.random.default_rng(13)
+    # A tight crowd, its loose rim, and a second crowd.
+    spread = np.repeat([0.05, 0.4, 0.05], [540, 25, 25])[:, None]
+    centres = generator.normal(size=(2, 16))[[0] * 565 + [1] * 25]
+    vectors = (centres + spread * generator.normal(size=centres.shape)).astype(np.float32)
+    vectors = np.vstack([vectors, vectors[:10]])
+    units = directions(vectors.astype(float))
+    linked = (units @ units.T >= 0.93) & ~np.eye(600, dtype=bool)
+    assert 0.1 < linked[:540, 540:565].mean() < 0.9
+    components = connected_sets(range(600), np.argwhere(np.triu(linked)).tolist())
+    open_tiles, tiled = embedding_dedup.open_tiles, []
+
+    def counted_tiles(*args):
+        tiled.append(open_tiles(*args).count())
+        return open_tiles(*args)
+
+    monkeypatch.setattr(embedding_dedup, "open_tiles", counted_tiles)
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    assert_same_rows(
+        link_near_vectors(rows, F.lit("all"), LinkSettings(block_rows=50)),
+        [(n, linked[n].sum(), min(c), n == min(c)) for c in components for n in c],
+    )
+    # The crowd enters one tile each, and only the fifty others meet all twelve blocks.
+    assert tiled[0] <= 540 + 50 * 12
+
+
 def test_odd_rows_and_an_empty_table(spark):
     ones = [1.0] * 16
     usable = [(1, ones, 0), (1, ones, 0), (2, [3e38] * 16, 0), (3, ones, None), (4, ones, None)]
