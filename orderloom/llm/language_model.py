@@ -11,7 +11,7 @@ the counts of all others are joined in.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from zlib import crc32
 
 import numpy as np
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from orderloom.llm.documents import text_bytes
 from orderloom.llm.execution import text_batches, workspace
 from orderloom.llm.log_bilinear import ContrastiveTrainer, LogBilinear
+from orderloom.llm.saved_models import read_model, write_model
 from orderloom.operators.joins import lookup_join
 from orderloom.sources.scratch import stage
 
@@ -101,6 +102,21 @@ class LanguageModel:
     counts: DataFrame
     train_tokens: int
     distinct_tokens: int
+    settings: ModelSettings
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """The model that ``save`` wrote into a folder."""
+        saved = read_model(spark, folder)
+        network = LogBilinear(*(np.array(part, np.float32) for part in saved["network"]))
+        settings = ModelSettings(**saved["settings"])
+        lexicon, *totals = _summarise(saved["counts"], settings)
+        return cls(network, lexicon.broadcast(spark), saved["counts"], *totals, settings)
+
+    def save(self, folder: str) -> None:
+        """Write the model into a new or empty folder."""
+        fields = {"network": self.network.parts, "settings": asdict(self.settings)}
+        write_model(self.counts.sparkSession, folder, fields, counts=self.counts)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Per row, the log10 probability of its whole text, as ``score``.
@@ -180,7 +196,7 @@ def train_language_model(
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(settings.training_parts)) == turn)
         trainer = ContrastiveTrainer(network, unigram, settings.noise_units, settings.learning_rate)
         network = _train_and_average(part, trainer, shared)
-    return LanguageModel(network, shared, counts, train_tokens, distinct_tokens)
+    return LanguageModel(network, shared, counts, train_tokens, distinct_tokens, settings)
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ candidates of every shard are reranked by their exact inner products.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.llm.saved_models import read_model, write_model
 from orderloom.llm.vectors import as_lists, as_matrix, directions, paired_products, usable_vectors
 from orderloom.sources.scratch import stage
 
@@ -144,6 +145,19 @@ class PermutationIndex:
         pivots = Pivots.choose(rows, settings.pivots, settings.prefix)
         return cls(pivots, stage(pivots.with_permutations(usable)), settings)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PermutationIndex":
+        """The index that ``save`` wrote into a folder."""
+        saved = read_model(spark, folder)
+        vectors = np.array(saved["pivots"].pop("vectors"), np.float32)
+        pivots = Pivots(vectors, **saved["pivots"])
+        return cls(pivots, saved["entries"], IndexSettings(**saved["settings"]))
+
+    def save(self, folder: str) -> None:
+        """Write the index into a new or empty folder."""
+        fields = {"pivots": asdict(self.pivots), "settings": asdict(self.settings)}
+        write_model(self.entries.sparkSession, folder, fields, entries=self.entries)
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 

@@ -7,14 +7,15 @@ Every measure is cut into steps at its quantiles, so that a fault may lie at eit
 
 from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from operator import eq
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.execution import map_rows
+from orderloom.llm.saved_models import read_model, write_model
 
 _LETTERS = b"abcdefghijklmnopqrstuvwxyz"
 _DIGITS = b"0123456789"
@@ -75,6 +76,22 @@ class TextClassifier:
     markers: dict[str, frozenset[bytes]]
     models: dict[str, FaultModel]
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TextClassifier":
+        """The classifier that ``save`` wrote into a folder."""
+        saved, markers, models = read_model(spark, folder), {}, {}
+        for fault, (columns, cuts, weights, intercept, base_rate) in saved["models"].items():
+            arrays = np.array(columns, int), np.array(cuts), np.array(weights)
+            markers[fault] = frozenset(map(bytes.fromhex, saved["markers"][fault]))
+            models[fault] = FaultModel(*arrays, intercept, base_rate)
+        return cls(markers, models)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the classifier into a new or empty folder."""
+        markers = {fault: sorted(map(bytes.hex, own)) for fault, own in self.markers.items()}
+        models = {fault: astuple(model) for fault, model in self.models.items()}
+        write_model(spark, folder, {"markers": markers, "models": models})
+
     def evidence(self, text: bytes) -> list[float]:
         """The evidence for each fault, in the order of ``models``."""
         rows = measure(text, list(self.markers.values()))
