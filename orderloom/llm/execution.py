@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from orderloom.session import temporary_settings
 from orderloom.sources.scratch import Scratch
 
-_FRUGAL_SETTINGS = {
+FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
@@ -29,7 +29,7 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Scratch]:
     released at once instead of piling up until a garbage collection finds them. Texts reach
     Python in batches of a few megabytes.
     """
-    with Scratch(spark, label) as scratch, temporary_settings(spark, _FRUGAL_SETTINGS):
+    with Scratch(spark, label) as scratch, temporary_settings(spark, FRUGAL_SETTINGS):
         yield scratch
 
 
