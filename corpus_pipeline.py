@@ -6,18 +6,21 @@ source or language is a value like any other. Texts of any length are processed
 columns of any name travel along until packing. An empty table gives no batches.
 """
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import word_count
-from orderloom.llm.execution import workspace
+from orderloom.llm.execution import FRUGAL_SETTINGS
 from orderloom.llm.length_buckets import batch_by_length
 from orderloom.llm.mixing import cyclic_weights, mix_sources
 from orderloom.llm.order_minhash import drop_near_duplicates
 from orderloom.llm.quality import drop_low_quality
 from orderloom.llm.queries import SOURCE_WEIGHTS, document_site, labelled_classifier, read_table
 from orderloom.llm.suffix_dedup import drop_repeated_passages
-from orderloom.sources.scratch import stage
+from orderloom.session import temporary_settings
+from orderloom.sources.scratch import Scratch
 
 # A passage is over 50 words. Even short words take four bytes each with their space.
 PASSAGE_WORDS = 51
@@ -60,10 +63,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, handing each result on as Parquet in the shared folder."""
-    *preparing, (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with workspace(spark, "corpus") as scratch:
-        for _, prepare in preparing:
-            docs = scratch.stage(prepare(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+    """Apply all stages to ``documents``, handing each result on as Parquet in the shared folder.
+
+    A result is removed as soon as the next is written, so at most two are stored at a time.
+    """
+    docs, previous_folder = read_table(spark, sf_dir, "documents"), nullcontext()
+    for name, run_stage in STAGES:
+        folder = Scratch(spark, name)
+        with previous_folder, temporary_settings(spark, FRUGAL_SETTINGS):
+            docs = folder.stage(run_stage(spark, docs, sf_dir))
+        previous_folder = folder
+    return docs
