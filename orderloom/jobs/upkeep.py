@@ -13,7 +13,7 @@ from orderloom.plans.flow import OrderFlow
 from orderloom.quality.keys import require_unique_keys
 from orderloom.schemas import PURCHASED, SERVING_KEY
 from orderloom.sources.partitioned import PartitionedTable
-from orderloom.sources.scratch import Scratch, stage
+from orderloom.sources.scratch import DENSE_CODEC, Scratch, stage
 
 
 def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def backfill(
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     start, end = utc_midnight(first), utc_midnight(last + timedelta(days=1))
     purchased = to_instant(PURCHASED, flow.zone)
-    orders = flow.orders.where((purchased >= start) & (purchased < end))
-    with Scratch(orders.sparkSession, "backfill") as scratch:
+    orders = flow.orders_where((purchased >= start) & (purchased < end))
+    with Scratch(orders.sparkSession, "backfill", DENSE_CODEC) as scratch:
         in_range = flow.restricted_to(scratch.stage(orders))
         if isinstance(table, GatedTable):
             table.load(in_range, "backfill", clearing=(start, end))

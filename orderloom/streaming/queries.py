@@ -18,7 +18,7 @@ from orderloom.plans.flow import OrderFlow
 from orderloom.schemas import LANDED_AT, PURCHASED, ROW_NO, SERVING
 from orderloom.session import map_concurrently
 from orderloom.sources.partitioned import PartitionedTable
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import DENSE_CODEC, Scratch
 from orderloom.sources.tables import Tables
 from orderloom.streaming import dimensions, matches, orders, totals
 from orderloom.streaming.lookups import OrderLookups
@@ -52,7 +52,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_serving_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serving table and quarantine after an incremental load, a merge and a backfill, all gated."""
-    tables, scratch = Tables(spark, data_dir), Scratch(spark, "upkeep")
+    tables, scratch = Tables(spark, data_dir), Scratch(spark, "upkeep", DENSE_CODEC)
     signed = {"written_by": "string"}
     gated = GatedTable(
         serving_table(spark, scratch.path("serving"), extra=signed),
@@ -66,7 +66,7 @@ def gated_serving_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
 
     flow = OrderFlow(tables)
     is_recent = to_instant(PURCHASED, flow.zone) >= utc_midnight(date(2018, 4, 10))
-    gated.load(flow.restricted_to(scratch.stage(flow.orders.where(is_recent))), "merge")
+    gated.load(flow.restricted_to(scratch.stage(flow.orders_where(is_recent))), "merge")
     backfill(flow, gated, date(2018, 1, 20), date(2018, 3, 25))
     served = gated.serving.read().selectExpr(*SERVING, *signed, "FALSE AS quarantined")
     return served.union(gated.quarantine.read().selectExpr(*SERVING, *signed, "TRUE"))
