@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import LOCAL_ZONE
 from orderloom.plans import csv_drop
-from orderloom.plans.cleaning import clean
+from orderloom.plans.cleaning import ITEM_RULE, ORDER_RULE, clean
 from orderloom.plans.enrichment import DELIVERY_COLUMNS, CloseRule
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.market import with_carried_close
+from orderloom.plans.totals import by_order
 from orderloom.schemas import ENRICHED, PROMISED, RAW_INPUTS, ROW_NO, SERVING_KEY, source_columns
 from orderloom.session import map_concurrently
 from orderloom.sources import files
 from orderloom.sources.csv_files import read_input_csv, write_csv
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import DENSE_CODEC, Scratch
 from orderloom.sources.tables import Tables
 
 PREVIEW_ROWS = 3
@@ -43,6 +44,18 @@ class _Counted:
             return self._unobserved.count()
 
 
+class _CountedApart:
+    """``rows`` that an action may not read to their end, and so are counted by their ``keys``."""
+
+    def __init__(self, rows: DataFrame, keys: DataFrame):
+        self.rows = rows
+        self._keys = keys
+
+    def count(self) -> int:
+        """The number of distinct keys."""
+        return self._keys.distinct().count()
+
+
 @contextmanager
 def _logging_failure(job: str) -> Iterator[None]:
     try:
@@ -72,12 +85,17 @@ def export_from_csv(
         zone: the time zone of the orders' wall times.
     """
 
-    def read_and_clean(name: str) -> tuple[_Counted, _Counted]:
+    def read_and_clean(name: str) -> tuple[_Counted, _Counted | _CountedApart]:
         schema = source_columns(RAW_INPUTS[name])
-        raw = _Counted(read_input_csv(spark, input_paths[name], schema, [PROMISED], multiline))
-        return raw, _Counted(clean(raw.rows))
-
-    with _logging_failure("CSV export"), Scratch(spark, "export") as scratch:
+        rows = read_input_csv(spark, input_paths[name], schema, [PROMISED], multiline)
+        raw = _Counted(rows)
+        if name == ORDER_RULE.table:
+            # The join with the items stops reading orders after the last one that has an item.
+            keys = rows.where(ORDER_RULE.is_usable()).select(*ORDER_RULE.key)
+            return raw, _CountedApart(clean(raw.rows), keys)
+        return raw, _Counted(clean(by_order(raw.rows) if name == ITEM_RULE.table else raw.rows))
+
+    with _logging_failure("CSV export"), Scratch(spark, "export", DENSE_CODEC) as scratch:
         inputs = dict(zip(RAW_INPUTS, map_concurrently(spark, read_and_clean, RAW_INPUTS)))
         cleaned = {name: kept.rows for name, (_, kept) in inputs.items()}
         flow = OrderFlow.of_cleaned(Tables(spark, overrides=cleaned), zone)
@@ -106,14 +124,14 @@ def export_from_drop(
         _write_export(flow.enriched, output_path)
 
 
-def write_input_csvs(tables: Tables, folder: str) -> dict[str, str]:
+def write_input_csvs(tables: Tables, folder: str, codec: str | None = None) -> dict[str, str]:
     """Write the five raw tables as CSV in source order, and return each one's path."""
     paths = {name: f"{folder}/{name}" for name in RAW_INPUTS}
 
     def write(name: str) -> None:
         rows = tables[name]
         ordered = rows.orderBy(ROW_NO) if ROW_NO in rows.columns else rows
-        write_csv(ordered.select(*source_columns(RAW_INPUTS[name])), paths[name])
+        write_csv(ordered.select(*source_columns(RAW_INPUTS[name])), paths[name], codec)
 
     map_concurrently(tables.spark, write, paths)
     return paths

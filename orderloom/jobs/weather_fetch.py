@@ -17,7 +17,7 @@ from orderloom.plans.weather_replies import (
     unnest_days,
 )
 from orderloom.sources.partitioned import Layout, PartitionedTable
-from orderloom.sources.scratch import stage, store
+from orderloom.sources.scratch import DENSE_CODEC, stage, store
 from orderloom.sources.weather_providers import WeatherProvider
 
 # The key holds the coordinates that were asked for, so a zip whose centroid moves is a miss.
@@ -54,7 +54,7 @@ class WeatherFetcher:
             replies = self.provider(pending, self.timeout_seconds).withColumns(
                 {"attempt": F.lit(attempt), "logged_at": F.current_timestamp()}
             )
-            replies = store(replies, f"{log_path}/attempt_{attempt}")
+            replies = store(replies, f"{log_path}/attempt_{attempt}", DENSE_CODEC)
             pending = replies.where(~succeeded()).select(*requests.columns)
             if attempt == self.attempts or pending.isEmpty():
                 return union_all([*last_attempts, replies])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.clock import LOCAL_ZONE
 from orderloom.functions.text import fold_name
 from orderloom.plans import csv_drop, imputation, market, order_times, weather
+from orderloom.plans.cleaning import clean
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.weather_replies import decide_requests
 from orderloom.schemas import (
@@ -40,7 +41,7 @@ def clean_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first complete row of each order line; freight may be missing."""
-    items = OrderFlow.read(spark, data_dir).items
+    items = clean(Tables(spark, data_dir)["raw_order_items"])
     return items.select(*source_columns(ORDER_ITEMS), ROW_NO, LANDED_AT)
 
 

@@ -111,13 +111,14 @@ def _as_text(name: str, sql_type: str) -> Column:
     return F.col(name).cast("string")
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, codec: str | None = None) -> None:
     """Write rows in their order as a folder of headed files, replacing an earlier one.
 
     Instants look like ``2018-01-10 12:00:00+00:00``, with a fraction only if they have one.
+    The files are compressed if a ``codec`` is named.
     """
     texts = rows.withColumns({name: _as_text(name, sql_type) for name, sql_type in rows.dtypes})
-    texts.write.mode("overwrite").options(**_DIALECT).csv(path)
+    texts.write.mode("overwrite").options(**_DIALECT).csv(path, compression=codec)
 
 
 def read_written_csv(spark: SparkSession, paths: str | list[str], schema: Schema) -> DataFrame:

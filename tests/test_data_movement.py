@@ -1,16 +1,22 @@
 """How much the loads shuffle and write. All ids are made up for the tests."""
 
+import logging
 from collections.abc import Callable
+from functools import partial
 from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.jobs.csv_export import export_from_csv, write_input_csvs
 from orderloom.jobs.gate import GatedTable, quarantine_table
 from orderloom.jobs.serving_table import serving_table
 from orderloom.operators import joins
+from orderloom.plans.enrichment import enrich_from_archives
 from orderloom.plans.flow import OrderFlow
-from orderloom.schemas import PURCHASED
+from orderloom.plans.market import with_latest_close
+from orderloom.schemas import ENRICHED, PURCHASED
+from orderloom.sources.csv_files import read_written_csv
 from orderloom.sources.scratch import stage
 from tests.awkward import item, order, write_shop
 from tests.helpers import data_files, rows_of
@@ -84,3 +90,22 @@ def test_a_gated_load_of_new_orders_rewrites_no_file(spark, flow, tmp_path):
         files.append(data_files(serving.path))
     assert files[0] < files[1]
     assert rows_of(serving.read().select("order_id")) == [("o1",), ("o2",)]
+
+
+def test_totals_shuffle_each_order_and_line_once(flow, shuffled_rows):
+    assert shuffled_rows(flow.totals.collect) == 2 * ORDER_COUNT
+
+
+def test_an_export_of_compressed_inputs_counts_orders_without_items(
+    spark, settings, flow, tmp_path, caplog
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    one_line = flow.tables["raw_order_items"].where("order_id = 'o0'")
+    tables = flow.tables.replacing(raw_order_items=one_line)
+    inputs = write_input_csvs(tables, f"{tmp_path}/inputs", "gzip")
+    enrich = partial(enrich_from_archives, archives=tables)
+    with caplog.at_level(logging.INFO, "orderloom"):
+        export_from_csv(spark, inputs, f"{tmp_path}/export", enrich, with_latest_close)
+    assert f"raw_orders: {ORDER_COUNT} rows read, {ORDER_COUNT} kept" in caplog.text
+    exported = read_written_csv(spark, f"{tmp_path}/export", ENRICHED)
+    assert rows_of(exported.select("order_id")) == [("o0",)]
