@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.clock import date_in_zone, month_of
 from orderloom.functions.numeric import money_sum
-from orderloom.operators.joins import lookup_join
+from orderloom.operators.dedup import keep_first
+from orderloom.operators.joins import anti_join, narrowed
 from orderloom.plans.cleaning import ITEM_RULE, ORDER_RULE
-from orderloom.plans.totals import line_value, seller_totals
+from orderloom.plans.totals import by_order, line_value, seller_totals
 from orderloom.schemas import (
     DELIVERED,
     LANDED_AT,
@@ -19,8 +20,8 @@ from orderloom.schemas import (
     SERVING_KEY,
 )
 from orderloom.sources.partitioned import Layout, PartitionedTable, hash_buckets
-from orderloom.sources.scratch import Scratch
-from orderloom.streaming.arrivals import clean_stream, first_arrivals
+from orderloom.sources.scratch import DENSE_CODEC, Scratch
+from orderloom.streaming.arrivals import clean_stream
 from orderloom.streaming.runs import for_each_batch
 from orderloom.streaming.sinks import DEFAULT_BUCKETS
 
@@ -39,9 +40,9 @@ def keep_seller_totals(
 ) -> PartitionedTable:
     """Keep the total of each order and seller, whichever of order and items comes first.
 
-    Both feeds pass through one deduplication, in which an order is the line without a number.
-    What is new joins the history beside the checkpoint, and the orders that it concerns are
-    totalled again from there. Nothing is added to a stored total, so replays are harmless.
+    Both feeds join the history beside the checkpoint, in which an order is the line without a
+    number. The orders that a batch concerns are totalled again from there, each line as it first
+    arrived. Nothing is added to a stored total, so replays are harmless.
     History and totals lie in buckets of orders, and a batch opens only those that it touches.
     """
     spark = orders.sparkSession
@@ -51,20 +52,26 @@ def keep_seller_totals(
     line_rows = items.where(ITEM_RULE.is_usable()).select(ROW_NO, *ITEM_RULE.key, *_LINE_VALUES)
     both = order_rows.unionByName(line_rows, allowMissingColumns=True)
     layout = hash_buckets("order_id", buckets)
-    history = PartitionedTable(spark, f"{checkpoint}/history", dict(both.dtypes), layout)
+    arrivals = {**dict(both.dtypes), "batch_no": "bigint"}
+    history = PartitionedTable(spark, f"{checkpoint}/history", arrivals, layout)
     table = PartitionedTable(spark, path, SELLER_TOTALS, layout)
 
-    def update(new_rows: DataFrame, _batch_no: int) -> None:
-        history.append(new_rows)
-        changed = new_rows.select("order_id").distinct()
-        # A replayed batch has joined the history twice.
-        known = lookup_join(history.read_for(changed), changed, "order_id", "left_semi").distinct()
+    def first_copies(rows: DataFrame) -> DataFrame:
+        return keep_first(by_order(rows), ITEM_RULE.key, "batch_no", ROW_NO)
+
+    def upsert(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return anti_join(stored, new, SERVING_KEY).unionByName(new)
+
+    def update(new_rows: DataFrame, batch_no: int) -> None:
+        history.append(new_rows.withColumn("batch_no", F.lit(batch_no).cast("bigint")))
+        # An order that passes the filter by chance does so whole, and gets the total that it has.
+        known = narrowed(history.read_for(new_rows), new_rows, ["order_id"])
         is_order = F.isnull("order_item_id")
-        with Scratch(spark, "totals") as scratch:
-            totals = seller_totals(known.where(is_order), known.where(~is_order))
-            table.upsert(scratch.stage(totals), SERVING_KEY)
+        with Scratch(spark, "totals", DENSE_CODEC) as scratch:
+            sides = first_copies(known.where(is_order)), first_copies(known.where(~is_order))
+            table.merge(scratch.stage(seller_totals(*sides)), upsert)
 
-    for_each_batch(first_arrivals(both, ITEM_RULE.key), f"{checkpoint}/stream", update)
+    for_each_batch(both, f"{checkpoint}/stream", update)
     return table
 
 

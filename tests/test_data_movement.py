@@ -15,11 +15,13 @@ from orderloom.operators import joins
 from orderloom.plans.enrichment import enrich_from_archives
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.market import with_latest_close
-from orderloom.schemas import ENRICHED, PURCHASED
+from orderloom.schemas import ENRICHED, ORDER_ITEMS, ORDERS, PURCHASED, VALUE
 from orderloom.sources.csv_files import read_written_csv
 from orderloom.sources.scratch import stage
-from tests.awkward import item, order, write_shop
-from tests.helpers import data_files, rows_of
+from orderloom.streaming.runs import read_inbox
+from orderloom.streaming.totals import keep_seller_totals
+from tests.awkward import item, numbered, order, write_shop
+from tests.helpers import data_files, frame, rows_of
 
 ORDER_COUNT = 2000
 
@@ -109,3 +111,20 @@ def test_an_export_of_compressed_inputs_counts_orders_without_items(
     assert f"raw_orders: {ORDER_COUNT} rows read, {ORDER_COUNT} kept" in caplog.text
     exported = read_written_csv(spark, f"{tmp_path}/export", ENRICHED)
     assert rows_of(exported.select("order_id")) == [("o0",)]
+
+
+def test_an_anti_join_is_exact(overlapping):
+    rows, others = overlapping
+    expected = rows_of(rows.join(others, "key", "left_anti"))
+    assert rows_of(joins.anti_join(rows, others, ["key"])) == expected
+
+
+def test_the_history_alone_tells_which_copy_of_a_line_came_first(spark, tmp_path):
+    frame(spark, ORDERS, numbered([order("a")])).write.parquet(f"{tmp_path}/orders")
+    for line in reversed(numbered([item("a", price=99), item("a")])):
+        frame(spark, ORDER_ITEMS, [line]).write.mode("append").parquet(f"{tmp_path}/items")
+        orders = read_inbox(spark, f"{tmp_path}/orders", ORDERS)
+        items = read_inbox(spark, f"{tmp_path}/items", ORDER_ITEMS)
+        table = keep_seller_totals(orders, items, f"{tmp_path}/totals", f"{tmp_path}/progress")
+        assert rows_of(table.read().select(VALUE)) == [(12,)]
+    assert not list(tmp_path.glob("progress/stream/state/*"))
