@@ -1,12 +1,12 @@
 """What the incremental load looks up, stored so that a batch reads only its own share.
 
-Items and customer rows are copied into sorted hash buckets of their key. Both tables only grow,
+Items and customer rows are copied into hash buckets of their key. Both tables only grow,
 and cleaning ignores repeated rows, so a copy is kept current by appending the input files that it
 has not seen. Should a known file change or vanish, the copy is made anew.
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,8 @@ class _InputFiles:
 
 
 def _bucketed(tables: Tables, name: str, key: str, folder: str, buckets: int) -> PartitionedTable:
-    layout = hash_buckets(key, buckets)
+    # A batch reads its buckets whole, so sorting them would let it skip nothing.
+    layout = replace(hash_buckets(key, buckets), sort_by=())
     copy = PartitionedTable(tables.spark, f"{folder}/{name}", TABLES[name], layout)
     inputs = _InputFiles(tables, name, copy.path)
     if (added := inputs.added()) is None:

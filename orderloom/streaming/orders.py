@@ -9,7 +9,7 @@ from orderloom.jobs.serving_table import serving_table
 from orderloom.plans.cleaning import ORDER_RULE, is_delivered
 from orderloom.schemas import DELIVERED, LANDED_AT, PROMISED, PURCHASED, ROW_NO, SERVING_KEY
 from orderloom.sources.partitioned import Layout, PartitionedTable, hash_buckets
-from orderloom.sources.scratch import Scratch
+from orderloom.sources.scratch import DENSE_CODEC, Scratch
 from orderloom.streaming.arrivals import clean_stream
 from orderloom.streaming.lookups import OrderLookups
 from orderloom.streaming.runs import for_each_batch
@@ -31,7 +31,7 @@ def load_new_orders(
     table = serving_table(orders.sparkSession, path)
 
     def load(new_orders: DataFrame, _batch_no: int) -> None:
-        with Scratch(table.spark, "load") as scratch:
+        with Scratch(table.spark, "load", DENSE_CODEC) as scratch:
             table.insert_missing(scratch.stage(lookups.flow_for(new_orders).serving), SERVING_KEY)
 
     for_each_batch(clean_stream(orders, ORDER_RULE, *_ORDER_VALUES, PROMISED), checkpoint, load)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources import files
-from orderloom.sources.scratch import DENSE_CODEC
+from orderloom.sources.scratch import parquet_writer
 from orderloom.streaming.runs import read_inbox
 
 Result = TypeVar("Result")
@@ -26,7 +26,7 @@ class Replay:
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         self.batches = batches
         numbered = rows.withColumn("batch", _batch_number(rows, order, batches))
-        numbered.write.partitionBy("batch").parquet(self._waiting, compression=DENSE_CODEC)
+        parquet_writer(numbered).partitionBy("batch").parquet(self._waiting)
         files.make_folder(self._spark, self._inbox)
 
     def stream(self) -> DataFrame:

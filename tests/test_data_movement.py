@@ -15,7 +15,7 @@ from orderloom.operators import joins
 from orderloom.plans.enrichment import enrich_from_archives
 from orderloom.plans.flow import OrderFlow
 from orderloom.plans.market import with_latest_close
-from orderloom.schemas import ENRICHED, ORDER_ITEMS, ORDERS, PURCHASED, VALUE
+from orderloom.schemas import ENRICHED, ORDER_ITEMS, ORDERS, PURCHASED, SERVING_KEY, VALUE
 from orderloom.sources.csv_files import read_written_csv
 from orderloom.sources.scratch import stage
 from orderloom.streaming.runs import read_inbox
@@ -128,3 +128,13 @@ def test_the_history_alone_tells_which_copy_of_a_line_came_first(spark, tmp_path
         table = keep_seller_totals(orders, items, f"{tmp_path}/totals", f"{tmp_path}/progress")
         assert rows_of(table.read().select(VALUE)) == [(12,)]
     assert not list(tmp_path.glob("progress/stream/state/*"))
+
+
+def test_inserting_new_rows_shuffles_them_once_and_no_stored_row(
+    spark, flow, shuffled_rows, tmp_path
+):
+    table, rows = serving_table(spark, f"{tmp_path}/serving"), stage(flow.serving)
+    table.append(rows.where("LENGTH(order_id) < 5"))
+    batch = stage(rows.where("LENGTH(order_id) = 5 OR order_id = 'o0'"))
+    assert shuffled_rows(lambda: table.insert_missing(batch, SERVING_KEY)) < 2.1 * batch.count()
+    assert table.read().count() == ORDER_COUNT
