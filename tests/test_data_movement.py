@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.jobs.csv_export import export_from_csv, write_input_csvs
-from orderloom.jobs.gate import GatedTable, quarantine_table
+from orderloom.jobs.gate import GatedTable, QualityGate, quarantine_table
 from orderloom.jobs.serving_table import serving_table
 from orderloom.operators import joins
 from orderloom.plans.enrichment import enrich_from_archives
@@ -138,3 +138,17 @@ def test_inserting_new_rows_shuffles_them_once_and_no_stored_row(
     batch = stage(rows.where("LENGTH(order_id) = 5 OR order_id = 'o0'"))
     assert shuffled_rows(lambda: table.insert_missing(batch, SERVING_KEY)) < 2.1 * batch.count()
     assert table.read().count() == ORDER_COUNT
+
+
+def test_screening_shuffles_only_orders_lines_and_totals(flow, shuffled_rows):
+    # The totals move to their customers, and again to their weather.
+    assert shuffled_rows(QualityGate().screen(flow).collect) < 4.5 * ORDER_COUNT
+
+
+@pytest.mark.parametrize(("warmer", "reasons"), [(0, [None]), (1, ["key_conflict"] * 2)])
+def test_repeated_weather_collapses_or_conflicts(spark, tmp_path, warmer, reasons):
+    tables = OrderFlow.read(spark, write_shop(tmp_path, [order("a")], [item("a")])).tables
+    again = tables["weather_days"].withColumn("mean_temp", F.col("mean_temp") + warmer)
+    flow = OrderFlow(tables.replacing(weather_days=tables["weather_days"].union(again)))
+    assert [row.reject_reason for row in QualityGate().screen(flow).collect()] == reasons
+    assert flow.serving.count() == reasons.count(None)
