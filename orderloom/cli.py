@@ -157,7 +157,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     if gated:
         gated.load(flow, "merge")
     else:
-        actions = upkeep.merge_updates(_table(spark, args.table, args), flow.serving)
+        actions = upkeep.merge_updates(_table(spark, args.table, args), stage(flow.serving))
         actions.groupBy("merge_action").count().show()
 
 

@@ -9,6 +9,7 @@ from orderloom.functions.clock import to_instant, utc_midnight
 from orderloom.jobs.gate import GatedTable
 from orderloom.jobs.serving_table import purchased_before, purchased_within
 from orderloom.operators.frames import empty_frame
+from orderloom.operators.joins import narrowed
 from orderloom.plans.flow import OrderFlow
 from orderloom.quality.keys import require_unique_keys
 from orderloom.schemas import PURCHASED, SERVING_KEY
@@ -20,7 +21,8 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
     """Upsert rows by order and seller, rewriting only the partitions in which one changes.
 
     Returns each update's key with its ``merge_action``: 'inserted', 'updated' or 'unchanged'.
-    Updates with a null or repeated key are refused before anything is written.
+    Updates with a null or repeated key are refused before anything is written. They are read
+    twice, so stage updates that are costly to compute.
     """
     key = list(SERVING_KEY)
     values = F.struct(*[name for name in table.schema if name not in key])
@@ -30,9 +32,10 @@ def merge_updates(table: PartitionedTable, updates: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     partition = table.layout.column
-    stored = table.read().select(*key, partition, values.alias("stored"))
+    stored = narrowed(table.read(), updates, key).select(*key, partition, values.alias("stored"))
     compared = updates.select(*table.schema).join(stored, key, "left")
-    changes = stage(compared.select(*table.schema, partition, action.alias("merge_action")))
+    judged = compared.select(*table.schema, partition, action.alias("merge_action"))
+    changes = stage(judged, DENSE_CODEC)
     require_unique_keys(changes, key)
     changed = changes.where("merge_action != 'unchanged'")
     # The comparison has told where each replaced row lies, so the table is not searched again.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs.csv_export import export_from_csv, write_input_csvs
 from orderloom.jobs.gate import GatedTable, QualityGate, quarantine_table
 from orderloom.jobs.serving_table import serving_table
+from orderloom.jobs.upkeep import merge_updates
 from orderloom.operators import joins
 from orderloom.plans.enrichment import enrich_from_archives
 from orderloom.plans.flow import OrderFlow
@@ -152,3 +153,12 @@ def test_repeated_weather_collapses_or_conflicts(spark, tmp_path, warmer, reason
     flow = OrderFlow(tables.replacing(weather_days=tables["weather_days"].union(again)))
     assert [row.reject_reason for row in QualityGate().screen(flow).collect()] == reasons
     assert flow.serving.count() == reasons.count(None)
+
+
+def test_a_merge_shuffles_only_the_stored_rows_that_it_compares(
+    spark, flow, shuffled_rows, tmp_path
+):
+    table, rows = serving_table(spark, f"{tmp_path}/serving"), stage(flow.serving)
+    table.append(rows)
+    updates = stage(rows.where("order_id = 'o7'"))
+    assert shuffled_rows(lambda: merge_updates(table, updates)) < 20
