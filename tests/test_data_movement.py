@@ -162,3 +162,9 @@ def test_a_merge_shuffles_only_the_stored_rows_that_it_compares(
     table.append(rows)
     updates = stage(rows.where("order_id = 'o7'"))
     assert shuffled_rows(lambda: merge_updates(table, updates)) < 20
+
+
+def test_serving_rows_with_one_address_are_not_shuffled_by_key(flow, shuffled_rows):
+    recent = flow.serving.where(F.year(PURCHASED) > 2000)
+    assert shuffled_rows(recent.collect) < 4.5 * ORDER_COUNT
+    assert recent.count() == ORDER_COUNT
