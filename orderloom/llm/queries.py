@@ -23,6 +23,7 @@ END_ID = 2
 SHARDS = 16
 NEIGHBOURS = 20
 QUERY_STRIDE = 20
+PASSAGE_WORDS = 51
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -95,13 +96,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A digest of what is left of every document without its repeats of 400 bytes or more."""
-    return cut_repeats(read_table(spark, data_dir, "documents")).selectExpr(
+    """A digest of what is left of every document without its repeats of 400 bytes or more.
+
+    ``n_passage_bytes`` is how much of it lies in repeated passages of over 50 words, cut or not.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return cut_repeats(docs, passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - LENGTH(kept) AS n_removed",
         "BIGINT(SIZE(spans)) AS n_spans",
         "SHA2(kept, 256) AS kept_sha256",
+        "AGGREGATE(passages, 0L, (n, span) -> n + span.end - span.start) AS n_passage_bytes",
     )
 
 

@@ -9,15 +9,18 @@
 
 A lead that is too frequent for one bucket is *crowded*. Its windows are sorted one by one, so a
 splitter can fall anywhere among them, even between equal ones.
+
+Repeats of a number of words are found in the same way, once every word is spelled as one token.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
 from orderloom.llm.documents import KEY_TYPE, WORD, document_key, text_bytes
 from orderloom.llm.execution import map_rows, partitions_for, workspace
@@ -27,14 +30,20 @@ from orderloom.operators.joins import lookup_join
 from orderloom.sources.scratch import stage
 
 Span = tuple[int, int]
+Spelling = Callable[[bytes], bytes]
 
 _SPAN_COLUMNS = f"key {KEY_TYPE}, start int, end int"
+_SPANS_TYPE = "array<struct<start: int, end: int>>"
 _REMEMBERED_PIECES = 20_000
 _SPLITTER_TOKENS = 2
 
 
 def cut_repeats(
-    docs: DataFrame, min_bytes: int = 400, min_words: int = 0, bucket_bytes: int = 12 << 20
+    docs: DataFrame,
+    min_bytes: int = 400,
+    min_words: int = 0,
+    bucket_bytes: int = 12 << 20,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes.
 
@@ -43,13 +52,27 @@ def cut_repeats(
     Spans are the maximal runs, ``start`` inclusive and ``end`` exclusive; a run of fewer than
     ``min_words`` words stays. A task sorts about ``bucket_bytes`` of suffixes.
 
+    A passage of many short words can be under ``min_bytes``. With ``passage_words``, a second
+    search adds ``passages``: the byte spans of the input's maximal runs of words that lie in a
+    sequence of that many which also starts anywhere else. Words are compared by 64-bit hashes,
+    whatever white space parts them. These spans are reported, and do not change what is kept.
+
     Null, empty and short texts lose nothing. Every row is a text of its own, whatever its id,
     so repeated rows remove each other. Texts of any length are searched whole, other columns are
     ignored, and an empty table gives no rows.
     """
-    return _cut(docs, min_bytes, min_words, bucket_bytes).select(
-        "key.doc_id", F.length("text").cast("bigint").alias("n_bytes"), "cut.*"
-    )
+    if passage_words is not None and passage_words < 2:
+        raise ValueError("passage_words must be at least 2")
+    cut = _cut(docs, min_bytes, min_words, bucket_bytes)
+    columns = ["key.doc_id", F.length("text").cast("bigint").alias("n_bytes"), "cut.*"]
+    if passage_words is None:
+        return cut.select(*columns)
+
+    texts = docs.select(document_key().alias("key"), text_bytes().alias("text"))
+    found = _repeated_spans(texts, passage_words * TOKEN_BYTES, bucket_bytes, _word_tokens)
+    joined = lookup_join(cut, found.withColumnRenamed("spans", "token_spans"), "key", "left")
+    locate = F.udf(_locate_words, _SPANS_TYPE, useArrow=True)
+    return joined.select(*columns, locate("text", "token_spans").alias("passages"))
 
 
 def drop_repeated_passages(
@@ -75,7 +98,7 @@ def _cut(
     if min_bytes < 2 * TOKEN_BYTES:
         raise ValueError(f"min_bytes must be at least {2 * TOKEN_BYTES}")
 
-    @F.udf("spans array<struct<start: int, end: int>>, kept binary", useArrow=True)
+    @F.udf(f"spans {_SPANS_TYPE}, kept binary", useArrow=True)
     def remove(text: bytes, found: list[Span] | None) -> tuple[list[Span], bytes]:
         spans = [s for s in _merge(found or []) if len(text[slice(*s)].split()) >= min_words]
         edges = [0, *(edge for span in spans for edge in span), len(text)]
@@ -92,17 +115,35 @@ def _cut(
     return with_computed_once(joined, "cut", remove("text", "spans"))
 
 
-def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_bytes: int) -> DataFrame:
-    """Per ``key`` with repeats, ``spans`` that cover them and may overlap."""
+def _word_tokens(text: bytes) -> bytes:
+    """The text with each word spelled as one token, and without its white space."""
+    return b"".join(map(xxh3_64_digest, text.split()))
+
+
+def _locate_words(text: bytes, token_spans: list[Span] | None) -> list[Span]:
+    """Where in the text the runs of words lie whose tokens the spans cover whole."""
+    if not token_spans:
+        return []
+    runs = _merge((-(-start // TOKEN_BYTES), end // TOKEN_BYTES) for start, end in token_spans)
+    padded = np.frombuffer(b" " + text + b" ", np.uint8)
+    blank = (padded == 0x20) | ((padded >= 0x09) & (padded <= 0x0D))
+    starts, ends = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T
+    return [(int(starts[first]), int(ends[after - 1])) for first, after in runs]
+
+
+def _repeated_spans(
+    texts: DataFrame, min_bytes: int, bucket_bytes: int, spell: Spelling = bytes
+) -> DataFrame:
+    """Per ``key`` with repeats, ``spans`` of its spelled text that cover them and may overlap."""
     spark = texts.sparkSession
     with workspace(spark, "suffixes") as scratch:
-        count_leads = partial(_count_leads, min_bytes=min_bytes)
+        count_leads = partial(_count_leads, min_bytes=min_bytes, spell=spell)
         leads = scratch.stage(map_rows(texts, count_leads, f"key {KEY_TYPE}, lead bigint, n int"))
         wanted = _recurring_leads(leads, crowd=bucket_bytes // (2 * min_bytes))
         pieces = scratch.stage(
             map_rows(
                 lookup_join(texts, wanted, "key"),
-                partial(_cut_pieces, min_bytes=min_bytes),
+                partial(_cut_pieces, min_bytes=min_bytes, spell=spell),
                 f"{_SPAN_COLUMNS}, piece binary, anchor int, crowded boolean",
             )
         )
@@ -154,17 +195,17 @@ def _pieces_with_leads(text: bytes, min_bytes: int) -> Iterator[tuple[int, int,
         yield xxh3_64_intdigest(text[anchor : anchor + length]) >> 1, start, anchor, end
 
 
-def _count_leads(texts: Iterator[tuple], min_bytes: int) -> Iterator[tuple]:
+def _count_leads(texts: Iterator[tuple], min_bytes: int, spell: Spelling) -> Iterator[tuple]:
     for key, text in texts:
-        counts = Counter(piece[0] for piece in _pieces_with_leads(text, min_bytes))
+        counts = Counter(piece[0] for piece in _pieces_with_leads(spell(text), min_bytes))
         yield from ((key, lead, count) for lead, count in counts.items())
 
 
-def _cut_pieces(texts: Iterator[tuple], min_bytes: int) -> Iterator[tuple]:
+def _cut_pieces(texts: Iterator[tuple], min_bytes: int, spell: Spelling) -> Iterator[tuple]:
     """The pieces to be sorted. Copies of a piece that was just sent become bare spans."""
     sent: dict[bytes, tuple | None] = {}
     for key, text, recurring, crowded in texts:
-        recurring, crowded, copies = set(recurring), set(crowded), []
+        text, recurring, crowded, copies = spell(text), set(recurring), set(crowded), []
         for lead, start, anchor, end in _pieces_with_leads(text, min_bytes):
             if lead not in recurring:
                 continue

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -30,6 +31,22 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
+def brute_force_passages(rows: list[tuple], length: int) -> list[list[tuple]]:
+    """Per row, the byte spans of the runs of words that repeated sequences of words cover."""
+    texts = [list(re.finditer(rb"\S+", (text or "").encode())) for _, text, *_ in rows]
+    spelled = [tuple(word[0] for word in words) for words in texts]
+    seen = Counter(t[at : at + length] for t in spelled for at in range(len(t) - length + 1))
+    results = []
+    for words, text in zip(texts, spelled):
+        covered = np.zeros(len(text), bool)
+        for at in range(len(text) - length + 1):
+            if seen[text[at : at + length]] > 1:
+                covered[at : at + length] = True
+        runs = [list(run) for inside, run in groupby(range(len(text)), covered.item) if inside]
+        results.append([(words[run[0]].start(), words[run[-1]].end()) for run in runs])
+    return results
+
+
 def summary(cut):
     return cut.selectExpr("doc_id", "n_bytes", "SIZE(spans)", "kept")
 
@@ -86,10 +103,44 @@ def test_shortened_documents_keep_their_columns_and_whole_characters(spark):
     assert dict(rows_of(shortened.select("doc_id", "text"))) == kept
 
 
+@pytest.mark.parametrize("bucket_bytes", [12 << 20, 3000], ids=["roomy", "crowded"])
+def test_repeated_words_match_brute_force_and_change_no_cut(spark, bucket_bytes):
+    generator = random.Random(3)
+
+    def noise(most: int) -> str:
+        words = generator.choices(["a", "é", "b\0", "c\xa0d"], k=generator.randint(0, most))
+        return "".join(word + generator.choice([" ", "\t", "\r\n", "\x0b\x0c"]) for word in words)
+
+    texts = [noise(30) for _ in range(40)]
+    texts += [f"{noise(3)}one very hot passage again {noise(3)}" for _ in range(100)]
+    texts += ["x " * 5, "y " * 6, "just four words here", "just four words here"]
+    rows = [*enumerate(texts, 10), *ODD_DOCUMENTS]
+    cut = cut_repeats(documents(spark, rows), 40, bucket_bytes=bucket_bytes, passage_words=5)
+    found = Counter((row.doc_id, *map(tuple, row.passages)) for row in cut.collect())
+    assert found == Counter((r[0], *spans) for r, spans in zip(rows, brute_force_passages(rows, 5)))
+    assert_same_rows(summary(cut), brute_force(rows, 40))
+
+
+def test_the_query_reports_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    over, exactly = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"é {over} one", f"{over} two", f"three {exactly}", f"{exactly} four", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passages(spark, str(tmp_path))
+    expected = [(0, 0, len(over)), (1, 0, len(over)), (2, 0, 0), (3, 0, 0), (4, 0, 0)]
+    assert_same_rows(result.select("doc_id", "n_removed", "n_passage_bytes"), expected)
+
+
+def test_passages_of_an_empty_table_and_of_too_few_words(spark):
+    assert cut_repeats(documents(spark, []), passage_words=2).collect() == []
+    with pytest.raises(ValueError, match="passage_words"):
+        cut_repeats(documents(spark, []), passage_words=1)
+
+
 def test_the_query_matches_brute_force(spark, tiny_dir):
     rows = rows_of(queries.read_table(spark, tiny_dir, "documents"))
+    passages = [sum(b - a for a, b in spans) for spans in brute_force_passages(rows, 51)]
     expected = [
-        (doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest())
-        for doc_id, size, runs, kept in brute_force(rows, 400)
+        (doc_id, size, size - len(kept), runs, hashlib.sha256(kept).hexdigest(), passage_bytes)
+        for (doc_id, size, runs, kept), passage_bytes in zip(brute_force(rows, 400), passages)
     ]
     assert_same_rows(queries.repeated_passages(spark, tiny_dir), expected)
